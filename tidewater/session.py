@@ -65,3 +65,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_output(spark: SparkSession, job: str) -> str:
     """A new, unused output folder for one run of ``job`` below the shared folder."""
     return os.path.join(shared_dir(spark), "outputs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from that copy.
+
+    Used where a job reads the same intermediate table several times; the copy
+    cuts the lineage, so losing an executor does not recompute the upstream
+    plan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
