@@ -35,8 +35,13 @@ def death_summary(deaths: DataFrame) -> DataFrame:
 
 
 def _by_month(spark: SparkSession, counts: DataFrame, value: str) -> DataFrame:
-    """Twelve rows, NULL for a month without rows (months 1-12 are a fixed frame)."""
-    return (_months(spark).join(F.broadcast(counts), "month", "left")
+    """Twelve rows, NULL for a month without rows.
+
+    Only months 1-12 are kept before the broadcast, so the broadcast side has
+    at most twelve rows whatever the data holds.
+    """
+    bounded = counts.where(F.col("month").between(1, 12))
+    return (_months(spark).join(F.broadcast(bounded), "month", "left")
             .select("month", F.col(value)))
 
 

@@ -47,7 +47,9 @@ def sliding_aggregate(rows: DataFrame, time_col: str, keys: list[str], value: st
 
 
 def _with_partition(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("end_s", F.unix_seconds("window_end"))
+    """Add the folder key and gather each window end's rows into one task, so
+    every window-end folder gets one file rather than one per task."""
+    return windows.withColumn("end_s", F.unix_seconds("window_end")).repartition("end_s")
 
 
 def run_sliding_window(stream_rows: DataFrame, batch_rows: DataFrame | None, time_col: str,
