@@ -52,9 +52,8 @@ def typed_value(raw: Column, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-def parse_columns(line: Column, layout: Layout) -> tuple[list[Column], Column]:
-    """Typed columns for every layout field, and the line's validity flag."""
-    parts = F.split(line, layout.sep, -1)
+def parse_columns(parts: Column, layout: Layout) -> tuple[list[Column], Column]:
+    """Typed columns for every layout field of split ``parts``, and the validity flag."""
     n = F.size(parts)
     count_ok = n >= F.lit(layout.min_fields)
     if layout.max_fields is not None:
@@ -65,6 +64,18 @@ def parse_columns(line: Column, layout: Layout) -> tuple[list[Column], Column]:
     return [c.alias(f.name) for c, f in zip(typed, layout.fields)], valid
 
 
+def split_once(lines: DataFrame, layout: Layout, line_col: str = "line",
+               keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns plus ``_parts``, the line split by the layout's separator.
+
+    The split comes out of a one-element ``explode``: filters on parsed fields
+    cannot be pushed below a generator, so each line is split exactly once
+    instead of once per field in every predicate that uses it.
+    """
+    parts = F.explode(F.array(F.split(F.col(line_col), layout.sep, -1)))
+    return lines.select(*[F.col(k) for k in keep], parts.alias("_parts"))
+
+
 def parse_lines(lines: DataFrame, layout: Layout, line_col: str = "line",
                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Add typed layout columns and a boolean ``valid`` to a line table.
@@ -72,8 +83,9 @@ def parse_lines(lines: DataFrame, layout: Layout, line_col: str = "line",
     ``keep`` names input columns carried through unchanged (file name, line
     number, the raw line). Invalid lines keep NULL in fields that failed.
     """
-    typed, valid = parse_columns(F.col(line_col), layout)
-    return lines.select(*[F.col(k) for k in keep], *typed, valid.alias("valid"))
+    split = split_once(lines, layout, line_col, keep)
+    typed, valid = parse_columns(F.col("_parts"), layout)
+    return split.select(*[F.col(k) for k in keep], *typed, valid.alias("valid"))
 
 
 def split_valid(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
