@@ -88,6 +88,12 @@ def parse_lines(lines: DataFrame, layout: Layout, line_col: str = "line",
     return split.select(*[F.col(k) for k in keep], *typed, valid.alias("valid"))
 
 
+def fail_on_invalid(parsed: DataFrame, what: str = "line") -> DataFrame:
+    """Stop the job at the first invalid row instead of dropping it."""
+    check = F.when(~F.col("valid"), F.raise_error(F.lit(f"invalid {what} in input")))
+    return parsed.where(F.coalesce(check.isNull(), F.lit(True)))
+
+
 def split_valid(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows without the flag, invalid rows without the flag)."""
     good = parsed.where(F.col("valid")).drop("valid")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.parse import Field, Layout, parse_lines, split_valid
+from tidewater.functions.parse import Field, Layout, fail_on_invalid, parse_lines, split_valid
 
 LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -53,6 +53,45 @@ SENSOR_LAYOUT = Layout(sep=" ", min_fields=19, max_fields=19, fields=tuple(
          "prim_volt", "sec_volt", "solar_current", "global_current", "energy"])]
 ))
 
+# Trip CSV: 14 comma fields; its header line fails validation.
+TRIP_LAYOUT = Layout(sep=",", min_fields=14, max_fields=14, fields=(
+    Field("medallion", 0, "string"),
+    Field("hack_license", 1, "string"),
+    Field("vendor_id", 2, "string"),
+    Field("rate_code", 3, "string"),
+    Field("store_and_fwd_flag", 4, "string"),
+    Field("pickup_datetime", 5, "timestamp_ntz"),
+    Field("dropoff_datetime", 6, "timestamp_ntz"),
+    Field("passenger_count", 7, "int"),
+    Field("trip_time_in_secs", 8, "double"),
+    Field("trip_distance", 9, "double"),
+    Field("pickup_longitude", 10, "double"),
+    Field("pickup_latitude", 11, "double"),
+    Field("dropoff_longitude", 12, "double"),
+    Field("dropoff_latitude", 13, "double"),
+))
+
+# Death certificates: 22 or more comma fields; these seven are read.
+DEATH_LAYOUT = Layout(sep=",", min_fields=22, fields=(
+    Field("month_of_death", 5, "int"),
+    Field("sex", 6, "string"),
+    Field("age", 8, "int"),
+    Field("marital_status", 15, "string"),
+    Field("day_of_week", 16, "int"),
+    Field("manner_of_death", 19, "int"),
+    Field("autopsy", 21, "string"),
+))
+
+# Baby names: id, name, year, gender, state, count.
+BABY_NAME_LAYOUT = Layout(sep=",", min_fields=6, max_fields=6, fields=(
+    Field("id", 0, "bigint"),
+    Field("name", 1, "string"),
+    Field("year", 2, "int"),
+    Field("gender", 3, "string"),
+    Field("state", 4, "string"),
+    Field("count", 5, "int"),
+))
+
 POLLUTION_SUFFIX = ".csv"
 SENSOR_SUFFIX = ".txt"
 
@@ -85,12 +124,18 @@ def in_scope(file_name: Column, suffix: str) -> Column:
     return file_name.endswith(suffix)
 
 
-def scan_layout(lines: DataFrame, layout: Layout, keep: tuple[str, ...] = LINE_KEYS
-                ) -> tuple[DataFrame, DataFrame]:
-    """Typed valid records and the set-aside invalid lines of a line table."""
-    parsed = parse_lines(lines, layout, keep=keep + ("line",))
+def scan_layout(lines: DataFrame, layout: Layout, keep: tuple[str, ...] = LINE_KEYS,
+                on_error: str = "drop") -> tuple[DataFrame, DataFrame]:
+    """Typed valid records and the set-aside invalid lines of a line table.
+
+    ``on_error="fail"`` stops the job at the first invalid line instead.
+    """
+    carried = keep if "line" in keep else keep + ("line",)
+    parsed = parse_lines(lines, layout, keep=carried)
+    if on_error == "fail":
+        parsed = fail_on_invalid(parsed)
     good, bad = split_valid(parsed)
-    return good.drop("line") if "line" not in keep else good, bad.select(*keep, "line")
+    return (good if "line" in keep else good.drop("line")), bad.select(*carried)
 
 
 def scan_pollution(lines: DataFrame, keep: tuple[str, ...] = LINE_KEYS
@@ -105,3 +150,30 @@ def scan_sensor(lines: DataFrame, keep: tuple[str, ...] = LINE_KEYS
     """Valid telemetry records of ``*.txt`` files, and the rejected lines."""
     return scan_layout(lines.where(in_scope(F.col("file_name"), SENSOR_SUFFIX)),
                        SENSOR_LAYOUT, keep)
+
+
+def scan_trips(lines: DataFrame, keep: tuple[str, ...] = LINE_KEYS) -> tuple[DataFrame, DataFrame]:
+    """Typed trips from trip CSV lines; each file's header fails validation."""
+    return scan_layout(lines, TRIP_LAYOUT, keep)
+
+
+def scan_deaths(lines: DataFrame, keep: tuple[str, ...] = LINE_KEYS) -> tuple[DataFrame, DataFrame]:
+    """The seven fields the mortality jobs read, from certificate lines."""
+    return scan_layout(lines, DEATH_LAYOUT, keep)
+
+
+def scan_baby_names(lines: DataFrame, keep: tuple[str, ...] = LINE_KEYS) -> tuple[DataFrame, DataFrame]:
+    return scan_layout(lines, BABY_NAME_LAYOUT, keep)
+
+
+def scan_ratings(lines: DataFrame, sep: str = ",") -> DataFrame:
+    """Rating triples ``user,item,rating`` (``sep`` may be a regex such as ``\\t+``).
+
+    When a (user, item) pair repeats, the last line wins: the latest file in
+    name order, then the highest line number.
+    """
+    layout = Layout(sep=sep, min_fields=3, max_fields=3, fields=(
+        Field("user_id", 0, "bigint"), Field("item_id", 1, "bigint"), Field("rating", 2, "double")))
+    good, _ = scan_layout(lines, layout, keep=LINE_KEYS)
+    last = F.max_by(F.col("rating"), F.struct("file_name", "line_no")).alias("rating")
+    return good.groupBy("user_id", "item_id").agg(last)
