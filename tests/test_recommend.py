@@ -40,9 +40,9 @@ def _ratings(spark, table):
     return spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
 
 
-@pytest.mark.parametrize("grid", [None, (2, 3, 2)])
-def test_worked_example(spark, grid):
-    kw = {"grid": grid} if grid else {}
+@pytest.mark.parametrize("self_grid,grid", [(None, None), ((2, 2), (2, 3, 2)), ((3, 1), (1, 2, 3))])
+def test_worked_example(spark, self_grid, grid):
+    kw = {"grid": self_grid} if self_grid else {}
     ratings = _ratings(spark, EXAMPLE)
     p = {r.neighbor_id: round(r.similarity, 6) for r in SIM.user_pearson(ratings, **kw).collect() if r.user_id == 1}
     assert p == {2: 1.0, 3: 0.720577, 4: -1.0}
@@ -50,7 +50,8 @@ def test_worked_example(spark, grid):
            for r in SIM.user_log_likelihood(ratings, **kw).collect() if r.user_id == 1}
     assert llr == {2: 0.792492, 3: 0.613549, 4: 0.792492, 5: 0.404619}
     neighbors = SIM.neighbors_by_threshold(SIM.user_pearson(ratings, **kw), 0.5)
-    recs = [(r.item_id, round(r.score, 6)) for r in R.recommend_user_based(ratings, neighbors, **kw).collect()
+    est_kw = {"grid": grid} if grid else {}
+    recs = [(r.item_id, round(r.score, 6)) for r in R.recommend_user_based(ratings, neighbors, **est_kw).collect()
             if r.user_id == 1]
     assert recs == [(4, 3.743601)]
 
@@ -110,7 +111,10 @@ def test_recommendations_are_unseen(spark, sf001):
 def test_similarity_does_not_depend_on_tiling(spark, sf001):
     ratings = P.ratings_dedup(spark, sf001)
     a = {(r.id_a, r.id_b): r.similarity for r in SIM.item_pearson(ratings).collect()}
-    b = {(r.id_a, r.id_b): r.similarity for r in SIM.item_pearson(ratings, grid=(3, 2, 4)).collect()}
+    c = {(r.user_id, r.neighbor_id): r.similarity for r in SIM.user_pearson(ratings).collect()}
+    d = {(r.user_id, r.neighbor_id): r.similarity for r in SIM.user_pearson(ratings, grid=(4, 3)).collect()}
+    assert c.keys() == d.keys() and max(abs(c[k] - d[k]) for k in c) < 1e-12
+    b = {(r.id_a, r.id_b): r.similarity for r in SIM.item_pearson(ratings, grid=(3, 4)).collect()}
     assert a.keys() == b.keys() and max(abs(a[k] - b[k]) for k in a) < 1e-12
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidewater.operators.tiles import Product, pair_products
+from tidewater.session import materialize_if_costly
 from tidewater.sources.edges import both_directions
 
 MIN_CONTRIBUTIONS = 2
@@ -45,8 +46,11 @@ def user_based_estimates(ratings: DataFrame, neighbors: DataFrame, clamp: tuple[
     """``(user_id, item_id, score)`` for every pair with an estimate.
 
     ``neighbors`` holds ``(user_id, neighbor_id, similarity)``; ``ratings`` are
-    the neighbours' ratings. Items the user rated are not removed here.
+    the neighbours' ratings. Items the user rated are not removed here. The
+    neighbour table is materialized first: it is usually the output of another
+    pair product, and the tile grid is sized from it before it is read.
     """
+    neighbors = materialize_if_costly(neighbors, "neighbors")
     left = neighbors.select(F.col("user_id").alias("row"), F.col("neighbor_id").alias("key"),
                             F.col("similarity").alias("w"))
     right = ratings.select(F.col("item_id").alias("row"), F.col("user_id").alias("key"),
@@ -58,7 +62,9 @@ def user_based_estimates(ratings: DataFrame, neighbors: DataFrame, clamp: tuple[
 def item_based_estimates(ratings: DataFrame, edges: DataFrame, clamp: tuple[float, float],
                          **grid) -> DataFrame:
     """``(user_id, item_id, score)`` from a user's own ratings and item edges
-    ``(id_a, id_b, similarity)``, valid in both directions."""
+    ``(id_a, id_b, similarity)``, valid in both directions; the edges are
+    materialized first, as they are sized and then read."""
+    edges = materialize_if_costly(edges, "edges")
     left = ratings.select(F.col("user_id").alias("row"), F.col("item_id").alias("key"),
                           F.col("rating").alias("r"))
     directed = both_directions(edges)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidewater.operators.tiles import Product, pair_products
+from tidewater.operators.tiles import Product, pair_products, self_pair_products
 
 HUNDREDTHS = 100.0
 
@@ -66,17 +66,21 @@ def pearson_pairs(left: DataFrame, right: DataFrame, **grid) -> DataFrame:
     return pearson_from_sums(sums.where(F.col("row_l") != F.col("row_r")))
 
 
+def self_pearson(e: DataFrame, **grid) -> DataFrame:
+    """Pearson between every two rows of one entry table (symmetric grid)."""
+    sums = self_pair_products(e, PEARSON_PRODUCTS, **grid)
+    return pearson_from_sums(sums.where(F.col("row_l") != F.col("row_r")))
+
+
 def user_pearson(ratings: DataFrame, **grid) -> DataFrame:
     """Pearson correlation of every two users over co-rated items, both directions."""
-    e = entries(ratings, "user_id", "item_id")
-    return pearson_pairs(e, e, **grid).select(
+    return self_pearson(entries(ratings, "user_id", "item_id"), **grid).select(
         F.col("row_l").alias("user_id"), F.col("row_r").alias("neighbor_id"), "similarity")
 
 
 def item_pearson(ratings: DataFrame, **grid) -> DataFrame:
     """Pearson correlation of every two items over common raters, id_a < id_b."""
-    e = entries(ratings, "item_id", "user_id")
-    return (pearson_pairs(e, e, **grid).where(F.col("row_l") < F.col("row_r"))
+    return (self_pearson(entries(ratings, "item_id", "user_id"), **grid).where(F.col("row_l") < F.col("row_r"))
             .select(F.col("row_l").alias("id_a"), F.col("row_r").alias("id_b"), "similarity"))
 
 
@@ -102,12 +106,11 @@ def log_likelihood_similarity(k11: Column, k12: Column, k21: Column, k22: Column
     return F.lit(1.0) - F.lit(1.0) / (F.lit(1.0) + llr)
 
 
-def llr_pairs(left: DataFrame, right: DataFrame, n_keys: int, **grid) -> DataFrame:
-    """Log-likelihood similarity between rows of two entry tables; ``n_keys``
-    is the number of distinct keys of the whole table (for k22)."""
-    def counted(e: DataFrame) -> DataFrame:
-        return e.withColumn("cnt", F.count(F.lit(1)).over(Window.partitionBy("row")).cast("double"))
-    sums = pair_products(counted(left), counted(right), [], left_attrs=("cnt",), right_attrs=("cnt",), **grid)
+def llr_pairs(e: DataFrame, n_keys: int, **grid) -> DataFrame:
+    """Log-likelihood similarity between every two rows of one entry table;
+    ``n_keys`` is the number of distinct keys of the whole table (for k22)."""
+    counted = e.withColumn("cnt", F.count(F.lit(1)).over(Window.partitionBy("row")).cast("double"))
+    sums = self_pair_products(counted, [], attrs=("cnt",), **grid)
     k11 = F.col("n_shared")
     k12 = F.col("l_cnt") - k11
     k21 = F.col("r_cnt") - k11
@@ -120,7 +123,7 @@ def user_log_likelihood(ratings: DataFrame, **grid) -> DataFrame:
     """Log-likelihood similarity of every two users with a shared item, both directions."""
     n_items = ratings.agg(F.count_distinct("item_id")).first()[0]
     e = entries(ratings, "user_id", "item_id").select("row", "key")
-    return llr_pairs(e, e, n_items, **grid).select(
+    return llr_pairs(e, n_items, **grid).select(
         F.col("row_l").alias("user_id"), F.col("row_r").alias("neighbor_id"), "similarity")
 
 

@@ -16,6 +16,11 @@ counts, so no tile grows with the data and no key is special.
 
 Every left and right table has columns ``row``, ``key`` and the value columns
 the products name; ``(row, key)`` must be unique on each side.
+
+When both sides are one table (user-to-user, document-to-document), the
+symmetric grid keeps only tiles (i, j) with i <= j and computes both
+orientations inside each tile, so every entry is shuffled to B tiles instead
+of 2B.
 """
 
 from __future__ import annotations
@@ -159,3 +164,47 @@ def pair_products(left: DataFrame, right: DataFrame, products: list[Product],
     attrs = [F.first(f"l_{a}").alias(f"l_{a}") for a in left_attrs]
     attrs += [F.first(f"r_{a}").alias(f"r_{a}") for a in right_attrs]
     return out.groupBy("row_l", "row_r").agg(*sums, *attrs)
+
+
+def self_pair_products(entries: DataFrame, products: list[Product], attrs: tuple[str, ...] = (),
+                       grid: tuple[int, int] | None = None, rows_per_block: int = ROWS_PER_BLOCK,
+                       entries_per_tile: int = ENTRIES_PER_TILE, key_chunk: int = KEY_CHUNK) -> DataFrame:
+    """``pair_products(entries, entries, …)`` on the symmetric grid.
+
+    Output columns are those of ``pair_products``; each ordered pair of
+    distinct rows appears once, and a row's pair with itself once.
+    ``grid`` is (row blocks, key blocks).
+    """
+    if grid is None:
+        b, _, k = plan_grid(entries, entries, rows_per_block, entries_per_tile)
+    else:
+        b, k = grid
+    row_type = entries.schema["row"].dataType
+    fields = [T.StructField("row_l", row_type), T.StructField("row_r", row_type),
+              T.StructField("n_shared", T.DoubleType())]
+    fields += [T.StructField(p.name, T.DoubleType()) for p in products]
+    fields += [T.StructField(f"l_{a}", entries.schema[a].dataType) for a in attrs]
+    fields += [T.StructField(f"r_{a}", entries.schema[a].dataType) for a in attrs]
+    schema = T.StructType(fields)
+    cols = ["row", "key"] + sorted({p.left_col for p in products if p.left_col}
+                                   | {p.right_col for p in products if p.right_col} | set(attrs))
+    kernel = _kernel(products, list(attrs), list(attrs), schema.names, key_chunk)
+
+    def tile(pdf: pd.DataFrame) -> pd.DataFrame:
+        i, j = int(pdf["_i"].iloc[0]), int(pdf["_j"].iloc[0])
+        first = pdf[pdf["_b"] == i]
+        if i == j:
+            return kernel(first, first)
+        second = pdf[pdf["_b"] == j]
+        return pd.concat([kernel(first, second), kernel(second, first)], ignore_index=True)
+
+    block = _block(F.col("row"), b, "s")
+    spread = (entries.select(*[F.col(c).alias(c) for c in cols], block.alias("_b"), _fanout(b).alias("_o"),
+                             _block(F.col("key"), k, "k").alias("_k"))
+              .withColumn("_i", F.least("_b", "_o")).withColumn("_j", F.greatest("_b", "_o")))
+    out = spread.groupBy("_i", "_j", "_k").applyInPandas(tile, schema)
+    if k == 1:
+        return out
+    sums = [F.sum(c).alias(c) for c in ["n_shared"] + [p.name for p in products]]
+    firsts = [F.first(f"{s}_{a}").alias(f"{s}_{a}") for a in attrs for s in ("l", "r")]
+    return out.groupBy("row_l", "row_r").agg(*sums, *firsts)

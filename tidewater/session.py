@@ -67,12 +67,27 @@ def fresh_output(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "outputs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from that copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and continue from that copy.
 
-    Used where a job reads the same intermediate table several times; the copy
-    cuts the lineage, so losing an executor does not recompute the upstream
-    plan.
+    Used where a job reads the same intermediate table several times. The plan
+    runs once; the copy cuts the lineage, so losing an executor does not
+    recompute the upstream work, and its file sizes give the optimizer real
+    statistics for later joins.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_output(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+COSTLY_OPERATORS = ("Exchange", "FlatMapCoGroupsInPandas", "FlatMapGroupsInPandas",
+                    "ArrowEvalPython", "BatchEvalPython")
+
+
+def materialize_if_costly(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``materialize`` a table about to be read more than once, unless its plan
+    is already a plain scan with narrow steps that costs less to rerun than to copy."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    if any(op in plan for op in COSTLY_OPERATORS):
+        return materialize(df, name)
+    return df
