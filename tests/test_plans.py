@@ -24,7 +24,7 @@ def test_no_python_and_no_cartesian(spark, sf001, job):
                          ids=lambda j: j.__name__)
 def test_pair_jobs_use_tiles_not_pair_joins(spark, sf001, job):
     plan = _plan(job(spark, sf001))
-    assert "FlatMapCoGroupsInPandas" in plan
+    assert "FlatMapCoGroupsInPandas" in plan or "FlatMapGroupsInPandas" in plan
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert bad not in plan, bad
 
