@@ -176,7 +176,9 @@ def self_pair_products(entries: DataFrame, products: list[Product], attrs: tuple
     ``grid`` is (row blocks, key blocks).
     """
     if grid is None:
-        b, _, k = plan_grid(entries, entries, rows_per_block, entries_per_tile)
+        n_entries, n_rows = _sizes(entries)
+        b = max(1, math.ceil(n_rows / rows_per_block))
+        k = max(1, math.ceil(n_entries / b / entries_per_tile))
     else:
         b, k = grid
     row_type = entries.schema["row"].dataType
