@@ -15,6 +15,8 @@ CASES = [
     (P.top_names_by_total, S.TOP_NAMES_BY_TOTAL_SQL),
     (P.rarest_female_name_by_total, S.RAREST_FEMALE_NAME_BY_TOTAL_SQL),
     (P.mary_female_share_by_year, S.MARY_FEMALE_SHARE_BY_YEAR_SQL),
+    (P.births_by_year, S.BIRTHS_BY_YEAR_SQL),
+    (P.top_state_in_year, S.TOP_STATE_IN_YEAR_SQL),
 ]
 
 
@@ -78,3 +80,31 @@ def test_name_rankings_by_record_and_by_total(spark):
     share = names.name_share_by_year(df, "Mary", "F").where("year = 1946").first()
     assert (share.births, share.mary_births) == (37, 6)
     assert {r.id: r.births for r in names.births_by_id(df).collect()}[5] == 40
+
+
+def test_single_answers_agree_with_the_report(spark, sf001):
+    df = P._deaths(spark, sf001)
+    report = {(r.question, r.key): r.value for r in deaths.mortality_report(df).collect()}
+    assert deaths.deaths_by_sex_in_month(df).first()[0] == report[("women_june", None)]
+    assert deaths.deaths_autopsied(df).first()[0] == report[("autopsied", None)]
+    assert deaths.deaths_by_manner(df).first()[0] == report[("accidents", None)]
+    assert deaths.deaths_distinct_ages(df).first()[0] == report[("distinct_ages", None)]
+    shares = {r.month: r.share for r in deaths.married_male_month_share(df).collect()}
+    assert shares == {k: v for (q, k), v in report.items() if q == "married_men_45_64_month_share"}
+    nm = P._names(spark, sf001)
+    rep = {(r.question, r.rank): (r.key, r.value) for r in names.baby_name_report(nm).collect()}
+    assert names.births_total(nm).first()[0] == rep[("total_births", 1)][1]
+    assert names.distinct_names(nm).first()[0] == rep[("distinct_names", 1)][1]
+    top = names.top_names(nm, "M", 10).collect()
+    assert [(r.name, float(r["count"])) for r in top] == [rep[("top_male_records", i)] for i in range(1, 11)]
+    assert names.rarest_name(nm, "F").first()["name"] == rep[("rarest_female_record", 1)][0]
+    state = names.top_state_in_year(nm, 1946).first()
+    assert (state.state, float(state.births)) == rep[("top_state_1946", 1)]
+
+
+def test_cohort_filter(spark):
+    from tidewater.functions.filters import cohort
+    df = spark.createDataFrame([(1, "M", 45), (2, "M", 65), (3, "m", 50), (4, "M", None)],
+                               "id int, sex string, age int")
+    got = [r.id for r in df.where(cohort({"sex": "M"}, {"age": (45, 65)})).collect()]
+    assert got == [1]

@@ -100,3 +100,35 @@ def peak_weekday(deaths: DataFrame, sex: str | None = "M", older_than: int = 50)
     return (per_day.agg(F.max(F.struct("n", (-F.col("day_of_week")).alias("neg"))).alias("b"))
             .where(F.col("b").isNotNull())
             .select((-F.col("b.neg")).cast("int").alias("day_of_week"), F.col("b.n").alias("n_deaths")))
+
+
+def count_where(deaths: DataFrame, test: Column, name: str = "n") -> DataFrame:
+    """One row counting records that pass ``test``; a NULL field fails the test."""
+    return deaths.agg(F.count_if(F.coalesce(test, F.lit(False))).alias(name))
+
+
+def deaths_by_sex_in_month(deaths: DataFrame, sex: str = "F", month: int = 6) -> DataFrame:
+    return count_where(deaths, (F.col("sex") == sex) & (F.col("month_of_death") == month), "n_deaths")
+
+
+def deaths_autopsied(deaths: DataFrame, code: str = "Y") -> DataFrame:
+    """Records whose autopsy code is exactly ``code`` (case-sensitive)."""
+    return count_where(deaths, F.col("autopsy") == code, "n_deaths")
+
+
+def deaths_by_manner(deaths: DataFrame, manner: int = 1) -> DataFrame:
+    return count_where(deaths, F.col("manner_of_death") == manner, "n_deaths")
+
+
+def deaths_distinct_ages(deaths: DataFrame) -> DataFrame:
+    return deaths.agg(F.count_distinct("age").alias("n_ages"))
+
+
+def married_male_month_share(deaths: DataFrame, ages: tuple[int, int] = (45, 65)) -> DataFrame:
+    """Each month's share of all married men who died aged ``ages[0]..ages[1]-1``; NULL for an empty month."""
+    cohort = deaths.where((F.col("sex") == "M") & (F.col("marital_status") == "M") & _in_ages(*ages)
+                          & F.col("month_of_death").isNotNull())
+    counts = cohort.groupBy(F.col("month_of_death").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    share = counts.where(F.col("month").between(1, 12)).select(
+        "month", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
+    return _by_month(deaths.sparkSession, share, "share")

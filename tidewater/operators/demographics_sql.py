@@ -74,3 +74,12 @@ SELECT 'mary_share_by_year', CAST(row_number() OVER (ORDER BY year) AS INTEGER),
 UNION ALL SELECT 'total_births', 1, NULL, sum(count) FROM r
 UNION ALL SELECT 'distinct_names', 1, NULL, count(DISTINCT name) FROM r
 """
+
+BIRTHS_BY_YEAR_SQL = """
+SELECT year, CAST(sum(count) AS BIGINT) AS births FROM baby_names WHERE gender = 'F' GROUP BY year
+"""
+
+TOP_STATE_IN_YEAR_SQL = """
+SELECT state, CAST(sum(count) AS BIGINT) AS births FROM baby_names WHERE year = 1946
+GROUP BY state ORDER BY births DESC, state LIMIT 1
+"""

@@ -99,3 +99,40 @@ def baby_name_report(names: DataFrame) -> DataFrame:
                              F.lit(None).cast("string").alias("key"), F.col("names").cast("double").alias("value"))
     return (rarest.unionByName(top).unionByName(state).unionByName(girls)
             .unionByName(mary).unionByName(total).unionByName(distinct))
+
+
+def births_total(names: DataFrame) -> DataFrame:
+    return names.agg(F.sum("count").cast("bigint").alias("births"))
+
+
+def births_by_year(names: DataFrame, gender: str | None = "F") -> DataFrame:
+    """Births per year, of one gender or (``None``) of all."""
+    rows = names if gender is None else names.where(F.col("gender") == gender)
+    return rows.groupBy("year").agg(F.sum("count").cast("bigint").alias("births"))
+
+
+def distinct_names(names: DataFrame) -> DataFrame:
+    return names.agg(F.count_distinct("name").alias("n_names"))
+
+
+def top_state_in_year(names: DataFrame, year: int = 1946) -> DataFrame:
+    """The state with most births (both genders) in ``year``; ties to the smaller state."""
+    return (names.where(F.col("year") == year).groupBy("state")
+            .agg(F.sum("count").cast("bigint").alias("births"))
+            .orderBy(F.desc("births"), F.asc("state")).limit(1))
+
+
+def top_names(names: DataFrame, gender: str = "M", k: int = 10, level: str = "record") -> DataFrame:
+    """The k largest counts: single records (``level="record"``, ties by id, name,
+    state, year) or per-name totals (``level="name"``)."""
+    if level == "name":
+        return top_names_by_total(names, gender, k)
+    order = _record_order(F.desc("count"))
+    top = names.where(F.col("gender") == gender).orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *NAME_FIELDS)
+
+
+def rarest_name(names: DataFrame, gender: str = "F", level: str = "record") -> DataFrame:
+    if level == "name":
+        return rarest_name_by_total(names, gender)
+    return names.where(F.col("gender") == gender).orderBy(*_record_order(F.asc("count"))).limit(1)

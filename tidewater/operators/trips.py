@@ -43,6 +43,13 @@ def _inside(lon: Column, lat: Column) -> Column:
             & ~F.isnan(lon) & ~F.isnan(lat))
 
 
+def flag_inner_city(trips: DataFrame) -> DataFrame:
+    """Add ``inner``: both ends inside the inner-city box, bounds included."""
+    inner = F.coalesce(_inside(F.col("pickup_longitude"), F.col("pickup_latitude"))
+                       & _inside(F.col("dropoff_longitude"), F.col("dropoff_latitude")), F.lit(False))
+    return trips.withColumn("inner", inner)
+
+
 def trip_class(trips: DataFrame) -> Column:
     """Class 0..5 of a trip with a non-null passenger count."""
     inner = F.coalesce(_inside(F.col("pickup_longitude"), F.col("pickup_latitude"))

@@ -50,3 +50,13 @@ def approx_distinct_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mary_female_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.name_share_by_year(_names(spark, tables_dir), name="Mary", gender="F")
+
+
+def births_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Girls born per year."""
+    return names.births_by_year(_names(spark, tables_dir), gender="F")
+
+
+def top_state_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The state with most births in 1946."""
+    return names.top_state_in_year(_names(spark, tables_dir), year=1946)
