@@ -126,3 +126,27 @@ def test_text_blocks_keep_last_block_without_blank_line(spark, scratch):
     from tidewater.sources.blocks import read_text_blocks
     got = sorted(tuple(r) for r in read_text_blocks(spark, path).collect())
     assert got == [(1, "first line second"), (22, "last block")]
+
+
+def test_block_file_parts_are_each_well_formed(spark, sf001, scratch):
+    from tidewater.sources.blocks import read_text_blocks, write_text_blocks
+    items = read_table(spark, sf001, "item_texts")
+    path = os.path.join(scratch, "blocks")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_text_blocks(items, path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = [f for f in sorted(os.listdir(path)) if f.startswith("part-")]
+    assert len(parts) > 1
+    ids = []
+    for f in parts:
+        text = open(os.path.join(path, f), encoding="utf-8").read()
+        if not text:
+            continue
+        assert not text.startswith("\n") and not text.endswith("\n\n")
+        ids += [int(b.split("\n", 1)[0][:-1]) for b in text.rstrip("\n").split("\n\n")]
+    assert ids == sorted(ids) and len(ids) == items.count()
+    back = sorted(tuple(r) for r in read_text_blocks(spark, path).collect())
+    want = sorted((r.item_id, re.sub(r"[\r\n]+", " ", r.text)) for r in items.collect())
+    assert back == want

@@ -5,23 +5,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def write_text_blocks(items: DataFrame, path: str, marker: str = ":", mode: str = "overwrite") -> None:
-    """Write ``(item_id, text)`` as one block file in ``item_id`` order.
+    """Write ``(item_id, text)`` as a block file in ``item_id`` order.
 
     Runs of line breaks inside a text become one ``\\n`` so a text never holds
-    an empty line. Every block but the first starts with the empty line that
-    separates it from the one before, so the last block has none after it.
-    The catalog is written by one task, as it is one file.
+    an empty line. The items are range-partitioned by id and every task writes
+    its own part of the file; within a part, every block but the first starts
+    with the empty line that separates it from the one before, so the last
+    block has none after it. Part files read in name order give the whole
+    file in id order.
     """
-    first_id = F.min("item_id").over(Window.partitionBy())
     body = F.concat(F.col("item_id").cast("string"), F.lit(marker + "\n"),
                     F.regexp_replace("text", r"[\r\n]+", "\n"))
-    block = F.when(F.col("item_id") == first_id, body).otherwise(F.concat(F.lit("\n"), body))
-    (items.select("item_id", block.alias("value")).repartition(1).sortWithinPartitions("item_id")
-     .select("value").write.mode(mode).option("lineSep", "\n").text(path))
+    # monotonically_increasing_id restarts at a multiple of 2^33 in every partition
+    first_in_part = (F.monotonically_increasing_id() % F.lit(1 << 33)) == 0
+    ordered = items.select("item_id", "text").orderBy("item_id")
+    (ordered.select(F.when(first_in_part, body).otherwise(F.concat(F.lit("\n"), body)).alias("value"))
+     .write.mode(mode).option("lineSep", "\n").text(path))
 
 
 def read_text_blocks(spark: SparkSession, path: str, joiner: str = " ") -> DataFrame:
