@@ -113,7 +113,7 @@ def read_text_files(spark: SparkSession, path: str, glob: str | None = None) ->
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     whole = reader.text(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
-    lines = F.split(F.regexp_replace("value", r"(\r\n|\r|\n)$", ""), r"\r\n|\r|\n", -1)
+    lines = F.split(F.regexp_replace("value", r"(\r\n|\r|\n)\z", ""), r"\r\n|\r|\n", -1)
     return (whole.where(F.length("value") > 0)
             .select("file_name", F.posexplode(lines).alias("pos", "line"))
             .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
