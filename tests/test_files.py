@@ -150,3 +150,12 @@ def test_block_file_parts_are_each_well_formed(spark, sf001, scratch):
     back = sorted(tuple(r) for r in read_text_blocks(spark, path).collect())
     want = sorted((r.item_id, re.sub(r"[\r\n]+", " ", r.text)) for r in items.collect())
     assert back == want
+
+
+def test_corpus_counts_match_plain_python(spark, data_root, scratch):
+    for d in table_dirs(data_root):
+        rows = pq.read_table(os.path.join(d, "corpus_files.parquet")).to_pylist()
+        got = files.corpus_merge(spark, d, out_path=os.path.join(scratch, os.path.basename(d))).first()
+        readable = [r for r in rows if r["content"] is not None]
+        assert (got.n_files, got.n_lines, got.n_unreadable) == (
+            len(readable), len(_expected_lines(rows)), len(rows) - len(readable))

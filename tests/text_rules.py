@@ -35,6 +35,25 @@ def terms(text: str) -> list[str]:
     return [t.lower() for t in TERM.findall(text) if t.lower() not in STOP]
 
 
+def bm25(docs: dict[int, str], k1: float = 1.2, b: float = 0.75) -> dict[tuple[int, int], float]:
+    """Score of every document against every document's term list, for pairs sharing a term."""
+    toks = {i: terms(clean(t)) for i, t in docs.items()}
+    toks = {i: t for i, t in toks.items() if t}
+    tf = {i: Counter(t) for i, t in toks.items()}
+    n = len(toks)
+    avg = sum(len(t) for t in toks.values()) / n
+    df = Counter(term for c in tf.values() for term in c)
+    idf = {t: math.log(1 + (n - d + 0.5) / (d + 0.5)) for t, d in df.items()}
+    out = {}
+    for q in tf:
+        for d in tf:
+            shared = tf[q].keys() & tf[d].keys()
+            if shared:
+                out[(q, d)] = sum(tf[q][t] * idf[t] * tf[d][t] * (k1 + 1)
+                                  / (tf[d][t] + k1 * (1 - b + b * len(toks[d]) / avg)) for t in shared)
+    return out
+
+
 def similarity(docs: dict[int, str], k1: float = 1.2, b: float = 0.75) -> dict[tuple[int, int], float]:
     toks = {i: terms(clean(t)) for i, t in docs.items()}
     toks = {i: t for i, t in toks.items() if t}
