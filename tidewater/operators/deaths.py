@@ -2,8 +2,9 @@
 
 The seven-question report first condenses the records into counts per
 (month, weekday, age) — at most a few thousand groups, however many records —
-with one partial-then-final aggregate. Every answer is then read off that small
-summary, so the records are scanned and shuffled once.
+with one partial-then-final aggregate, and stores that summary. Every answer
+is then read off the small summary, so the records are scanned and shuffled
+once.
 
 A null field fails every test on it; codes compare case-sensitively.
 """
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidewater.session import materialize_if_costly
+
 def _months(spark: SparkSession) -> DataFrame:
     return spark.range(1, 13).select(F.col("id").cast("int").alias("month"))
 
@@ -48,7 +51,9 @@ def _by_month(spark: SparkSession, counts: DataFrame, value: str) -> DataFrame:
 def mortality_report(deaths: DataFrame) -> DataFrame:
     """All seven answers as ``(question, key, value)`` rows."""
     spark = deaths.sparkSession
-    s = death_summary(deaths)
+    # The summary is stored once: each answer prunes it differently, which
+    # would otherwise stop Spark from sharing one scan across the answers.
+    s = materialize_if_costly(death_summary(deaths), "death-summary")
     scalar = s.agg(
         F.sum(F.when(F.col("month") == 6, F.col("n_women"))).alias("women_june"),
         F.sum("n_autopsy").alias("autopsied"),

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidewater.session import materialize_if_costly
+
 NAME_FIELDS = ["id", "name", "year", "gender", "state", "count"]
 
 
@@ -74,15 +76,18 @@ def baby_name_report(names: DataFrame) -> DataFrame:
            .select(F.lit("top_male_records").alias("question"),
                    F.row_number().over(Window.orderBy(*top_order)).cast("int").alias("rank"),
                    F.col("name").alias("key"), F.col("count").cast("double").alias("value")))
-    state = (rows.where(F.col("year") == 1946).groupBy("state").agg(F.sum("count").alias("n"))
+    # One stored summary per (year, state) serves the per-year, per-state and
+    # total answers; record rankings and the distinct-name count read the rows.
+    summary = materialize_if_costly(rows.groupBy("year", "state").agg(
+        F.sum(F.when(F.col("gender") == "F", F.col("count"))).alias("girls"),
+        F.sum(F.when(F.col("name") == "Mary", F.col("count"))).alias("mary"),
+        F.sum("count").alias("births")), "name-summary")
+    state = (summary.where(F.col("year") == 1946).groupBy("state").agg(F.sum("births").alias("n"))
              .orderBy(F.desc("n"), F.asc("state")).limit(1)
              .select(F.lit("top_state_1946").alias("question"), one,
                      F.col("state").alias("key"), F.col("n").cast("double").alias("value")))
-
-    per_year = rows.groupBy("year").agg(
-        F.sum(F.when(F.col("gender") == "F", F.col("count"))).alias("girls"),
-        F.sum(F.when(F.col("name") == "Mary", F.col("count"))).alias("mary"),
-        F.sum("count").alias("births"))
+    per_year = summary.groupBy("year").agg(F.sum("girls").alias("girls"), F.sum("mary").alias("mary"),
+                                           F.sum("births").alias("births"))
     by_year = Window.orderBy("year")
     year_rank = F.row_number().over(by_year).cast("int").alias("rank")
     girls = (per_year.where(F.col("girls").isNotNull())
@@ -92,11 +97,12 @@ def baby_name_report(names: DataFrame) -> DataFrame:
         F.lit("mary_share_by_year").alias("question"), year_rank,
         F.col("year").cast("string").alias("key"),
         (F.lit(100.0) * F.coalesce(F.col("mary"), F.lit(0)) / F.col("births")).alias("value"))
-    totals = rows.agg(F.sum("count").alias("births"), F.count_distinct("name").alias("names"))
-    total = totals.select(F.lit("total_births").alias("question"), one,
-                          F.lit(None).cast("string").alias("key"), F.col("births").cast("double").alias("value"))
-    distinct = totals.select(F.lit("distinct_names").alias("question"), one,
-                             F.lit(None).cast("string").alias("key"), F.col("names").cast("double").alias("value"))
+    total = summary.agg(F.sum("births").alias("births")).select(
+        F.lit("total_births").alias("question"), one,
+        F.lit(None).cast("string").alias("key"), F.col("births").cast("double").alias("value"))
+    distinct = rows.agg(F.count_distinct("name").alias("names")).select(
+        F.lit("distinct_names").alias("question"), one,
+        F.lit(None).cast("string").alias("key"), F.col("names").cast("double").alias("value"))
     return (rarest.unionByName(top).unionByName(state).unionByName(girls)
             .unionByName(mary).unionByName(total).unionByName(distinct))
 
