@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import fresh_output, read_table
+from tidewater.session import fresh_output, materialize, read_table
 from tidewater.sources.blocks import read_text_blocks, write_text_blocks
-from tidewater.sources.corpus import CHARSET, corpus_lines as explode_lines, corpus_stats
+from tidewater.sources.corpus import CHARSET, corpus_lines as explode_lines, split_lines
 from tidewater.sources.sinks import latin1_text
 
 log = logging.getLogger(__name__)
@@ -17,13 +17,24 @@ log = logging.getLogger(__name__)
 
 def merge_corpus(files: DataFrame, out_path: str, unreadable_path: str, charset: str = CHARSET) -> DataFrame:
     """Write every line as one Latin-1 data set, files in path order and lines in
-    file order; list the unreadable files; return the counts."""
+    file order; list the unreadable files; return the counts.
+
+    A one-row-per-file summary (readable or not, line count) is stored first;
+    the unreadable list and the totals come from it, so the contents are
+    decoded twice in all: once for the summary and once for the lines.
+    """
+    per_file = materialize(files.select(
+        "path", F.col("content").isNull().alias("unreadable"),
+        F.size(split_lines(F.decode("content", charset))).alias("n_lines")), "corpus-files")
     lines = explode_lines(files, charset)
     (lines.orderBy("path", "line_no").select(latin1_text(F.col("line")).alias("value"))
      .write.mode("overwrite").option("lineSep", "\n").text(out_path))
-    files.where(F.col("content").isNull()).select("path").write.mode("overwrite").parquet(unreadable_path)
+    per_file.where("unreadable").select("path").write.mode("overwrite").parquet(unreadable_path)
     log.info("unreadable files listed in %s", unreadable_path)
-    return corpus_stats(files, charset)
+    return per_file.agg(
+        F.count_if(~F.col("unreadable")).alias("n_files"),
+        F.coalesce(F.sum(F.when(~F.col("unreadable"), F.col("n_lines"))), F.lit(0)).cast("bigint").alias("n_lines"),
+        F.count_if("unreadable").alias("n_unreadable"))
 
 
 def corpus_merge(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
