@@ -56,3 +56,13 @@ def test_self_products_on_skewed_input(spark, grid):
     got = {(r.row_l, r.row_r): (r.n_shared, r.vv, r.wl, r.wr)
            for r in self_pair_products(e, PRODUCTS, **kw).collect()}
     assert got == _brute(data, data)
+
+
+@pytest.mark.parametrize("grid", [(4, 3), (3, 1)])
+def test_mirrored_self_products(spark, grid):
+    data = _skewed()
+    e = spark.createDataFrame(data, "row bigint, key bigint, a double, b double")
+    mirror = {"vv": "vv", "wl": "wr", "wr": "wl"}
+    got = {(r.row_l, r.row_r): (r.n_shared, r.vv, r.wl, r.wr)
+           for r in self_pair_products(e, PRODUCTS, grid=grid, mirror=mirror).collect()}
+    assert got == _brute(data, data)

@@ -32,6 +32,8 @@ PEARSON_PRODUCTS = [
     Product("sxx", "v2", None), Product("syy", None, "v2"),
     Product("sxy", "v", "v"),
 ]
+# The sums of a reversed pair: left and right sums trade places.
+PEARSON_MIRROR = {"sx": "sy", "sy": "sx", "sxx": "syy", "syy": "sxx", "sxy": "sxy"}
 
 
 def dedup_ratings(events: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def pearson_pairs(left: DataFrame, right: DataFrame, **grid) -> DataFrame:
 
 def self_pearson(e: DataFrame, **grid) -> DataFrame:
     """Pearson between every two rows of one entry table (symmetric grid)."""
-    sums = self_pair_products(e, PEARSON_PRODUCTS, **grid)
+    sums = self_pair_products(e, PEARSON_PRODUCTS, mirror=PEARSON_MIRROR, **grid)
     return pearson_from_sums(sums.where(F.col("row_l") != F.col("row_r")))
 
 
@@ -110,7 +112,7 @@ def llr_pairs(e: DataFrame, n_keys: int, **grid) -> DataFrame:
     """Log-likelihood similarity between every two rows of one entry table;
     ``n_keys`` is the number of distinct keys of the whole table (for k22)."""
     counted = e.withColumn("cnt", F.count(F.lit(1)).over(Window.partitionBy("row")).cast("double"))
-    sums = self_pair_products(counted, [], attrs=("cnt",), **grid)
+    sums = self_pair_products(counted, [], attrs=("cnt",), mirror={}, **grid)
     k11 = F.col("n_shared")
     k12 = F.col("l_cnt") - k11
     k21 = F.col("r_cnt") - k11

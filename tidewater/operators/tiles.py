@@ -168,12 +168,18 @@ def pair_products(left: DataFrame, right: DataFrame, products: list[Product],
 
 def self_pair_products(entries: DataFrame, products: list[Product], attrs: tuple[str, ...] = (),
                        grid: tuple[int, int] | None = None, rows_per_block: int = ROWS_PER_BLOCK,
-                       entries_per_tile: int = ENTRIES_PER_TILE, key_chunk: int = KEY_CHUNK) -> DataFrame:
+                       entries_per_tile: int = ENTRIES_PER_TILE, key_chunk: int = KEY_CHUNK,
+                       mirror: dict[str, str] | None = None) -> DataFrame:
     """``pair_products(entries, entries, …)`` on the symmetric grid.
 
     Output columns are those of ``pair_products``; each ordered pair of
     distinct rows appears once, and a row's pair with itself once.
     ``grid`` is (row blocks, key blocks).
+
+    ``mirror`` maps every product to the product that gives its value for the
+    reversed pair (``sx`` to ``sy`` for sums of the left values, a symmetric
+    product to itself). With it, an off-diagonal tile computes one orientation
+    and derives the other, halving the matrix work.
     """
     if grid is None:
         n_entries, n_rows = _sizes(entries)
@@ -192,13 +198,25 @@ def self_pair_products(entries: DataFrame, products: list[Product], attrs: tuple
                                    | {p.right_col for p in products if p.right_col} | set(attrs))
     kernel = _kernel(products, list(attrs), list(attrs), schema.names, key_chunk)
 
+    swap = None
+    if mirror is not None:
+        swap = {"row_l": "row_r", "row_r": "row_l", "n_shared": "n_shared"}
+        swap.update(mirror)
+        swap.update({f"l_{a}": f"r_{a}" for a in attrs})
+        swap.update({f"r_{a}": f"l_{a}" for a in attrs})
+
     def tile(pdf: pd.DataFrame) -> pd.DataFrame:
         i, j = int(pdf["_i"].iloc[0]), int(pdf["_j"].iloc[0])
         first = pdf[pdf["_b"] == i]
         if i == j:
             return kernel(first, first)
         second = pdf[pdf["_b"] == j]
-        return pd.concat([kernel(first, second), kernel(second, first)], ignore_index=True)
+        forward = kernel(first, second)
+        if swap is None:
+            backward = kernel(second, first)
+        else:
+            backward = forward.rename(columns=swap)[schema.names]
+        return pd.concat([forward, backward], ignore_index=True)
 
     block = _block(F.col("row"), b, "s")
     spread = (entries.select(*[F.col(c).alias(c) for c in cols], block.alias("_b"), _fanout(b).alias("_o"),
