@@ -151,9 +151,11 @@ def pair_products(left: DataFrame, right: DataFrame, products: list[Product],
 
     # Fresh aliases give each side its own attributes even when both sides
     # come from one DataFrame, which keeps column pruning of the cogroup sound.
-    lt = left.select(*[F.col(c).alias(c) for c in lcols], _block(F.col("row"), bi, "l").alias("_i"), _fanout(bj).alias("_j"),
+    lt = left.select(*[F.col(c).alias(c) for c in lcols],
+                     _block(F.col("row"), bi, "l").alias("_i"), _fanout(bj).alias("_j"),
                      _block(F.col("key"), bk, "k").alias("_k"))
-    rt = right.select(*[F.col(c).alias(c) for c in rcols], _fanout(bi).alias("_i"), _block(F.col("row"), bj, "r").alias("_j"),
+    rt = right.select(*[F.col(c).alias(c) for c in rcols],
+                      _fanout(bi).alias("_i"), _block(F.col("row"), bj, "r").alias("_j"),
                       _block(F.col("key"), bk, "k").alias("_k"))
     kernel = _kernel(products, list(left_attrs), list(right_attrs), schema.names, key_chunk)
     out = (lt.groupBy("_i", "_j", "_k").cogroup(rt.groupBy("_i", "_j", "_k"))
