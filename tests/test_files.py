@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import table_dirs
 from oracle import assert_same
 from tidewater.plans import files, sensors
-from tidewater.sources import files_sql as S
+from tidewater.plans import sensors_sql as S
 from tidewater.session import read_table
 from tidewater.sources import lines as L
 from tidewater.sources.corpus import corpus_lines, corpus_stats

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same
 from tidewater.plans import streams
-from tidewater.sources import files_sql as S
+from tidewater.plans import streams_sql as S
 from tidewater.sources import lines as L
 from tidewater.streaming.ingest import start_ingest
 from tidewater.streaming.sources import line_stream

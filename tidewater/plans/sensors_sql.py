@@ -1,4 +1,4 @@
-"""DuckDB statements that state what the line, corpus and binary jobs return."""
+"""DuckDB statements that state what the sensor merge, audit and round-trip jobs return."""
 
 POLLUTION_TYPED_SQL = r"""
 WITH s AS (SELECT file_name, line_no, string_split(line, ',') AS p FROM pollution_lines),
@@ -62,30 +62,3 @@ SENSOR_VALUE_ROUNDTRIP_SQL = """
 SELECT sensor_id, count(*) AS n_readings, avg(CAST(reading AS DOUBLE)) AS mean_reading
 FROM sensor_values GROUP BY sensor_id
 """
-
-STREAM_POLLUTION_INGEST_SQL = POLLUTION_TYPED_SQL + """
-SELECT file_name, line_no, ozone, particullate_matter, carbon_monoxide, sulfure_dioxide, nitrogen_dioxide,
-       longitude, latitude, timestamp
-FROM v WHERE valid AND file_name LIKE '%.csv'
-"""
-
-STREAM_SENSOR_INGEST_SQL = SENSOR_TYPED_SQL + (
-    "SELECT file_name, line_no, " + ", ".join(_SENSOR_COLS) + " FROM v WHERE valid AND file_name LIKE '%.txt'")
-
-STREAM_MIN_OZONE_SQL = POLLUTION_TYPED_SQL + """
-, e AS (SELECT longitude, latitude, ozone, CAST(epoch(timestamp) AS BIGINT) AS t
-        FROM v WHERE valid AND file_name LIKE '%.csv'),
-w AS (SELECT (t // 15 - k) * 15 AS ws, longitude, latitude, ozone FROM e, range(0, 3) r(k))
-SELECT CAST(make_timestamp(ws * 1000000) AS TIMESTAMP) AS window_start,
-       CAST(make_timestamp((ws + 45) * 1000000) AS TIMESTAMP) AS window_end,
-       longitude, latitude, min(ozone) AS min_ozone
-FROM w GROUP BY ws, longitude, latitude
-"""
-
-STREAM_MAX_SOLAR_CURRENT_SQL = SENSOR_TYPED_SQL + """
-, e AS (SELECT station_id, solar_current, epoch_time AS t FROM v WHERE valid AND file_name LIKE '%.txt'),
-w AS (SELECT (t // 10 - k) * 10 AS ws, station_id, solar_current FROM e, range(0, 6) r(k))
-SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 60) * 1000000) AS window_end,
-       station_id, max(solar_current) AS max_solar_current
-FROM w GROUP BY ws, station_id
-"""
