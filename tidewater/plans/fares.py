@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import fares as ops
 from tidewater.session import fresh_output, read_table
-from tidewater.sources.sinks import write_text
+from tidewater.sources.sinks import WRITE_MODE, write_text
 
 log = logging.getLogger(__name__)
 
@@ -24,17 +24,19 @@ def fare_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "fare_lines")
 
 
-def scan_fares(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+def scan_fares(spark: SparkSession, tables_dir: str, rejects_path: str | None = None,
+               mode: str = WRITE_MODE) -> DataFrame:
     """Typed fare records; failing lines are written aside with their file and line."""
     good, bad = ops.scan_fares(fare_lines(spark, tables_dir))
-    bad.write.mode("overwrite").parquet(rejects_path or fresh_output(spark, "fare-rejects"))
+    bad.write.mode(mode).parquet(rejects_path or fresh_output(spark, "fare-rejects"))
     return good
 
 
-def fare_grid_filter(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+def fare_grid_filter(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                     mode: str = WRITE_MODE) -> DataFrame:
     """Kept fare lines; also written unchanged as text (map-only, no shuffle)."""
     kept = ops.fare_grid_filter(fare_lines(spark, tables_dir))
-    write_text(kept, "line", out_path or fresh_output(spark, "fare-grid-filter"))
+    write_text(kept, "line", out_path or fresh_output(spark, "fare-grid-filter"), mode=mode)
     return kept
 
 
@@ -50,22 +52,24 @@ def hourly_cell_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.hourly_cell_totals(fare_lines(spark, tables_dir))
 
 
-def hourly_hotspots(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:
+def hourly_hotspots(spark: SparkSession, tables_dir: str, log_path: str | None = None,
+                    mode: str = WRITE_MODE) -> DataFrame:
     """Busiest and top-earning pickup cell per hour of day.
 
     Lines whose pickup time does not parse are logged to ``log_path``.
     """
     lines = fare_lines(spark, tables_dir)
     target = log_path or fresh_output(spark, "fare-bad-times")
-    ops.unparsable_pickup_lines(lines).write.mode("overwrite").parquet(target)
+    ops.unparsable_pickup_lines(lines).write.mode(mode).parquet(target)
     log.info("fare lines with an unparsable pickup time logged to %s", target)
     return ops.hourly_hotspots(lines)
 
 
-def hourly_hotspot_report(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+def hourly_hotspot_report(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                          mode: str = WRITE_MODE) -> DataFrame:
     """Three report lines per hour, written to one output folder per hour."""
     report = ops.hotspot_report_lines(ops.hourly_hotspots(fare_lines(spark, tables_dir)))
     target = out_path or fresh_output(spark, "hotspot-report")
     (report.repartition("hour").sortWithinPartitions("hour", "line_no")
-     .select("hour", "text").write.mode("overwrite").partitionBy("hour").text(target))
+     .select("hour", "text").write.mode(mode).partitionBy("hour").text(target))
     return report

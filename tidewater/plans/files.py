@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tidewater.session import fresh_output, materialize, read_table
 from tidewater.sources.blocks import read_text_blocks, write_text_blocks
 from tidewater.sources.corpus import CHARSET, corpus_lines as explode_lines, split_lines
-from tidewater.sources.sinks import latin1_text
+from tidewater.sources.sinks import WRITE_MODE, latin1_text
 
 log = logging.getLogger(__name__)
 
 
-def merge_corpus(files: DataFrame, out_path: str, unreadable_path: str, charset: str = CHARSET) -> DataFrame:
+def merge_corpus(files: DataFrame, out_path: str, unreadable_path: str, charset: str = CHARSET,
+                 mode: str = WRITE_MODE) -> DataFrame:
     """Write every line as one Latin-1 data set, files in path order and lines in
     file order; list the unreadable files; return the counts.
 
@@ -28,8 +29,8 @@ def merge_corpus(files: DataFrame, out_path: str, unreadable_path: str, charset:
         F.size(split_lines(F.decode("content", charset))).alias("n_lines")), "corpus-files")
     lines = explode_lines(files, charset)
     (lines.orderBy("path", "line_no").select(latin1_text(F.col("line")).alias("value"))
-     .write.mode("overwrite").option("lineSep", "\n").text(out_path))
-    per_file.where("unreadable").select("path").write.mode("overwrite").parquet(unreadable_path)
+     .write.mode(mode).option("lineSep", "\n").text(out_path))
+    per_file.where("unreadable").select("path").write.mode(mode).parquet(unreadable_path)
     log.info("unreadable files listed in %s", unreadable_path)
     return per_file.agg(
         F.count_if(~F.col("unreadable")).alias("n_files"),

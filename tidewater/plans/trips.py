@@ -7,43 +7,47 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import trips as ops
 from tidewater.session import fresh_output, read_table
-from tidewater.sources.sinks import write_csv, write_text
+from tidewater.sources.sinks import WRITE_MODE, write_csv, write_text
 
 
 def taxi_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "taxi_trips")
 
 
-def validate_trips(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+def validate_trips(spark: SparkSession, tables_dir: str, rejects_path: str | None = None,
+                   mode: str = WRITE_MODE) -> DataFrame:
     """Valid trips; invalid ones are written aside as Parquet."""
     good, bad = ops.validate_trips(taxi_trips(spark, tables_dir))
-    bad.write.mode("overwrite").parquet(rejects_path or fresh_output(spark, "trip-rejects"))
+    bad.write.mode(mode).parquet(rejects_path or fresh_output(spark, "trip-rejects"))
     return good
 
 
-def vehicle_trip_time_stats(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+def vehicle_trip_time_stats(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                            mode: str = WRITE_MODE) -> DataFrame:
     """Per-vehicle trip-time statistics; report lines are also written as text."""
     stats = ops.vehicle_trip_time_stats(taxi_trips(spark, tables_dir))
-    write_text(stats, "report_line", out_path or fresh_output(spark, "vehicle-trip-times"))
+    write_text(stats, "report_line", out_path or fresh_output(spark, "vehicle-trip-times"), mode=mode)
     return stats
 
 
-def trip_class_split(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+def trip_class_split(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                     mode: str = WRITE_MODE) -> DataFrame:
     """Classified trips, written as one CSV folder per class with a header line.
 
     Every task writes its own part file per class it holds, so a large class
     does not funnel through one writer.
     """
     classified = ops.classify_trips(taxi_trips(spark, tables_dir))
-    write_csv(classified, out_path or fresh_output(spark, "trip-classes"), partition_by="trip_class")
+    write_csv(classified, out_path or fresh_output(spark, "trip-classes"), partition_by="trip_class", mode=mode)
     return classified
 
 
-def partitioned_trip_stats(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+def partitioned_trip_stats(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                           mode: str = WRITE_MODE) -> DataFrame:
     """Trip-time statistics per class and vehicle, one text folder per class."""
     stats = ops.trip_time_stats_by_class(taxi_trips(spark, tables_dir))
     write_text(stats, ops.report_line(), out_path or fresh_output(spark, "class-trip-times"),
-               partition_by="trip_class")
+               partition_by="trip_class", mode=mode)
     return stats
 
 

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.sources.sinks import WRITE_MODE
 
-def write_text_blocks(items: DataFrame, path: str, marker: str = ":", mode: str = "overwrite") -> None:
+
+def write_text_blocks(items: DataFrame, path: str, marker: str = ":", mode: str = WRITE_MODE) -> None:
     """Write ``(item_id, text)`` as a block file in ``item_id`` order.
 
     Runs of line breaks inside a text become one ``\\n`` so a text never holds

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sources.sinks import WRITE_MODE
+
 EDGE_SCHEMA = T.StructType([
     T.StructField("id_a", T.LongType()),
     T.StructField("id_b", T.LongType()),
@@ -13,7 +15,7 @@ EDGE_SCHEMA = T.StructType([
 ])
 
 
-def write_edges(edges: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_edges(edges: DataFrame, path: str, mode: str = WRITE_MODE) -> None:
     """Write edges sorted by id_a then id_b; part files follow that order."""
     (edges.select("id_a", "id_b", "similarity").orderBy("id_a", "id_b")
      .write.mode(mode).option("header", "false").csv(path))

@@ -1,8 +1,10 @@
 """Writers for the text and CSV outputs the jobs produce.
 
 All writers run distributed: each task writes its own part files and nothing
-passes through the driver. ``mode`` defaults to replacing earlier output at the
-given path, as the jobs require.
+passes through the driver. A writer never removes what is already at the path
+it is given: ``mode`` defaults to failing when the path exists, and earlier
+output is replaced only when the caller passes ``mode="overwrite"`` for a path
+it owns. Jobs that pick their own output folder always pick a new one.
 """
 
 from __future__ import annotations
@@ -11,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+WRITE_MODE = "errorifexists"
 
 
-def write_text(df: DataFrame, text: Column | str, path: str, mode: str = "overwrite",
+def write_text(df: DataFrame, text: Column | str, path: str, mode: str = WRITE_MODE,
                partition_by: str | None = None) -> None:
     """Write one string column as text lines, optionally one folder per key."""
     text_col = F.col(text) if isinstance(text, str) else text
@@ -26,7 +29,7 @@ def write_text(df: DataFrame, text: Column | str, path: str, mode: str = "overwr
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",",
-              mode: str = "overwrite", partition_by: str | None = None) -> None:
+              mode: str = WRITE_MODE, partition_by: str | None = None) -> None:
     """Write CSV whose timestamps use ``yyyy-MM-dd HH:mm:ss``; NaN stays ``NaN``."""
     writer = (df.write.mode(mode).option("header", str(header).lower()).option("sep", sep)
               .option("timestampFormat", TIME_FORMAT).option("timestampNTZFormat", TIME_FORMAT)
@@ -37,7 +40,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",",
 
 
 def write_sorted_lines(df: DataFrame, order: list[Column | str], text: Column, path: str,
-                       mode: str = "overwrite") -> None:
+                       mode: str = WRITE_MODE) -> None:
     """Globally sorted text output: part files follow the order, each one sorted.
 
     ``orderBy`` range-partitions the rows, so the sort scales out and spills;
