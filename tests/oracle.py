@@ -33,10 +33,6 @@ def _norm(v, digits: int):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", x if x is not None else 0)
-                 for x in row)
-
 
 def normalize(rows, digits: int = 6) -> list[tuple]:
     out = [tuple(_norm(v, digits) for v in r) for r in rows]

@@ -3,7 +3,6 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import table_dirs
 from oracle import assert_same

@@ -9,8 +9,6 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators import evaluate as E
-from tidewater.operators import recommend as R
 from tidewater.operators import similarity as SIM
 from tidewater.plans import recommend as P
 

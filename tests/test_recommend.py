@@ -1,7 +1,5 @@
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import table_dirs
 from oracle import assert_same

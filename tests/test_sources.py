@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans import trips
-from tidewater.session import read_table
 from tidewater.sources import lines as L
 from tidewater.sources.corpus import corpus_lines, read_text_tree
 

@@ -8,10 +8,8 @@ returns its result DataFrame.
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.operators import fares as ops
 from tidewater.session import fresh_output, read_table

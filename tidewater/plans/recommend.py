@@ -8,7 +8,6 @@ from it and read it several times.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.operators import evaluate as E
 from tidewater.operators import recommend as R
