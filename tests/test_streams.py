@@ -91,3 +91,11 @@ def test_windows_survive_restart_and_flush_open_ones(spark, scratch):
     mine = {(r.window_start, r.m) for r in got.collect()}
     assert {(r.window_start, r.m) for r in unaffected.collect()} <= mine
     assert len(mine) == exact.count()
+
+
+def test_row_on_a_window_start_belongs_to_that_window(spark):
+    minute = 1704067200
+    df = _readings(spark, [(7, minute + 10, 3.0)])
+    got = sliding_aggregate(df, "event_time", ["station_id"], "solar_current", "max", "m", 60, 10, None)
+    starts = sorted(int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()) - minute for r in got.collect())
+    assert starts == [-40, -30, -20, -10, 0, 10]
