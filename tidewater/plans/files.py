@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.session import fresh_output, materialize, read_table
 from tidewater.sources.blocks import read_text_blocks, write_text_blocks
-from tidewater.sources.corpus import CHARSET, corpus_lines as explode_lines, split_lines
+from tidewater.sources.corpus import CHARSET, corpus_lines as explode_lines, count_lines, joined_lines
 from tidewater.sources.sinks import WRITE_MODE, latin1_text
 
 log = logging.getLogger(__name__)
@@ -20,15 +20,19 @@ def merge_corpus(files: DataFrame, out_path: str, unreadable_path: str, charset:
     """Write every line as one Latin-1 data set, files in path order and lines in
     file order; list the unreadable files; return the counts.
 
-    A one-row-per-file summary (readable or not, line count) is stored first;
-    the unreadable list and the totals come from it, so the contents are
-    decoded twice in all: once for the summary and once for the lines.
+    The sort is over files, not lines: each non-empty readable file becomes one
+    record of its lines joined by ``\\n`` (any line ending becomes ``\\n``),
+    and the files are range-sorted by path, so the part files in name order
+    hold the whole corpus in order. A one-row-per-file summary (readable or not, line
+    count) is stored first; the unreadable list and the totals come from it.
     """
+    text = F.decode("content", charset)
     per_file = materialize(files.select(
-        "path", F.col("content").isNull().alias("unreadable"),
-        F.size(split_lines(F.decode("content", charset))).alias("n_lines")), "corpus-files")
-    lines = explode_lines(files, charset)
-    (lines.orderBy("path", "line_no").select(latin1_text(F.col("line")).alias("value"))
+        "path", F.col("content").isNull().alias("unreadable"), count_lines(text).alias("n_lines")),
+        "corpus-files")
+    # sort the raw bytes (the sort samples only paths), decode after the shuffle
+    raw = files.where(F.length("content") > 0).select("path", "content")
+    (raw.orderBy("path").select(latin1_text(joined_lines(text)).alias("value"))
      .write.mode(mode).option("lineSep", "\n").text(out_path))
     per_file.where("unreadable").select("path").write.mode(mode).parquet(unreadable_path)
     log.info("unreadable files listed in %s", unreadable_path)

@@ -29,6 +29,24 @@ def split_lines(text: Column) -> Column:
         F.split(body, LINE_BREAK, -1))
 
 
+def normalize_line_ends(text: Column) -> Column:
+    """Every line ending as ``\\n``."""
+    return F.regexp_replace(text, r"\r\n|\r", "\n")
+
+
+def count_lines(text: Column) -> Column:
+    """Number of lines by the rules of ``split_lines``, without building the lines."""
+    norm = normalize_line_ends(text)
+    breaks = F.length(norm) - F.length(F.replace(norm, F.lit("\n"), F.lit("")))
+    tail = F.when((F.length(norm) > 0) & ~norm.endswith("\n"), 1).otherwise(0)
+    return breaks + tail
+
+
+def joined_lines(text: Column) -> Column:
+    """The lines of a text joined by ``\\n``: line endings normalized and the final one dropped."""
+    return F.regexp_replace(normalize_line_ends(text), r"\n\z", "")
+
+
 def corpus_lines(files: DataFrame, charset: str = CHARSET) -> DataFrame:
     """One row per line of every readable file: ``(path, line_no, line)``."""
     decoded = files.where(F.col("content").isNotNull()).select(
@@ -40,7 +58,7 @@ def corpus_lines(files: DataFrame, charset: str = CHARSET) -> DataFrame:
 def corpus_stats(files: DataFrame, charset: str = CHARSET) -> DataFrame:
     """Readable files, their total lines and unreadable files, in one pass."""
     readable = F.col("content").isNotNull()
-    n_lines = F.size(split_lines(F.decode("content", charset)))
+    n_lines = count_lines(F.decode("content", charset))
     return files.agg(
         F.count_if(readable).alias("n_files"),
         F.coalesce(F.sum(F.when(readable, n_lines)), F.lit(0)).cast("bigint").alias("n_lines"),
