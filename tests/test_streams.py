@@ -99,3 +99,22 @@ def test_row_on_a_window_start_belongs_to_that_window(spark):
     got = sliding_aggregate(df, "event_time", ["station_id"], "solar_current", "max", "m", 60, 10, None)
     starts = sorted(int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()) - minute for r in got.collect())
     assert starts == [-40, -30, -20, -10, 0, 10]
+
+
+def test_ingest_from_raw_text_files(spark, scratch):
+    from tidewater.streaming.sources import text_file_stream
+    src, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    # made-up air-quality files: a header, good lines, a bad line, a stale copy
+    with open(os.path.join(src, "station_1.csv"), "w") as f:
+        f.write("ozone,particullate_matter,carbon_monoxide,sulfure_dioxide,nitrogen_dioxide,longitude,latitude,timestamp\r\n"
+                "1,2,3,4,5,10.1,56.2,2014-08-01 12:05:00\r\n"
+                "x1,2,3,4,5,10.1,56.2,2014-08-01 12:06:00\r\n"
+                "7,2,3,4,5,10.1,56.2,2014-08-01 00:00:00")
+    with open(os.path.join(src, "station_1.csv.bak"), "w") as f:
+        f.write("9,9,9,9,9,10.1,56.2,2014-08-01 12:05:00\n")
+    for q in start_ingest(text_file_stream(spark, src), L.scan_pollution, out, os.path.join(out, "_ck")):
+        q.awaitTermination()
+    rows = spark.read.parquet(os.path.join(out, "records")).select("line_no", "ozone").collect()
+    assert sorted(tuple(r) for r in rows) == [(2, 1), (4, 7)]
+    assert spark.read.parquet(os.path.join(out, "rejects")).count() == 2
