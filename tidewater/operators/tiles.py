@@ -64,9 +64,14 @@ def _sizes(df: DataFrame) -> tuple[int, int]:
 
 def plan_grid(left: DataFrame, right: DataFrame, rows_per_block: int = ROWS_PER_BLOCK,
               entries_per_tile: int = ENTRIES_PER_TILE) -> tuple[int, int, int]:
-    """(left row blocks, right row blocks, key blocks) from the measured sizes."""
-    le, lr = _sizes(left)
-    re_, rr = _sizes(right)
+    """(left row blocks, right row blocks, key blocks) from the measured sizes,
+    taken for both sides in one job."""
+    both = (left.select(F.lit(0).alias("side"), F.col("row").cast("string").alias("row"))
+            .unionByName(right.select(F.lit(1).alias("side"), F.col("row").cast("string").alias("row"))))
+    sizes = {r["side"]: (int(r["e"]), int(r["r"])) for r in both.groupBy("side").agg(
+        F.count(F.lit(1)).alias("e"), F.count_distinct("row").alias("r")).collect()}
+    le, lr = sizes.get(0, (0, 0))
+    re_, rr = sizes.get(1, (0, 0))
     bi = max(1, math.ceil(lr / rows_per_block))
     bj = max(1, math.ceil(rr / rows_per_block))
     bk = max(1, math.ceil(max(le / bi, re_ / bj) / entries_per_tile))
