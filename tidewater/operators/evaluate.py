@@ -9,6 +9,7 @@ with a threshold (first 8 hex digits, read as an unsigned integer, divided by
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,12 +84,26 @@ def evaluate_rmse(split: DataFrame, model: Callable[[DataFrame, DataFrame], Data
     return rmse(test, model(train, test))
 
 
-def compare(split: DataFrame, models: dict[str, Callable[[DataFrame, DataFrame], DataFrame]]) -> DataFrame:
-    """One row per model: ``(model, rmse, n_scored, n_unscored)`` on one split."""
-    out = None
-    for name, model in models.items():
-        row = evaluate_rmse(split, model).select(F.lit(name).alias("model"), "*")
-        out = row if out is None else out.unionByName(row)
+def compare(split: DataFrame, models: dict[str, Callable[[DataFrame, DataFrame], DataFrame]],
+            parallel: bool = True) -> DataFrame:
+    """One row per model: ``(model, rmse, n_scored, n_unscored)`` on one split.
+
+    Fitting a model runs a few small jobs (sizing tiles, storing neighbour
+    tables); the models are independent, so they are fitted from a small
+    thread pool and their jobs share the cluster instead of queueing.
+    """
+    def one(item: tuple[str, Callable[[DataFrame, DataFrame], DataFrame]]) -> DataFrame:
+        name, model = item
+        return evaluate_rmse(split, model).select(F.lit(name).alias("model"), "*")
+
+    if parallel and len(models) > 1:
+        with ThreadPoolExecutor(max_workers=len(models)) as pool:
+            rows = list(pool.map(one, models.items()))
+    else:
+        rows = [one(item) for item in models.items()]
+    out = rows[0]
+    for row in rows[1:]:
+        out = out.unionByName(row)
     return out
 
 
