@@ -82,3 +82,29 @@ def test_fare_rules_on_fuzzed_lines(spark):
     for i, line in enumerate(lines):
         assert got[i + 1] == _expected(line), line
     assert 0 < sum(k for _, k in got.values()) < len(lines)
+
+
+def _py_lines(text):
+    if text == "":
+        return []
+    return re.split(r"\r\n|\r|\n", re.sub(r"(\r\n|\r|\n)\Z", "", text))
+
+
+def test_line_splitting_rules_agree(spark):
+    from pyspark.sql import functions as F
+
+    from tidewater.sources.corpus import count_lines, joined_lines, split_lines
+    rnd = random.Random(77)
+    alphabet = ["a", "é", " ", "\r", "\n", "\r\n", "\x85", "ß"]
+    texts = ["", "\n", "\r", "\r\n", "a", "a\n", "\n\n"]
+    texts += ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(1, 12))) for _ in range(400)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: (r.lines, r.n, r.joined) for r in df.select(
+        "i", split_lines(F.col("t")).alias("lines"), count_lines(F.col("t")).alias("n"),
+        joined_lines(F.col("t")).alias("joined")).collect()}
+    for i, t in enumerate(texts):
+        want = _py_lines(t)
+        lines, n, joined = got[i]
+        assert list(lines) == want and n == len(want), repr(t)
+        if want:
+            assert joined == "\n".join(want), repr(t)

@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import table_dirs
 from oracle import assert_same
 from tidewater.plans import streams
 from tidewater.plans import streams_sql as S
@@ -19,8 +20,9 @@ from tidewater.streaming.windows import read_windows, run_sliding_window, slidin
     (streams.stream_min_ozone, S.STREAM_MIN_OZONE_SQL),
     (streams.stream_max_solar_current, S.STREAM_MAX_SOLAR_CURRENT_SQL),
 ], ids=["pollution_ingest", "sensor_ingest", "min_ozone", "max_solar_current"])
-def test_streams_equal_batch(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), sf001, sql)
+def test_streams_equal_batch(spark, data_root, job, sql):
+    for d in table_dirs(data_root):
+        assert_same(job(spark, d), d, sql)
 
 
 def _write_lines(spark, folder, rows):
