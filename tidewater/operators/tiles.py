@@ -80,8 +80,11 @@ def plan_grid(left: DataFrame, right: DataFrame, rows_per_block: int = ROWS_PER_
 
 def _kernel(products: list[Product], left_attrs: list[str], right_attrs: list[str],
             out_cols: list[str], chunk: int):
-    lcols = sorted({p.left_col for p in products if p.left_col})
-    rcols = sorted({p.right_col for p in products if p.right_col})
+    """The per-tile function. It closes over plain tuples, numpy and pandas only,
+    so Python workers can run it without importing this package."""
+    specs = [(p.name, p.left_col, p.right_col) for p in products]
+    lcols = sorted({lc for _, lc, _ in specs if lc})
+    rcols = sorted({rc for _, _, rc in specs if rc})
 
     def dense(n_rows: int, width: int, rows, keys, values) -> np.ndarray:
         m = np.zeros((n_rows, width))
@@ -100,7 +103,7 @@ def _kernel(products: list[Product], left_attrs: list[str], right_attrs: list[st
         lk = common.get_indexer(left["key"])
         rk = common.get_indexer(right["key"])
         nl, nr = len(lrows), len(rrows)
-        acc = {p.name: np.zeros((nl, nr)) for p in products}
+        acc = {name: np.zeros((nl, nr)) for name, _, _ in specs}
         co = np.zeros((nl, nr))
         for start in range(0, len(common), chunk):
             stop = min(len(common), start + chunk)
@@ -114,14 +117,14 @@ def _kernel(products: list[Product], left_attrs: list[str], right_attrs: list[st
             lv = {c: dense(nl, width, li[lm], lk[lm] - start, left[c].to_numpy(dtype=float)[lm]) for c in lcols}
             rv = {c: dense(nr, width, ri[rm], rk[rm] - start, right[c].to_numpy(dtype=float)[rm]) for c in rcols}
             co += l_ind @ r_ind.T
-            for p in products:
-                a = l_ind if p.left_col is None else lv[p.left_col]
-                b = r_ind if p.right_col is None else rv[p.right_col]
-                acc[p.name] += a @ b.T
+            for name, lc, rc in specs:
+                a = l_ind if lc is None else lv[lc]
+                b = r_ind if rc is None else rv[rc]
+                acc[name] += a @ b.T
         i, j = np.nonzero(co > 0)
         out = {"row_l": lrows[i], "row_r": rrows[j], "n_shared": co[i, j]}
-        for p in products:
-            out[p.name] = acc[p.name][i, j]
+        for name, _, _ in specs:
+            out[name] = acc[name][i, j]
         for a in left_attrs:
             out[f"l_{a}"] = left.groupby("row")[a].first().reindex(lrows).to_numpy()[i]
         for a in right_attrs:
