@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import fares as ops
-from tidewater.session import fresh_output, read_table
+from tidewater.session import fresh_output, materialize, read_table
 from tidewater.sources.sinks import WRITE_MODE, write_text
 
 log = logging.getLogger(__name__)
@@ -65,8 +65,13 @@ def hourly_hotspots(spark: SparkSession, tables_dir: str, log_path: str | None =
 
 def hourly_hotspot_report(spark: SparkSession, tables_dir: str, out_path: str | None = None,
                           mode: str = WRITE_MODE) -> DataFrame:
-    """Three report lines per hour, written to one output folder per hour."""
-    report = ops.hotspot_report_lines(ops.hourly_hotspots(fare_lines(spark, tables_dir)))
+    """Three report lines per hour, written to one output folder per hour.
+
+    The report (three rows per hour) is stored once, so writing it and
+    returning it do not scan the fare lines twice.
+    """
+    report = materialize(ops.hotspot_report_lines(ops.hourly_hotspots(fare_lines(spark, tables_dir))),
+                         "hotspot-report")
     target = out_path or fresh_output(spark, "hotspot-report")
     (report.repartition("hour").sortWithinPartitions("hour", "line_no")
      .select("hour", "text").write.mode(mode).partitionBy("hour").text(target))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import trips as ops
-from tidewater.session import fresh_output, read_table
+from tidewater.session import fresh_output, materialize, read_table
 from tidewater.sources.sinks import WRITE_MODE, write_csv, write_text
 
 
@@ -23,8 +23,12 @@ def validate_trips(spark: SparkSession, tables_dir: str, rejects_path: str | Non
 
 def vehicle_trip_time_stats(spark: SparkSession, tables_dir: str, out_path: str | None = None,
                             mode: str = WRITE_MODE) -> DataFrame:
-    """Per-vehicle trip-time statistics; report lines are also written as text."""
-    stats = ops.vehicle_trip_time_stats(taxi_trips(spark, tables_dir))
+    """Per-vehicle trip-time statistics; report lines are also written as text.
+
+    The statistics (one row per vehicle) are stored once and both written and
+    returned from that copy, so the trips are aggregated once.
+    """
+    stats = materialize(ops.vehicle_trip_time_stats(taxi_trips(spark, tables_dir)), "vehicle-stats")
     write_text(stats, "report_line", out_path or fresh_output(spark, "vehicle-trip-times"), mode=mode)
     return stats
 
@@ -43,8 +47,9 @@ def trip_class_split(spark: SparkSession, tables_dir: str, out_path: str | None
 
 def partitioned_trip_stats(spark: SparkSession, tables_dir: str, out_path: str | None = None,
                            mode: str = WRITE_MODE) -> DataFrame:
-    """Trip-time statistics per class and vehicle, one text folder per class."""
-    stats = ops.trip_time_stats_by_class(taxi_trips(spark, tables_dir))
+    """Trip-time statistics per class and vehicle, one text folder per class;
+    stored once, then written and returned from that copy."""
+    stats = materialize(ops.trip_time_stats_by_class(taxi_trips(spark, tables_dir)), "class-stats")
     write_text(stats, ops.report_line(), out_path or fresh_output(spark, "class-trip-times"),
                partition_by="trip_class", mode=mode)
     return stats
