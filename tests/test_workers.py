@@ -24,6 +24,13 @@ spark.stop()
 """
 
 
+def _expected_pairs() -> int:
+    keys = {}
+    for u in range(6):
+        keys[u] = {k for k in range(4) if (u + k) % 3}
+    return sum(1 for a in keys for b in keys if keys[a] & keys[b])
+
+
 def test_tile_kernels_run_where_only_the_driver_has_the_package():
     root = os.path.dirname(os.path.dirname(os.path.abspath(tidewater.__file__)))
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
@@ -31,4 +38,5 @@ def test_tile_kernels_run_where_only_the_driver_has_the_package():
         done = subprocess.run([sys.executable, "-c", SCRIPT.format(root=root)], cwd=elsewhere, env=env,
                               capture_output=True, text=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
-    assert "pairs 36 36" in done.stdout
+    n = _expected_pairs()
+    assert f"pairs {n} {n}" in done.stdout
