@@ -18,6 +18,7 @@ CASES = [
     (fares.hourly_cell_totals, S.HOURLY_CELL_TOTALS_SQL),
     (fares.fare_cells, S.FARE_CELLS_SQL),
     (fares.scan_fares, S.SCAN_FARES_SQL),
+    (fares.fare_reject_reasons, S.FARE_REJECT_REASONS_SQL),
 ]
 
 
@@ -87,3 +88,12 @@ def test_report_has_one_folder_per_hour(spark, sf001, scratch):
     lines = text.splitlines()
     assert len(lines) == 3 and lines[0] == folders[0].split("=")[1]
     assert lines[1].startswith("Cell (") and lines[2].split("-> ")[1].count(".") == 1
+
+
+def test_reject_reasons_add_up_to_the_audit(spark, sf001):
+    reasons = {r.reason: r.n_lines for r in fares.fare_reject_reasons(spark, sf001).collect()}
+    audit = fares.fare_filter_audit(spark, sf001).first()
+    assert sum(reasons.values()) == audit.n_total
+    assert reasons.get("kept", 0) == audit.n_kept
+    invalid = sum(reasons.get(r, 0) for r in ("too_few_fields", "bad_pickup_time", "bad_coordinate", "bad_amount"))
+    assert invalid == audit.n_invalid

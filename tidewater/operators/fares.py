@@ -125,3 +125,26 @@ def hotspot_report_lines(hotspots: DataFrame) -> DataFrame:
     )
     return (hotspots.select("hour", F.inline(lines))
             .select("hour", F.col("line_no").cast("int"), "text"))
+
+
+# Reasons a fare line is not kept, in the order they are tested.
+REJECT_REASONS = ["too_few_fields", "bad_pickup_time", "bad_coordinate", "bad_amount",
+                  "non_positive_total", "outside_grid"]
+
+
+def fare_reject_reasons(lines: DataFrame) -> DataFrame:
+    """Lines per outcome: the first rule a line fails, or ``kept``. One pass and a
+    tiny aggregate; the counts add up to the lines read."""
+    flagged = flag_kept(lines).withColumn("_n", F.size(F.split("line", ",", -1)))
+    coords = ["pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"]
+    any_bad_coord = F.lit(False)
+    for c in coords:
+        any_bad_coord = any_bad_coord | F.col(c).isNull()
+    reason = (F.when(F.col("_n") < 17, "too_few_fields")
+              .when(F.col("pickup_datetime").isNull(), "bad_pickup_time")
+              .when(any_bad_coord, "bad_coordinate")
+              .when(F.col("total_amount").isNull(), "bad_amount")
+              .when(F.col("total_amount") <= 0, "non_positive_total")
+              .when(~F.col("in_grid"), "outside_grid")
+              .otherwise("kept"))
+    return flagged.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("n_lines"))

@@ -96,3 +96,15 @@ SELECT hour, 2, 'Cell (' || busiest_x || ', ' || busiest_y || ') -> ' || n_rides
 UNION ALL
 SELECT hour, 3, 'Cell (' || top_x || ', ' || top_y || ') -> ' || printf('%.2f', revenue) FROM hot
 """
+
+FARE_REJECT_REASONS_SQL = FARE_PARSE_SQL + """
+SELECT CASE WHEN n_fields < 17 THEN 'too_few_fields'
+            WHEN pickup_datetime IS NULL THEN 'bad_pickup_time'
+            WHEN plon IS NULL OR plat IS NULL OR dlon IS NULL OR dlat IS NULL THEN 'bad_coordinate'
+            WHEN total_amount IS NULL THEN 'bad_amount'
+            WHEN total_amount <= 0 THEN 'non_positive_total'
+            WHEN NOT in_grid THEN 'outside_grid'
+            ELSE 'kept' END AS reason,
+       count(*) AS n_lines
+FROM fares GROUP BY 1
+"""

@@ -76,3 +76,8 @@ def hourly_hotspot_report(spark: SparkSession, tables_dir: str, out_path: str |
     (report.repartition("hour").sortWithinPartitions("hour", "line_no")
      .select("hour", "text").write.mode(mode).partitionBy("hour").text(target))
     return report
+
+
+def fare_reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare lines per outcome: the first rule each fails, or kept."""
+    return ops.fare_reject_reasons(fare_lines(spark, tables_dir))
