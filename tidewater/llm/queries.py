@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.decontaminate import find_items
 from tidewater.llm.line_dedup import drop_common_lines
 from tidewater.llm.packing import pack_documents
+from tidewater.llm.quality import judge_quality
 from tidewater.llm.tokens import count_tokens, token_checksums, token_index, write_token_files
+from tidewater.llm.toxicity import THRESHOLD, score_texts
 from tidewater.llm.url_rules import judge_urls
 from tidewater.llm.warc import read_archives, write_archives
 from tidewater.session import fresh_output, materialize, read_table
@@ -69,3 +72,29 @@ def packed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The padded batch of every document, by its length in tokens."""
     docs = read_table(spark, tables_dir, "documents")
     return pack_documents(materialize(count_tokens(docs, default_tokenizer()), "token-counts"))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which benchmark items every document holds, and whether they make up enough of it
+    to call it contaminated."""
+    found = find_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether it passes the quality rules."""
+    return judge_quality(read_table(spark, tables_dir, "documents")).drop("rejected_by")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones.
+
+    A checksum of the id deals documents to the learning and the held-out part, so
+    the accuracy on held-out documents can be checked later.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    return score_texts(docs, labels).select("doc_id", held_out.alias("held_out"), "score",
+                                            (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
