@@ -11,6 +11,7 @@ from tidewater.llm.decontaminate import find_items
 from tidewater.llm.line_dedup import drop_common_lines
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.quality import judge_quality
+from tidewater.llm.substring_dedup import drop_repeated_passages
 from tidewater.llm.tokens import count_tokens, token_checksums, token_index, write_token_files
 from tidewater.llm.toxicity import THRESHOLD, score_texts
 from tidewater.llm.url_rules import judge_urls
@@ -98,3 +99,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").where(~held_out)
     return score_texts(docs, labels).select("doc_id", held_out.alias("held_out"), "score",
                                             (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many words it loses because twenty words around them occur
+    earlier in the corpus, and a digest of the words that stay."""
+    kept = drop_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

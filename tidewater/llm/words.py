@@ -9,6 +9,7 @@ the cost is a few vector operations per byte however the words fall.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -111,15 +112,22 @@ class Words:
         """The text number of each word."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        sums = np.zeros(len(self) + 1, dtype=np.uint64)
+        np.cumsum(self.hash * _TABLE.upto(len(self) + 1)[0][:len(self)], out=sums[1:])
+        return sums
+
+    def span_hash(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """Hashes of the ``lengths`` words from each of ``starts`` on."""
+        down = _TABLE.upto(len(self) + 1)[1]
+        return mix((self._sums[starts + lengths] - self._sums[starts]) * down[starts] + np.asarray(lengths, dtype=np.uint64))
+
     def sequences(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of ``length`` consecutive words of one text, and their first words."""
         starts = np.arange(max(len(self) - length + 1, 0))
-        left = np.repeat(self.first[1:], self.counts)[:len(starts)]
-        starts = starts[starts + length <= left]
-        up, down = _TABLE.upto(len(self) + 1)
-        sums = np.zeros(len(self) + 1, dtype=np.uint64)
-        np.cumsum(self.hash * up[:len(self)], out=sums[1:])
-        return mix((sums[starts + length] - sums[starts]) * down[starts] + np.uint64(length)), starts
+        starts = starts[starts + length <= np.repeat(self.first[1:], self.counts)[:len(starts)]]
+        return self.span_hash(starts, length), starts
 
 
 def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
