@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.decontaminate import find_items
 from tidewater.llm.line_dedup import drop_common_lines
+from tidewater.llm.near_duplicates import similar_groups
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.quality import judge_quality
 from tidewater.llm.substring_dedup import drop_repeated_passages
@@ -88,17 +89,24 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_quality(read_table(spark, tables_dir, "documents")).drop("rejected_by")
 
 
+def held_out() -> Column:
+    """Whether a document is kept from learning, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def learning_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "labels").where(~held_out())
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones.
 
-    A checksum of the id deals documents to the learning and the held-out part, so
-    the accuracy on held-out documents can be checked later.
+    The others are held out, so that accuracy can be checked on them.
     """
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").where(~held_out)
-    return score_texts(docs, labels).select("doc_id", held_out.alias("held_out"), "score",
-                                            (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    return score_texts(docs, learning_labels(spark, tables_dir)).select(
+        "doc_id", held_out().alias("held_out"), "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,3 +114,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     earlier in the corpus, and a digest of the words that stay."""
     kept = drop_repeated_passages(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document's shingle set, and the group of near copies it belongs to."""
+    found = similar_groups(read_table(spark, tables_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")

@@ -184,3 +184,18 @@ def score_texts(docs: DataFrame, labels: DataFrame, per_label: tuple[int, int] =
     docs = docs.drop("score")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(score, f"{fields}, score double")
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, per_label: tuple[int, int] = (8000, 1500), id_col: str = "doc_id",
+               text_col: str = "text", label_col: str = "toxic") -> DataFrame:
+    """The rows of ``docs`` that score below 0.7, columns unchanged; all rows where the
+    labels leave nothing to learn."""
+    model = fit(*labelled_sample(docs, labels, per_label, id_col, text_col, label_col))
+    if model is None:
+        return docs
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in blocks(batches, text_col):
+            yield part.filter(pa.array(model.score(part.column(text_col)) < THRESHOLD))
+
+    return docs.mapInArrow(keep, docs.schema)
