@@ -1,9 +1,8 @@
 """Drop lines that many documents share, with an index that grows by batches.
 
 The index holds sorted runs of line hashes on levels. A new batch of documents
-is merge-anti-joined with the runs: lines that the runs already list as common
-need no more counting, the others are counted and added as a run of their own on
-level 0. When a level holds ``fan_in`` runs they are compacted into one run of the
+is counted and merge-anti-joined with the runs: lines that the runs already list as
+common are settled, the others are added as a run of their own on level 0. When a level holds ``fan_in`` runs they are compacted into one run of the
 next level, so a hash is rewritten a logarithmic number of times however many
 batches arrive. Runs are Parquet files in the shared folder, sorted by hash.
 
@@ -64,12 +63,13 @@ class LineRuns:
         return [p for level in self.levels for p in level]
 
     def add(self, lines: DataFrame) -> None:
-        """Count the documents of a batch's ``(doc, a, b)`` rows, leaving out the
-        lines that a run lists as common."""
+        """Count the documents that have each line of a batch's ``(doc, a, b)`` rows, and
+        store the counts, but for lines that a run already lists as common."""
+        counts = lines.groupBy("a", "b").agg(F.count_distinct("doc").alias("n"))
         for path in self._paths():
             known = self.spark.read.parquet(path).where(F.col("n") >= self.common).select("a", "b")
-            lines = lines.join(known, ["a", "b"], "left_anti")
-        self._write(lines.groupBy("a", "b").agg(F.count_distinct("doc").alias("n")), 0)
+            counts = counts.join(known, ["a", "b"], "left_anti")
+        self._write(counts, 0)
 
     def common_lines(self) -> DataFrame:
         """Hashes of the lines found in at least ``common`` documents."""
