@@ -55,17 +55,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def token_file_partitions(spark: SparkSession) -> int:
-    """As many token files as a shuffle has partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the token ids of all documents in id order, each with an end id, and read
     back where each document lies, how long it is and a checksum of its ids."""
     path = fresh_output(spark, "token-files")
-    write_token_files(read_table(spark, tables_dir, "documents"), path, default_tokenizer(), end_id=2,
-                      partitions=token_file_partitions(spark))
+    write_token_files(read_table(spark, tables_dir, "documents"), path, default_tokenizer(), end_id=2)
     found = token_index(spark, path).join(token_checksums(spark, path), "id")
     return found.select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
 

@@ -9,52 +9,83 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import WHITE_SPACE, Words, blocks
+from tidewater.llm.words import WHITE_SPACE, Words, blocks, byte_set
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 3_000_000
+#: Text for one task. A word is encoded once in each task that meets it, so large tasks
+#: save work.
+TASK_BYTES = 128 << 20
+ASCII_LETTERS = byte_set((0x41, 0x5A), (0x61, 0x7A))
+
+
+def closing_marks(data: np.ndarray) -> np.ndarray:
+    """Where a full stop or comma ends a word after an ASCII letter. Tokenizers part the
+    two anyway, and the same word without the mark is likely to be known."""
+    if len(data) < 3:
+        return np.empty(0, dtype=np.int64)
+    mark = (data[1:-1] == 0x2E) | (data[1:-1] == 0x2C)
+    return 1 + np.flatnonzero(mark & ASCII_LETTERS[data[:-2]] & WHITE_SPACE[data[2:]])
 
 
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer file of the ``tokenizers`` library."""
+    """Encodes texts word by word with a tokenizer file of the ``tokenizers`` library.
+
+    Words met before are kept as sorted hashes with the place of their ids in one array.
+    """
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[int, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = np.empty(0, dtype=np.uint64)
+        self.begins = self.sizes = np.empty(0, dtype=np.int64)
+        self.ids = np.empty(0, dtype=np.int32)
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        begins = len(self.ids) + np.cumsum(sizes) - sizes
+        at = np.searchsorted(self.known, keys)
+        self.known, self.begins, self.sizes = (
+            np.insert(old, at, new) for old, new in ((self.known, keys), (self.begins, begins), (self.sizes, sizes)))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype=np.int32, count=int(sizes.sum()))])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids one after the other, and the number of ids of each text."""
-        words = Words(texts, WHITE_SPACE)
-        different, at, which = np.unique(words.hash, return_index=True, return_inverse=True)
-        keys = different.tolist()
+        words = Words(texts, WHITE_SPACE, breaks=closing_marks)
+        keys, at, which = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = [i for i, key in enumerate(keys) if key not in self.known]
+            self._forget()
+        new = np.ones(len(keys), dtype=bool)
+        if len(self.known):
+            new = self.known[np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)] != keys
         data = words.data.tobytes()
-        found = self.tokenizer.encode_batch_fast(
-            [data[words.start[at[i]]:words.end[at[i]]].decode() for i in new], add_special_tokens=False)
-        for i, encoding in zip(new, found):
-            self.known[keys[i]] = np.array(encoding.ids, dtype=np.int32)
-        pieces = [self.known[key] for key in keys]
-        sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
-        flat = np.concatenate(pieces) if pieces else np.empty(0, np.int32)
-        begins = np.cumsum(sizes) - sizes
-        lengths = sizes[which]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = flat[np.arange(total) + np.repeat(begins[which] - (ends - lengths), lengths)]
-        upto = np.concatenate([[0], ends])
+        spans = zip(words.start[at[new]].tolist(), words.end[at[new]].tolist())
+        self._learn(keys[new], [data[a:b].decode() for a, b in spans])
+        place = np.searchsorted(self.known, keys)[which]
+        lengths = self.sizes[place]
+        upto = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self.ids[np.arange(upto[-1]) + np.repeat(self.begins[place] - upto[:-1], lengths)]
         return ids, np.diff(upto[words.first])
 
 
+def encoding_tasks(docs: DataFrame, text_col: str) -> int:
+    """How many tasks of about ``TASK_BYTES`` the texts make."""
+    total = docs.agg(F.sum(F.octet_length(text_col))).first()[0]
+    return -(-(total or 1) // TASK_BYTES)
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``<id_col>`` and ``n_tokens`` of every row; null and empty texts have none."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,11 +95,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                                              names=["id", "n_tokens"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).coalesce(encoding_tasks(docs, text_col))
     return rows.mapInArrow(count, f"id {id_type}, n_tokens bigint").withColumnRenamed("id", id_col)
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, partitions: int,
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
                       encoding: str = "dictionary", row_group_bytes: int = 32 << 20, page_bytes: int = 256 << 10,
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every text, append ``end_id`` and write the ids in ascending id order.
@@ -96,7 +127,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     id_type = docs.schema[id_col].dataType.simpleString()
     ordered = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-               .repartitionByRange(partitions, "id").sortWithinPartitions("id")
+               .repartitionByRange(encoding_tasks(docs, text_col), "id").sortWithinPartitions("id")
                .select(F.spark_partition_id().alias("part"), "id", "text"))
     (ordered.mapInArrow(encode, f"part int, id {id_type}, n_tokens bigint, ids array<int>").write
      .option("parquet.block.size", row_group_bytes).option("parquet.page.size", page_bytes)

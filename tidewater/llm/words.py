@@ -8,7 +8,7 @@ the cost is a few vector operations per byte however the words fall.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -71,7 +71,8 @@ class Words:
     are byte positions in ``data``, and ``hash`` holds one value per word.
     """
 
-    def __init__(self, texts: pa.Array, separators: np.ndarray, lower: bool = False) -> None:
+    def __init__(self, texts: pa.Array, separators: np.ndarray, lower: bool = False,
+                 breaks: Callable[[np.ndarray], np.ndarray] | None = None) -> None:
         texts = texts.cast(pa.large_binary()).fill_null(b"")
         _, offsets, data = texts.buffers()
         bounds = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -82,8 +83,10 @@ class Words:
         edge = np.empty_like(inside)
         edge[0] = inside[0]
         np.not_equal(inside[1:], inside[:-1], out=edge[1:])
-        # a word also ends where its text does
+        # a word also ends where its text does, and before the bytes that breaks() gives
         cuts = self.bounds[1:-1]
+        if breaks:
+            cuts = np.concatenate([cuts, breaks(self.data)])
         cuts = cuts[(cuts > 0) & (cuts < len(self.data))]
         cuts = np.unique(cuts[inside[cuts] & inside[cuts - 1]]) if len(cuts) else cuts
         changes = np.flatnonzero(edge)
