@@ -32,6 +32,11 @@ from tidewater.session import materialize
 #: A token is common when so many documents have it; only those that a task sees in a
 #: few of its documents are counted.
 COMMON, COMMON_IN_TASK, TASK_TOKENS = 64, 4, 4_000_000
+#: Beyond the tokens of which similar sets share one, this many hundredths of a set are
+#: looked at too; similar sets share as many more, which chance meetings don't.
+EXTRA = 10
+#: So many of its tokens are enough to find the typical document next to one.
+GUIDES = 8
 #: Larger meetings are cut into blocks of about so many documents.
 MEETING = 1024
 
@@ -72,46 +77,53 @@ def _common_tokens(docs: DataFrame, shingle: int) -> Bitmap:
     return Bitmap.of(counts.where(F.col("n") >= COMMON))
 
 
-def _ordered(texts: pa.Array, shingle: int, common: Bitmap, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Shingle hashes and bounds, then the tokens that stand first in the order and their texts."""
+def _ordered(texts: pa.Array, shingle: int, common: Bitmap) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Shingle hashes and bounds; the hashes in the common order, their texts and places there."""
     hashes, bounds = shingle_sets(texts, shingle)
-    sizes = np.diff(bounds)
-    text = np.repeat(np.arange(len(sizes)), sizes)
+    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
     order = np.lexsort((hashes, common.has(hashes), text))
-    first = np.arange(len(hashes)) - bounds[text] <= (sizes - -(-percent * sizes // 100))[text]
-    return hashes, bounds, hashes[order][first], text[first]
+    return hashes, bounds, hashes[order], text, np.arange(len(hashes)) - bounds[text]
 
 
 def _documents(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Node, size and, where the document meets another, its tokens there and its whole set."""
+    """Node and size of every document. Those that may be similar to another also have the
+    tokens on which they meet others, in order, and their whole set."""
     common = _common_tokens(docs, shingle)
 
+    def free(sizes: np.ndarray) -> np.ndarray:
+        """How many of its tokens a similar set may lack."""
+        return sizes - -(-percent * sizes // 100)
+
     def first_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches):
-            tokens = _ordered(part.column("text"), shingle, common, percent)[2]
-            yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64))], names=["hash"])
+            _, bounds, tokens, text, place = _ordered(part.column("text"), shingle, common)
+            sizes = np.diff(bounds)
+            first = place <= (free(sizes) + EXTRA * sizes // 100)[text]
+            yield pa.RecordBatch.from_arrays([pa.array(tokens[first].view(np.int64))], names=["hash"])
 
     shared = docs.select("text").mapInArrow(first_tokens, "hash bigint").groupBy("hash").count().where("count > 1")
-    meets = Bitmap.of(materialize(shared.select("hash"), "shared-tokens"))
+    meets = Bitmap.of(materialize(shared.select("hash"), "shared-tokens"), bits=1 << 26)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches):
-            hashes, bounds, tokens, text = _ordered(part.column("text"), shingle, common, percent)
+            hashes, bounds, tokens, text, place = _ordered(part.column("text"), shingle, common)
+            sizes = np.diff(bounds).astype(np.int64)
             upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)])
-            node = mix(upto[bounds[1:]] - upto[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
-            firsts = np.bincount(text, minlength=part.num_rows)
+            node = mix(upto[bounds[1:]] - upto[bounds[:-1]] + sizes.astype(np.uint64))
             met = meets.has(tokens)
-            tokens, text = tokens[met], text[met]
-            lists = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
-            # a typical document has few first tokens to itself
-            typical = np.diff(lists) / np.maximum(firsts, 1)
-            own = np.repeat(np.diff(lists) > 0, np.diff(bounds))
-            sets = np.concatenate([[0], np.cumsum(np.where(np.diff(lists) > 0, np.diff(bounds), 0))]).astype(np.int32)
+            first = place <= (free(sizes) + EXTRA * sizes // 100)[text]
+            n_met = np.bincount(text[met & first], minlength=part.num_rows)
+            # a similar set has percent / 100 of this one's size at least, and so of its extra tokens
+            candidate = (sizes > 0) & (n_met >= 1 + EXTRA * (percent * sizes // 100) // 100)
+            typical = n_met / np.maximum(np.bincount(text[first], minlength=part.num_rows), 1)
+            use = met & candidate[text] & (place <= free(sizes)[text])
+            lists = np.searchsorted(text[use], np.arange(part.num_rows + 1)).astype(np.int32)
+            sets = np.concatenate([[0], np.cumsum(np.where(candidate, sizes, 0))]).astype(np.int32)
             yield pa.RecordBatch.from_pydict({
-                "id": part.column("id"), "text_hash": part.column("text_hash"), "n": pa.array(np.diff(bounds)),
+                "id": part.column("id"), "text_hash": part.column("text_hash"), "n": pa.array(sizes),
                 "node": pa.array(node.view(np.int64)), "typical": pa.array(typical),
-                "tokens": pa.ListArray.from_arrays(lists, pa.array(tokens.view(np.int64))),
-                "shingles": pa.ListArray.from_arrays(sets, pa.array(hashes[own].view(np.int64)))})
+                "tokens": pa.ListArray.from_arrays(lists, pa.array(tokens[use].view(np.int64))),
+                "shingles": pa.ListArray.from_arrays(sets, pa.array(hashes[candidate[text]].view(np.int64)))})
 
     id_type = docs.schema["id"].dataType.simpleString()
     return materialize(docs.mapInArrow(describe, f"id {id_type}, text_hash bigint, n bigint, node bigint, typical double, "
@@ -120,6 +132,14 @@ def _documents(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose full sets are similar enough."""
+    pairs = materialize(pairs, "pairs")
+    wanted = Bitmap.of(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(wanted.has(batch.column("node").to_numpy().view(np.uint64))))
+
+    sets = sets.mapInArrow(pick, "node bigint, shingles array<bigint>")
     left = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
     both = left.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -185,22 +205,22 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, id_col:
     rows = docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text"))
     found = _documents(rows, shingle, percent)
     met = found.where(F.size("tokens") > 0)
-    first_rows = materialize(met.groupBy("node").agg(F.min(F.struct("id", "text_hash")).alias("row")), "first-of-equals")
-    sets = materialize(met.select("node", F.struct("id", "text_hash").alias("row"), "shingles")
-                       .join(first_rows, ["node", "row"], "left_semi").dropDuplicates(["node"]).select("node", "shingles"), "sets")
+    sets = materialize(met.select("node", "shingles").dropDuplicates(["node"]), "sets")
 
-    tokens = materialize(met.select("node", "typical", F.explode("tokens").alias("token")).distinct(), "meeting-tokens")
+    # guides lead most documents straight to the text that they are copies of
+    guides = materialize(met.select("node", "typical", F.explode(F.slice("tokens", 1, GUIDES)).alias("token")).distinct(), "guides")
     rank = F.floor(F.col("typical") * 1000) * F.lit(1 << 50) + F.shiftrightunsigned("node", 14)
-    most_typical = materialize(tokens.groupBy("token").agg(F.max_by("node", rank).alias("hub"), F.count(F.lit(1)).alias("n"))
+    most_typical = materialize(guides.groupBy("token").agg(F.max_by("node", rank).alias("hub"), F.count(F.lit(1)).alias("n"))
                                .where("n > 1").select("token", "hub"), "typical-documents")
-    hubs = tokens.join(most_typical, "token").where("node <> hub").groupBy("node", "hub").count()
+    hubs = guides.join(most_typical, "token").where("node <> hub").groupBy("node", "hub").count()
     pairs = hubs.groupBy("node").agg(F.max_by("hub", "count").alias("b")).select(F.col("node").alias("a"), "b")
     links = _linked(pairs, sets, percent)
     groups = materialize(connected_components(links), "first-groups")
 
     # tokens on which different groups meet; tokens of the same documents tell the same
-    grouped = materialize(tokens.join(groups, "node", "left").select(
-        "token", "node", F.coalesce("component", "node").alias("component")), "grouped-tokens")
+    nodes = met.select("node", "tokens").dropDuplicates(["node"]).join(groups, "node", "left")
+    grouped = materialize(nodes.select(
+        F.explode("tokens").alias("token"), "node", F.coalesce("component", "node").alias("component")), "grouped-tokens")
     open_tokens = materialize(
         grouped.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("node").alias("who"),
                                      (F.min("component") != F.max("component")).alias("open"))
@@ -219,7 +239,7 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, id_col:
     meetings = (grouped.join(open_tokens, "token").join(points, "node")
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
                 .select(F.xxhash64("token", F.least(block, other), F.greatest(block, other)).alias("key"), "node", "component", "counts"))
-    more = _linked(materialize(_open_pairs(meetings, percent), "open-pairs"), sets, percent)
+    more = _linked(_open_pairs(meetings, percent), sets, percent)
     final = materialize(connected_components(links.unionAll(more)), "groups")
 
     members = found.select("id", "text_hash", "n", "node").join(final, "node", "left").select(
