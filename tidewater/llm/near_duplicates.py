@@ -26,6 +26,7 @@ from tidewater.llm.bitmap import Bitmap
 from tidewater.llm.components import connected_components
 from tidewater.llm.count_tree import GROUPS, group_counts, may_reach, near_pairs
 from tidewater.llm.rows import join_findings, packed, row_key, unpacked
+from tidewater.llm.scratch import Scratch
 from tidewater.llm.words import WHITE_SPACE, Words, blocks, mix
 from tidewater.session import materialize
 
@@ -85,7 +86,7 @@ def _ordered(texts: pa.Array, shingle: int, common: Bitmap) -> tuple[np.ndarray,
     return hashes, bounds, hashes[order], text, np.arange(len(hashes)) - bounds[text]
 
 
-def _documents(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _documents(docs: DataFrame, shingle: int, percent: int, scratch: Scratch) -> DataFrame:
     """Node and size of every document. Those that may be similar to another also have the
     tokens on which they meet others, in order, and their whole set."""
     common = _common_tokens(docs, shingle)
@@ -102,7 +103,7 @@ def _documents(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(tokens[first].view(np.int64))], names=["hash"])
 
     shared = docs.select("text").mapInArrow(first_tokens, "hash bigint").groupBy("hash").count().where("count > 1")
-    meets = Bitmap.of(materialize(shared.select("hash"), "shared-tokens"), bits=1 << 26)
+    meets = Bitmap.of(scratch.store(shared.select("hash")), bits=1 << 26)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches):
@@ -126,13 +127,13 @@ def _documents(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                 "shingles": pa.ListArray.from_arrays(sets, pa.array(hashes[candidate[text]].view(np.int64)))})
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return materialize(docs.mapInArrow(describe, f"id {id_type}, text_hash bigint, n bigint, node bigint, typical double, "
-                                       "tokens array<bigint>, shingles array<bigint>"), "shingle-sets")
+    return scratch.store(docs.mapInArrow(describe, f"id {id_type}, text_hash bigint, n bigint, node bigint, typical double, "
+                                       "tokens array<bigint>, shingles array<bigint>"))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose full sets are similar enough."""
-    pairs = materialize(pairs, "pairs")
+    pairs = scratch.store(pairs)
     wanted = Bitmap.of(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +145,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     both = left.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared
-    return materialize(both.where(100 * shared >= percent * union).select("a", "b"), "verified-links")
+    return scratch.store(both.where(100 * shared >= percent * union).select("a", "b"))
 
 
 def _open_pairs(meetings: DataFrame, percent: int) -> DataFrame:
@@ -203,29 +204,30 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, id_col:
     names a component only if all its ids are null.
     """
     rows = docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text"))
-    found = _documents(rows, shingle, percent)
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
+    found = _documents(rows, shingle, percent, scratch)
     met = found.where(F.size("tokens") > 0)
-    sets = materialize(met.select("node", "shingles").dropDuplicates(["node"]), "sets")
+    sets = scratch.store(met.select("node", "shingles").dropDuplicates(["node"]))
 
     # guides lead most documents straight to the text that they are copies of
-    guides = materialize(met.select("node", "typical", F.explode(F.slice("tokens", 1, GUIDES)).alias("token")).distinct(), "guides")
+    guides = scratch.store(met.select("node", "typical", F.explode(F.slice("tokens", 1, GUIDES)).alias("token")).distinct())
     rank = F.floor(F.col("typical") * 1000) * F.lit(1 << 50) + F.shiftrightunsigned("node", 14)
-    most_typical = materialize(guides.groupBy("token").agg(F.max_by("node", rank).alias("hub"), F.count(F.lit(1)).alias("n"))
-                               .where("n > 1").select("token", "hub"), "typical-documents")
+    most_typical = scratch.store(guides.groupBy("token").agg(F.max_by("node", rank).alias("hub"), F.count(F.lit(1)).alias("n"))
+                               .where("n > 1").select("token", "hub"))
     hubs = guides.join(most_typical, "token").where("node <> hub").groupBy("node", "hub").count()
     pairs = hubs.groupBy("node").agg(F.max_by("hub", "count").alias("b")).select(F.col("node").alias("a"), "b")
-    links = _linked(pairs, sets, percent)
-    groups = materialize(connected_components(links), "first-groups")
+    links = _linked(pairs, sets, percent, scratch)
+    groups = connected_components(links)
 
     # tokens on which different groups meet; tokens of the same documents tell the same
     nodes = met.select("node", "tokens").dropDuplicates(["node"]).join(groups, "node", "left")
-    grouped = materialize(nodes.select(
-        F.explode("tokens").alias("token"), "node", F.coalesce("component", "node").alias("component")), "grouped-tokens")
-    open_tokens = materialize(
+    grouped = scratch.store(nodes.select(
+        F.explode("tokens").alias("token"), "node", F.coalesce("component", "node").alias("component")))
+    open_tokens = scratch.store(
         grouped.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("node").alias("who"),
                                      (F.min("component") != F.max("component")).alias("open"))
         .where("open").groupBy("n", "who").agg(F.min("token").alias("token"))
-        .select("token", F.ceil(F.col("n") / MEETING).cast("int").alias("cuts")), "open-tokens")
+        .select("token", F.ceil(F.col("n") / MEETING).cast("int").alias("cuts")))
 
     def count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,13 +241,14 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, id_col:
     meetings = (grouped.join(open_tokens, "token").join(points, "node")
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
                 .select(F.xxhash64("token", F.least(block, other), F.greatest(block, other)).alias("key"), "node", "component", "counts"))
-    more = _linked(_open_pairs(meetings, percent), sets, percent)
-    final = materialize(connected_components(links.unionAll(more)), "groups")
+    more = _linked(_open_pairs(meetings, percent), sets, percent, scratch)
+    final = connected_components(links.unionAll(more))
 
     members = found.select("id", "text_hash", "n", "node").join(final, "node", "left").select(
         "id", "text_hash", "n", F.when(F.col("n") > 0, F.coalesce("component", "node")).alias("component"))
     members = materialize(members, "members")
     smallest = materialize(members.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id")), "components")
+    scratch.clear()
     return members.join(smallest, "component", "left").select(
         "id", "text_hash", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
