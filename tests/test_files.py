@@ -6,11 +6,13 @@ import pytest
 
 from conftest import table_dirs
 from oracle import assert_same
+from tidewater.functions.parse import typed_value
 from tidewater.plans import files, sensors
 from tidewater.plans import sensors_sql as S
 from tidewater.session import read_table
 from tidewater.sources import lines as L
-from tidewater.sources.corpus import corpus_lines, corpus_stats
+from tidewater.sources.blocks import read_text_blocks, write_text_blocks
+from tidewater.sources.corpus import corpus_lines, corpus_stats, corpus_stats_by_shelf
 from tidewater.sources.seqfile import read_sequence_file, write_sequence_file
 
 CASES = [
@@ -158,3 +160,25 @@ def test_corpus_counts_match_plain_python(spark, data_root, scratch):
         readable = [r for r in rows if r["content"] is not None]
         assert (got.n_files, got.n_lines, got.n_unreadable) == (
             len(readable), len(_expected_lines(rows)), len(rows) - len(readable))
+
+
+def test_shelf_statistics(spark):
+    rows = [("library/a/x/1.txt", b"one\r\ntwo"), ("library/a/2.txt", b""), ("library/b/y/3.txt", None), ("library/4.txt", b"\n")]
+    df = spark.createDataFrame(rows, "path string, content binary")
+    got = {tuple(r) for r in corpus_stats_by_shelf(df).collect()}
+    assert got == {("a", 2, 2, 0), ("b", 0, 0, 1), ("", 1, 1, 0)}
+
+
+def test_blocks_keep_breaks_at_either_end(spark, scratch):
+    rows = [(1, "\n\nfirst"), (2, "last\r\n"), (3, ""), (4, "\n"), (5, "a\n\nb")]
+    path = os.path.join(scratch, "blocks")
+    write_text_blocks(spark.createDataFrame(rows, "item_id bigint, text string"), path)
+    got = {r.item_id: r.text for r in read_text_blocks(spark, path).collect()}
+    assert got == {1: " first", 2: "last ", 3: "", 4: " ", 5: "a b"}
+
+
+@pytest.mark.parametrize("raw,ok", [("1.5", True), ("-.5e3", True), ("NaN", True), ("1.5d", False), ("0x1p3", False),
+                                    (" 1.5", False), ("1.5\t", False), ("1.5\r", False), ("", False)])
+def test_doubles_are_parsed_strictly(spark, raw, ok):
+    df = spark.createDataFrame([(raw,)], "raw string")
+    assert (df.select(typed_value(df.raw, "double")).first()[0] is not None) == ok

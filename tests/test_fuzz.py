@@ -29,6 +29,8 @@ def _make_line(rnd):
 
 
 def _num(s):
+    if s != s.strip():
+        return None  # fields are not trimmed
     try:
         return float(s)
     except ValueError:
@@ -47,7 +49,7 @@ def _time_ok(s):
 
 def _amount(s):
     try:
-        return Decimal(s.strip()).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        return Decimal(s).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
     except (InvalidOperation, ValueError):
         return None
 

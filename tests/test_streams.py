@@ -120,3 +120,9 @@ def test_ingest_from_raw_text_files(spark, scratch):
     rows = spark.read.parquet(os.path.join(out, "records")).select("line_no", "ozone").collect()
     assert sorted(tuple(r) for r in rows) == [(2, 1), (4, 7)]
     assert spark.read.parquet(os.path.join(out, "rejects")).count() == 2
+
+
+def test_a_table_of_several_files_is_streamed_whole(spark, sf001, scratch):
+    table = spark.read.parquet(os.path.join(sf001, "pollution_lines.parquet"))
+    table.repartition(3).write.parquet(os.path.join(scratch, "pollution_lines.parquet"))
+    assert streams.stream_pollution_ingest(spark, scratch).count() == streams.stream_pollution_ingest(spark, sf001).count() > 0

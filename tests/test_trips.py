@@ -18,6 +18,7 @@ CASES = [
     (trips.distinct_vehicles, S.DISTINCT_VEHICLES_SQL),
     (trips.distinct_vehicles_per_class, S.DISTINCT_VEHICLES_PER_CLASS_SQL),
     (trips.longest_total_vehicle, S.LONGEST_TOTAL_VEHICLE_SQL),
+    (trips.trip_time_stats_by_hour, S.TRIP_TIME_STATS_BY_HOUR_SQL),
 ]
 
 

@@ -11,7 +11,7 @@ import regex
 STOP = set("a an and are as at be but by for if in into is it no not of on or such that the their "
            "then there these they this to was will with".split())
 TAG = re.compile(r"<[^\n\r\u0085  ]*?>")
-ENTITY = re.compile(r"&(lt|gt|quot|apos|amp|#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6});")
+ENTITY = re.compile(r"&(lt|gt|quot|apos|amp|#[0-9]+|#[xX][0-9a-fA-F]+);")
 NAMED = {"lt": "<", "gt": ">", "quot": '"', "apos": "'", "amp": "&"}
 TERM = regex.compile(r"[\p{L}\p{N}_]+(?:['.][\p{L}\p{N}_]+)*")
 

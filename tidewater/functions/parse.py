@@ -15,8 +15,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# \z and not $, which would let a final carriage return pass
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,9 @@ def typed_value(raw: Column, kind: str) -> Column:
     if kind in ("int", "bigint"):
         return F.when(raw.rlike(INT_PATTERN), raw.try_cast(kind))
     if kind == "double" or kind.startswith("decimal"):
-        return raw.try_cast(kind)
+        # a cast alone would also take padding, type suffixes and hexadecimal numbers
+        number = raw.rlike(DECIMAL_PATTERN)
+        return F.when(number | (raw == "NaN") if kind == "double" else number, raw.try_cast(kind))
     if kind == "timestamp_ntz":
         # 24-hour clock, two-digit fields; try_cast rejects month 13 and the like
         return F.when(raw.rlike(TIME_PATTERN), raw.try_cast("timestamp_ntz"))

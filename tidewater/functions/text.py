@@ -37,14 +37,15 @@ def _decode_piece(p: Column) -> Column:
         hit = F.concat(F.lit(char), F.substring(p, len(entity) + 1, _REST))
         expr = (F.when(p.startswith(entity), hit) if expr is None
                 else expr.when(p.startswith(entity), hit))
-    dec = F.regexp_extract(p, r"^&#([0-9]{1,7});", 1)
-    hexa = F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]{1,6});", 1)
+    # leading zeros aside, longer numbers are beyond the last code point
+    dec = F.regexp_extract(p, r"^&#0*([0-9]{1,7});", 1)
+    hexa = F.regexp_extract(p, r"^&#[xX]0*([0-9a-fA-F]{1,6});", 1)
     dec_char = _code_point(dec.try_cast("int"))
     hex_char = _code_point(F.conv(hexa, 16, 10).try_cast("int"))
     expr = expr.when((dec != "") & dec_char.isNotNull(),
-                     F.concat(dec_char, F.regexp_replace(p, r"^&#[0-9]{1,7};", "")))
+                     F.concat(dec_char, F.regexp_replace(p, r"^&#[0-9]+;", "")))
     expr = expr.when((hexa != "") & hex_char.isNotNull(),
-                     F.concat(hex_char, F.regexp_replace(p, r"^&#[xX][0-9a-fA-F]{1,6};", "")))
+                     F.concat(hex_char, F.regexp_replace(p, r"^&#[xX][0-9a-fA-F]+;", "")))
     return expr.otherwise(p)
 
 

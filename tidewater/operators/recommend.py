@@ -26,7 +26,8 @@ from tidewater.session import materialize_if_costly
 from tidewater.sources.edges import both_directions
 
 MIN_CONTRIBUTIONS = 2
-ZERO = 1e-9
+# Part of the absolute weights up to which their sum is a rounding error of zero.
+ZERO = 1e-12
 
 
 def rating_range(ratings: DataFrame) -> tuple[float, float]:
@@ -35,7 +36,7 @@ def rating_range(ratings: DataFrame) -> tuple[float, float]:
 
 
 def _finish(sums: DataFrame, lo: float, hi: float) -> DataFrame:
-    ok = (F.col("n_shared") >= MIN_CONTRIBUTIONS) & (F.abs(F.col("den")) > ZERO)
+    ok = (F.col("n_shared") >= MIN_CONTRIBUTIONS) & (F.abs(F.col("den")) > ZERO * F.col("weight"))
     est = F.greatest(F.lit(lo), F.least(F.lit(hi), F.col("num") / F.col("den")))
     return sums.where(ok).select(F.col("row_l").alias("user_id"), F.col("row_r").alias("item_id"),
                                  est.alias("score"))
@@ -52,10 +53,10 @@ def user_based_estimates(ratings: DataFrame, neighbors: DataFrame, clamp: tuple[
     """
     neighbors = materialize_if_costly(neighbors, "neighbors")
     left = neighbors.select(F.col("user_id").alias("row"), F.col("neighbor_id").alias("key"),
-                            F.col("similarity").alias("w"))
+                            F.col("similarity").alias("w"), F.abs("similarity").alias("a"))
     right = ratings.select(F.col("item_id").alias("row"), F.col("user_id").alias("key"),
                            F.col("rating").alias("r"))
-    sums = pair_products(left, right, [Product("num", "w", "r"), Product("den", "w", None)], **grid)
+    sums = pair_products(left, right, [Product("num", "w", "r"), Product("den", "w", None), Product("weight", "a", None)], **grid)
     return _finish(sums, *clamp)
 
 
@@ -69,8 +70,8 @@ def item_based_estimates(ratings: DataFrame, edges: DataFrame, clamp: tuple[floa
                           F.col("rating").alias("r"))
     directed = both_directions(edges)
     right = directed.select(F.col("dst").alias("row"), F.col("src").alias("key"),
-                            F.col("similarity").alias("w"))
-    sums = pair_products(left, right, [Product("num", "r", "w"), Product("den", None, "w")], **grid)
+                            F.col("similarity").alias("w"), F.abs("similarity").alias("a"))
+    sums = pair_products(left, right, [Product("num", "r", "w"), Product("den", None, "w"), Product("weight", None, "a")], **grid)
     return _finish(sums, *clamp)
 
 

@@ -43,13 +43,6 @@ def _inside(lon: Column, lat: Column) -> Column:
             & ~F.isnan(lon) & ~F.isnan(lat))
 
 
-def flag_inner_city(trips: DataFrame) -> DataFrame:
-    """Add ``inner``: both ends inside the inner-city box, bounds included."""
-    inner = F.coalesce(_inside(F.col("pickup_longitude"), F.col("pickup_latitude"))
-                       & _inside(F.col("dropoff_longitude"), F.col("dropoff_latitude")), F.lit(False))
-    return trips.withColumn("inner", inner)
-
-
 def trip_class(trips: DataFrame) -> Column:
     """Class 0..5 of a trip with a non-null passenger count."""
     inner = F.coalesce(_inside(F.col("pickup_longitude"), F.col("pickup_latitude"))
@@ -83,6 +76,12 @@ def vehicle_trip_time_stats(trips: DataFrame) -> DataFrame:
     return _time_stats(trips, ["medallion"]).withColumn("report_line", report_line())
 
 
+def trip_time_stats_by_hour(trips: DataFrame) -> DataFrame:
+    """Trip-time statistics per hour of day of the pickup and vehicle, all dates pooled."""
+    by_hour = trips.withColumn("hour", F.hour("pickup_datetime"))
+    return _time_stats(by_hour, ["hour", "medallion"])
+
+
 def trip_time_stats_by_class(trips: DataFrame) -> DataFrame:
     """Trip-time statistics per (trip_class, medallion) over classified trips."""
     return _time_stats(classify_trips(trips), ["trip_class", "medallion"])

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidewater.session import fresh_output, materialize, read_table
 from tidewater.sources.blocks import read_text_blocks, write_text_blocks
-from tidewater.sources.corpus import CHARSET, corpus_lines as explode_lines, count_lines, joined_lines
+from tidewater.sources.corpus import (CHARSET, corpus_lines as explode_lines, corpus_stats_by_shelf as stats_by_shelf,
+                                      count_lines, joined_lines)
 from tidewater.sources.sinks import WRITE_MODE, latin1_text
 
 log = logging.getLogger(__name__)
@@ -51,6 +52,11 @@ def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explode_lines(read_table(spark, tables_dir, "corpus_files"))
 
 
+def corpus_stats_by_shelf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, lines and unreadable files per shelf of the book tree."""
+    return stats_by_shelf(read_table(spark, tables_dir, "book_files"))
+
+
 def text_blocks_roundtrip(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Write item texts as one block file and read it back as ``(item_id, text)``."""
     target = out_path or fresh_output(spark, "text-blocks")

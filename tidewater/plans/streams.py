@@ -25,7 +25,8 @@ SOLAR_WINDOW = (60, 10)
 
 
 def _table_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return line_stream(spark, tables_dir, glob=f"{table}.parquet")
+    # as a pattern, the path stands for a single file as well as for a folder of part files
+    return line_stream(spark, os.path.join(tables_dir, f"{table}.parque[t]"))
 
 
 def _ingest(spark: SparkSession, tables_dir: str, table: str, scan, job: str,

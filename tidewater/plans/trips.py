@@ -73,3 +73,7 @@ def distinct_vehicles_per_class(spark: SparkSession, tables_dir: str) -> DataFra
 
 def longest_total_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.longest_total_vehicle(taxi_trips(spark, tables_dir))
+
+
+def trip_time_stats_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.trip_time_stats_by_hour(taxi_trips(spark, tables_dir))

@@ -13,14 +13,15 @@ def write_text_blocks(items: DataFrame, path: str, marker: str = ":", mode: str
     """Write ``(item_id, text)`` as a block file in ``item_id`` order.
 
     Runs of line breaks inside a text become one ``\\n`` so a text never holds
-    an empty line. The items are range-partitioned by id and every task writes
+    an empty line; a break at either end becomes a space, which would otherwise be an
+    empty line too. The items are range-partitioned by id and every task writes
     its own part of the file; within a part, every block but the first starts
     with the empty line that separates it from the one before, so the last
     block has none after it. Part files read in name order give the whole
     file in id order.
     """
     body = F.concat(F.col("item_id").cast("string"), F.lit(marker + "\n"),
-                    F.regexp_replace("text", r"[\r\n]+", "\n"))
+                    F.regexp_replace(F.regexp_replace("text", r"[\r\n]+", "\n"), r"\A\n|\n\z", " "))
     # monotonically_increasing_id restarts at a multiple of 2^33 in every partition
     first_in_part = (F.monotonically_increasing_id() % F.lit(1 << 33)) == 0
     ordered = items.select("item_id", "text").orderBy("item_id")

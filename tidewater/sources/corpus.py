@@ -63,3 +63,15 @@ def corpus_stats(files: DataFrame, charset: str = CHARSET) -> DataFrame:
         F.count_if(readable).alias("n_files"),
         F.coalesce(F.sum(F.when(readable, n_lines)), F.lit(0)).cast("bigint").alias("n_lines"),
         F.count_if(~readable).alias("n_unreadable"))
+
+
+def corpus_stats_by_shelf(files: DataFrame, charset: str = CHARSET) -> DataFrame:
+    """Readable files, their lines and unreadable files per shelf, the second part of the
+    path; files outside any shelf count under an empty name."""
+    parts = F.split("path", "/", -1)
+    readable = F.col("content").isNotNull()
+    n_lines = F.when(readable, count_lines(F.decode("content", charset)))
+    return files.groupBy(F.when(F.size(parts) >= 3, F.get(parts, 1)).otherwise("").alias("shelf")).agg(
+        F.count_if(readable).alias("n_files"),
+        F.coalesce(F.sum(n_lines), F.lit(0)).cast("bigint").alias("n_lines"),
+        F.count_if(~readable).alias("n_unreadable"))

@@ -39,16 +39,6 @@ def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",",
     writer.csv(path)
 
 
-def write_sorted_lines(df: DataFrame, order: list[Column | str], text: Column, path: str,
-                       mode: str = WRITE_MODE) -> None:
-    """Globally sorted text output: part files follow the order, each one sorted.
-
-    ``orderBy`` range-partitions the rows, so the sort scales out and spills;
-    the part files read in name order give the global order.
-    """
-    df.orderBy(*order).select(text.alias("value")).write.mode(mode).text(path)
-
-
 def latin1_text(text: Column) -> Column:
     """A string whose bytes are ``text`` encoded as ISO-8859-1, for the text writer."""
     return F.encode(text, "ISO-8859-1").cast("string")
