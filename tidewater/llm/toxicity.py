@@ -13,7 +13,7 @@ toxic, is calibrated on labelled texts that took no part in the dictionaries.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -123,15 +123,11 @@ def fit(texts: Iterable[str], toxic: Iterable[bool]) -> ToxicityModel | None:
         return None
     common = Counter(word for text, label in used if not label for word in set(words_of(text)))
     # copies of one text repeat its chance words, so a word counts by the words it follows
-    follows = defaultdict(set)
-    for text, label in used:
-        if label:
-            words = words_of(text)
-            for before, word in zip([b"", *words], words):
-                if word not in common:
-                    follows[word].add(before)
+    follows = {pair for text, label in used if label for words in [words_of(text)]
+               for pair in zip([b"", *words], words) if pair[1] not in common}
     least = max(2, round(sum(label for _, label in used) / 250))
-    typical = {word for word, before in follows.items() if len(before) >= least}
+    typical = {word for word, n in Counter(word for _, word in follows).items() if n >= least}
+    del common, follows
     model = ToxicityModel(*(
         _dictionary([b" " + b" ".join(kept) + b" " for text, label in used if label == wanted
                      if (kept := [w for w in words_of(text) if not wanted or w in typical])], size)
@@ -151,15 +147,26 @@ def fit(texts: Iterable[str], toxic: Iterable[bool]) -> ToxicityModel | None:
     return model
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: tuple[int, int], id_col: str, text_col: str,
-                    label_col: str) -> tuple[list[str], list[int]]:
-    """Texts and labels of at most ``per_label`` ordinary and toxic rows, drawn by a hash of the id."""
-    chosen = [labels.where(F.col(label_col) == label).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+def learn(docs: DataFrame, labels: DataFrame, per_label: tuple[int, int], id_col: str, text_col: str,
+          label_col: str) -> ToxicityModel | None:
+    """Fit on at most ``per_label`` ordinary and toxic rows, drawn by a hash of the id. The
+    sample has a fixed size, so one task trains on it and only the model reaches the driver."""
+    chosen = [labels.where(F.col(label_col) == label).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(rows) for label, rows in enumerate(per_label)]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    # the sample has a fixed number of short rows, so every task can hold it
-    found = texts.join(F.broadcast(chosen[0].unionAll(chosen[1])), "id").toArrow().sort_by("id")
-    return found["text"].to_pylist(), found["label"].to_pylist()
+    sample = texts.join(F.broadcast(chosen[0].unionAll(chosen[1])), "id").repartition(1)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [batch for batch in batches if batch.num_rows]
+        if rows:
+            table = pa.Table.from_batches(rows).sort_by("id")
+            if model := fit(table["text"].to_pylist(), table["label"].to_pylist()):
+                yield pa.RecordBatch.from_pylist([{
+                    "ordinary": model.ordinary, "toxic": model.toxic, "evidence": model.evidence.tolist(),
+                    "slope": model.slope, "cut": model.cut}])
+
+    found = sample.mapInArrow(train, "ordinary binary, toxic binary, evidence array<double>, slope double, cut double").first()
+    return found and ToxicityModel(bytes(found.ordinary), bytes(found.toxic), np.array(found.evidence), found.slope, found.cut)
 
 
 def score_texts(docs: DataFrame, labels: DataFrame, per_label: tuple[int, int] = (8000, 1500), id_col: str = "doc_id",
@@ -172,7 +179,7 @@ def score_texts(docs: DataFrame, labels: DataFrame, per_label: tuple[int, int] =
     missing there is nothing to learn, and all scores are 0. An existing column ``score``
     is replaced.
     """
-    model = fit(*labelled_sample(docs, labels, per_label, id_col, text_col, label_col))
+    model = learn(docs, labels, per_label, id_col, text_col, label_col)
     if model is None:
         return docs.withColumn("score", F.lit(0.0))
 
@@ -190,7 +197,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, per_label: tuple[int, int] =
                text_col: str = "text", label_col: str = "toxic") -> DataFrame:
     """The rows of ``docs`` that score below 0.7, columns unchanged; all rows where the
     labels leave nothing to learn."""
-    model = fit(*labelled_sample(docs, labels, per_label, id_col, text_col, label_col))
+    model = learn(docs, labels, per_label, id_col, text_col, label_col)
     if model is None:
         return docs
 
