@@ -115,19 +115,20 @@ def _documents(docs: DataFrame, shingle: int, percent: int, scratch: Scratch) ->
             first = place <= (free(sizes) + EXTRA * sizes // 100)[text]
             n_met = np.bincount(text[met & first], minlength=part.num_rows)
             # a similar set has percent / 100 of this one's size at least, and so of its extra tokens
-            candidate = (sizes > 0) & (n_met >= 1 + EXTRA * (percent * sizes // 100) // 100)
+            least = 1 + EXTRA * (percent * sizes // 100) // 100
+            candidate = (sizes > 0) & (n_met >= least)
             typical = n_met / np.maximum(np.bincount(text[first], minlength=part.num_rows), 1)
-            use = met & candidate[text] & (place <= free(sizes)[text])
+            use = met & first & candidate[text]
             lists = np.searchsorted(text[use], np.arange(part.num_rows + 1)).astype(np.int32)
             sets = np.concatenate([[0], np.cumsum(np.where(candidate, sizes, 0))]).astype(np.int32)
             yield pa.RecordBatch.from_pydict({
                 "id": part.column("id"), "text_hash": part.column("text_hash"), "n": pa.array(sizes),
-                "node": pa.array(node.view(np.int64)), "typical": pa.array(typical),
+                "node": pa.array(node.view(np.int64)), "least": pa.array(least), "typical": pa.array(typical),
                 "tokens": pa.ListArray.from_arrays(lists, pa.array(tokens[use].view(np.int64))),
                 "shingles": pa.ListArray.from_arrays(sets, pa.array(hashes[candidate[text]].view(np.int64)))})
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return scratch.store(docs.mapInArrow(describe, f"id {id_type}, text_hash bigint, n bigint, node bigint, typical double, "
+    return scratch.store(docs.mapInArrow(describe, f"id {id_type}, text_hash bigint, n bigint, node bigint, least bigint, typical double, "
                                        "tokens array<bigint>, shingles array<bigint>"))
 
 
@@ -220,12 +221,17 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, id_col:
     groups = connected_components(links)
 
     # tokens on which different groups meet; tokens of the same documents tell the same
-    nodes = met.select("node", "tokens").dropDuplicates(["node"]).join(groups, "node", "left")
-    grouped = scratch.store(nodes.select(
-        F.explode("tokens").alias("token"), "node", F.coalesce("component", "node").alias("component")))
+    nodes = met.select("node", "least", "tokens").dropDuplicates(["node"]).join(groups, "node", "left")
+    grouped = scratch.store(nodes.select(F.explode("tokens").alias("token"), "node", "least",
+                                         F.coalesce("component", "node").alias("component")))
+    is_open = F.min("component") != F.max("component")
+    first_open = scratch.store(grouped.groupBy("token").agg(is_open.alias("open")).where("open").select("token"))
+    # a document similar to one of another group meets other groups on ``least`` tokens or more
+    outgoing = scratch.store(grouped.join(first_open, "token").groupBy("node").agg(
+        F.count(F.lit(1)).alias("n"), F.first("least").alias("least")).where("n >= least").select("node"))
+    grouped = scratch.store(grouped.join(outgoing, "node").select("token", "node", "component"))
     open_tokens = scratch.store(
-        grouped.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("node").alias("who"),
-                                     (F.min("component") != F.max("component")).alias("open"))
+        grouped.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("node").alias("who"), is_open.alias("open"))
         .where("open").groupBy("n", "who").agg(F.min("token").alias("token"))
         .select("token", F.ceil(F.col("n") / MEETING).cast("int").alias("cuts")))
 
