@@ -32,7 +32,7 @@ from tidewater.session import materialize
 
 #: A token is common when so many documents have it; only those that a task sees in a
 #: few of its documents are counted.
-COMMON, COMMON_IN_TASK, TASK_TOKENS = 64, 4, 4_000_000
+COMMON, COMMON_IN_TASK, TASK_TOKENS = 16, 2, 4_000_000
 #: Beyond the tokens of which similar sets share one, this many hundredths of a set are
 #: looked at too; similar sets share as many more, which chance meetings don't.
 EXTRA = 10
@@ -88,7 +88,8 @@ def _ordered(texts: pa.Array, shingle: int, common: Bitmap) -> tuple[np.ndarray,
 
 def _documents(docs: DataFrame, shingle: int, percent: int, scratch: Scratch) -> DataFrame:
     """Node and size of every document. Those that may be similar to another also have the
-    tokens on which they meet others, in order, and their whole set."""
+    tokens on which they meet others, in order, and their whole set. Two similar sets have
+    one of their first ``n_first`` tokens in common."""
     common = _common_tokens(docs, shingle)
 
     def free(sizes: np.ndarray) -> np.ndarray:
@@ -119,16 +120,18 @@ def _documents(docs: DataFrame, shingle: int, percent: int, scratch: Scratch) ->
             candidate = (sizes > 0) & (n_met >= least)
             typical = n_met / np.maximum(np.bincount(text[first], minlength=part.num_rows), 1)
             use = met & first & candidate[text]
+            n_first = np.bincount(text[use & (place <= free(sizes)[text])], minlength=part.num_rows)
             lists = np.searchsorted(text[use], np.arange(part.num_rows + 1)).astype(np.int32)
             sets = np.concatenate([[0], np.cumsum(np.where(candidate, sizes, 0))]).astype(np.int32)
             yield pa.RecordBatch.from_pydict({
                 "id": part.column("id"), "text_hash": part.column("text_hash"), "n": pa.array(sizes),
                 "node": pa.array(node.view(np.int64)), "least": pa.array(least), "typical": pa.array(typical),
+                "n_first": pa.array(n_first),
                 "tokens": pa.ListArray.from_arrays(lists, pa.array(tokens[use].view(np.int64))),
                 "shingles": pa.ListArray.from_arrays(sets, pa.array(hashes[candidate[text]].view(np.int64)))})
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return scratch.store(docs.mapInArrow(describe, f"id {id_type}, text_hash bigint, n bigint, node bigint, least bigint, typical double, "
+    return scratch.store(docs.mapInArrow(describe, f"id {id_type}, text_hash bigint, n bigint, node bigint, least bigint, typical double, n_first bigint, "
                                        "tokens array<bigint>, shingles array<bigint>"))
 
 
@@ -221,15 +224,16 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, id_col:
     groups = connected_components(links)
 
     # tokens on which different groups meet; tokens of the same documents tell the same
-    nodes = met.select("node", "least", "tokens").dropDuplicates(["node"]).join(groups, "node", "left")
-    grouped = scratch.store(nodes.select(F.explode("tokens").alias("token"), "node", "least",
-                                         F.coalesce("component", "node").alias("component")))
+    nodes = met.select("node", "least", "n_first", "tokens").dropDuplicates(["node"]).join(groups, "node", "left")
+    grouped = nodes.select(F.posexplode("tokens").alias("place", "token"), "node", "least", "n_first", "component")
+    grouped = scratch.store(grouped.select("token", "node", "least", F.coalesce("component", "node").alias("component"),
+                                           F.expr("place < n_first").alias("is_first")))
     is_open = F.min("component") != F.max("component")
     first_open = scratch.store(grouped.groupBy("token").agg(is_open.alias("open")).where("open").select("token"))
     # a document similar to one of another group meets other groups on ``least`` tokens or more
     outgoing = scratch.store(grouped.join(first_open, "token").groupBy("node").agg(
         F.count(F.lit(1)).alias("n"), F.first("least").alias("least")).where("n >= least").select("node"))
-    grouped = scratch.store(grouped.join(outgoing, "node").select("token", "node", "component"))
+    grouped = scratch.store(grouped.where("is_first").join(outgoing, "node").select("token", "node", "component"))
     open_tokens = scratch.store(
         grouped.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("node").alias("who"), is_open.alias("open"))
         .where("open").groupBy("n", "who").agg(F.min("token").alias("token"))
