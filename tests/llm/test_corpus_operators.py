@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidewater.llm.components import connected_components
@@ -21,7 +22,7 @@ from tidewater.llm.quality import judge_quality
 from tidewater.llm.queries import default_tokenizer
 from tidewater.llm.substring_dedup import drop_repeated_passages
 from tidewater.llm.tokens import token_checksums, token_index, write_token_files
-from tidewater.llm.toxicity import drop_toxic, score_texts
+from tidewater.llm.toxicity import drop_toxic, fit, score_texts
 from tidewater.llm.url_rules import judge_urls
 from tidewater.llm.warc import read_archives, write_archives
 
@@ -214,6 +215,23 @@ def test_toxic_texts_are_found_on_held_out_rows(spark):
     assert {r.score for r in score_texts(docs, labels.where("toxic = 0")).collect()} == {0.0}
 
 
+@pytest.mark.parametrize("marks", [["zarquon", "vexlorp", "grizzek"], ["home now you", "you walk alone", "alone home walk"]])
+def test_marking_words_may_occur_in_ordinary_texts(marks):
+    # made-up words, and phrases of everyday words, stand for abuse
+    rnd = random.Random(6)
+    everyday = ["home", "now", "you", "walk", "alone"]
+    word = lambda: rnd.choice(everyday) if rnd.random() < 0.1 else "".join(rnd.choice(["ba", "ke", "lo", "mi"]) for _ in range(rnd.randint(1, 4)))
+
+    def text(n_marks):
+        return " ".join(x for i in range(60) for x in ([word(), rnd.choice(marks)] if i % 10 == 5 and i // 10 < n_marks else [word()]))
+
+    toxic = [i % 4 == 0 for i in range(1600)]
+    texts = [text(4 if bad else i % 10 == 1) for i, bad in enumerate(toxic)]
+    labels = [bad and i % 100 > 0 for i, bad in enumerate(toxic)]  # some toxic texts are labelled ordinary
+    scores = fit(texts[:1200], labels[:1200]).score(pa.array(texts[1200:]))
+    assert sum((score >= 0.7) == bad for score, bad in zip(scores, toxic[1200:])) >= 380
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20, 40)] + [(7, i) for i in range(100, 130)] + [(5, 5)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}

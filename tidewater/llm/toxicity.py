@@ -1,10 +1,12 @@
 """Tell toxic texts by which of two dictionaries compresses them better.
 
-One zstandard dictionary is trained on ordinary text and one on what toxic texts say
-and ordinary ones don't. A window of text that the second shortens and the first does
-not speaks for toxicity. Windows are single words: marking words are rare in a toxic
-text, and longer windows drown them. Since words recur, each different word is
-compressed once per task.
+One zstandard dictionary is trained on what toxic texts say much more often than
+ordinary ones, and one on the rest of ordinary text. A window of text that the first
+shortens and the second does not speaks for toxicity. Windows are single words, since
+marking words are rare in a toxic text, and phrases of up to three words, since everyday
+words can be abuse together. A phrase can only be in the toxic dictionary if all its
+words are, so no other phrases are tried. Each different window is compressed once per
+task.
 
 How much a pair of compressed lengths says, and from which score on a text counts as
 toxic, is calibrated on labelled texts that took no part in the dictionaries.
@@ -13,9 +15,10 @@ toxic, is calibrated on labelled texts that took no part in the dictionaries.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ import zstandard as zstd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import NOT_ALPHANUMERIC, Words, blocks
+from tidewater.llm.words import NOT_ALPHANUMERIC, Words, blocks, mix
 
 THRESHOLD = 0.7
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -32,6 +35,13 @@ WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 PADDING = b" 0123456789."
 ORDINARY_BYTES, TOXIC_BYTES = 16384, 8192
 LONGEST = 15  # compressed lengths are told apart up to so many bytes
+CELLS = (LONGEST + 1) ** 2
+PHRASE = 3  # words of the longest windows
+#: Toxic texts say a typical word or phrase so many times as often as ordinary ones.
+TYPICAL = 3
+#: By so many standard deviations at least. Texts hold far more different phrases than
+#: words, so more phrases are typical by chance.
+SURE_WORD, SURE_PHRASE = 4, 5
 
 
 def words_of(text: str) -> list[bytes]:
@@ -61,8 +71,8 @@ class ToxicityModel:
     def __getstate__(self) -> dict[str, object]:
         return self.__dict__ | {"compressors": None, "cells": {}}
 
-    def cell(self, word: bytes) -> int:
-        """The pair of lengths that both dictionaries compress a word to, as one number."""
+    def cell(self, window: bytes) -> int:
+        """The pair of lengths that both dictionaries compress a window to, as one number."""
         if self.compressors is None:
             parameters = zstd.ZstdCompressionParameters(
                 format=zstd.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_checksum=False, write_dict_id=False,
@@ -73,30 +83,40 @@ class ToxicityModel:
                 dictionary.precompute_compress(compression_params=parameters)
                 self.compressors.append(zstd.ZstdCompressor(dict_data=dictionary, compression_params=parameters))
             self.shortest = len(self.compressors[0].compress(PADDING))
-        window = b" " + word + PADDING
+        window = b" " + window + PADDING
         a, b = (min(max(len(c.compress(window)) - self.shortest, 0), LONGEST) for c in self.compressors)
         return a * (LONGEST + 1) + b
 
-    def histograms(self, texts: pa.Array) -> tuple[np.ndarray, Words]:
-        """The cell of every word."""
+    def windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
+        """Cell and text number of every word, and of the phrases that the toxic dictionary
+        may hold. Each length of phrase has cells of its own."""
         words = Words(texts, NOT_ALPHANUMERIC, lower=True)
-        keys, at, which = np.unique(words.hash, return_index=True, return_inverse=True)
-        if len(self.cells) > 1_000_000:
-            self.cells = {}
-        cells = np.empty(len(keys), dtype=np.int64)
-        data = words.data.tobytes()
-        for i, key in enumerate(keys.tolist()):
-            found = self.cells.get(key)
-            if found is None:
-                found = self.cells[key] = self.cell(data[words.start[at[i]]:words.end[at[i]]].lower())
-            cells[i] = found
-        return cells[which], words
+        known = np.isin(words.hash, Words(pa.array([self.toxic]), NOT_ALPHANUMERIC).hash)
+        text, data = words.text_of(), words.data.tobytes()
+        found, owners = [], []
+        for length in range(1, PHRASE + 1):
+            hashes, starts = (words.hash, np.arange(len(words))) if length == 1 else words.sequences(length)
+            if length > 1:
+                possible = np.logical_and.reduce([known[starts + i] for i in range(length)])
+                hashes, starts = hashes[possible], starts[possible]
+            keys, at, which = np.unique(hashes, return_index=True, return_inverse=True)
+            if len(self.cells) > 1_000_000:
+                self.cells = {}
+            cells = np.empty(len(keys), dtype=np.int64)
+            spans = zip(words.start[starts[at]].tolist(), words.end[starts[at] + length - 1].tolist())
+            for i, (key, (begin, end)) in enumerate(zip(keys.tolist(), spans)):
+                cell = self.cells.get(key)
+                if cell is None:
+                    cell = self.cells[key] = self.cell(b" ".join(WORD.findall(data[begin:end].lower())))
+                cells[i] = cell
+            found.append(cells[which] + (length - 1) * CELLS)
+            owners.append(text[starts])
+        return np.concatenate(found), np.concatenate(owners), words
 
     def statistic(self, texts: pa.Array) -> np.ndarray:
         """Evidence per text, in units of its spread, which grows with the root of the length."""
-        cells, words = self.histograms(texts)
-        upto = np.concatenate([[0.0], np.cumsum(self.evidence[cells])])
-        return np.diff(upto[words.first]) / np.sqrt(words.counts + 5)
+        cells, text, words = self.windows(texts)
+        return np.bincount(text, self.evidence[cells], minlength=len(texts)) / np.sqrt(words.counts + 5)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """From 0 to 1; toxic from ``THRESHOLD`` on."""
@@ -114,6 +134,36 @@ def _best_cut(statistic: np.ndarray, toxic: np.ndarray) -> float:
     return float(value[best] + value[best + 1]) / 2 if best + 1 < len(value) else float(value[best]) - 1
 
 
+def typical_places(said: np.ndarray, toxic: np.ndarray, least: int) -> np.ndarray:
+    """Which places hold a word or phrase that is typical of toxic texts.
+
+    ``said`` has a number for each word, and 0 before and after each text; ``toxic`` tells
+    which places are of toxic texts. Copies of one text repeat its chance words, so a
+    phrase counts once for each pair of words that it stands between, and must stand
+    between ``least`` different ones in toxic texts. Phrases with a typical part are left out.
+    """
+    typical = np.zeros(len(said), dtype=bool)
+    for length in range(1, PHRASE + 1):
+        free = (said > 0) & ~typical
+        starts = np.arange(1, max(len(said) - length, 1))
+        starts = starts[np.logical_and.reduce([free[starts + i] for i in range(length)])]
+        phrase = said[starts]
+        for i in range(1, length):
+            phrase = mix(phrase) + said[starts + i]
+        between = mix(mix(mix(phrase) + said[starts - 1]) + said[starts + length]) + toxic[starts]
+        once = np.unique(between, return_index=True)[1]
+        which = np.unique(phrase, return_inverse=True)[1]
+        in_toxic, in_ordinary = (np.bincount(which[once[toxic[starts[once]] == label]], minlength=which.max(initial=-1) + 1)
+                                 for label in (True, False))
+        expected = (in_ordinary + 1) * in_toxic.sum() / max(in_ordinary.sum(), 1)
+        sure = 2 * (np.sqrt(in_toxic) - np.sqrt(expected)) >= (SURE_WORD if length == 1 else SURE_PHRASE)
+        chosen = sure & (in_toxic >= least) & (in_toxic >= TYPICAL * expected)
+        places = starts[chosen[which]]
+        for i in range(length):
+            typical[places + i] = True
+    return typical
+
+
 def fit(texts: Iterable[str], toxic: Iterable[bool]) -> ToxicityModel | None:
     """Train on labelled texts; every third is kept for calibration. None unless both
     labels occur in either part."""
@@ -121,22 +171,27 @@ def fit(texts: Iterable[str], toxic: Iterable[bool]) -> ToxicityModel | None:
     held, used = rows[::3], [row for i, row in enumerate(rows) if i % 3]
     if any(len({label for _, label in part}) < 2 for part in (held, used)):
         return None
-    common = Counter(word for text, label in used if not label for word in set(words_of(text)))
-    # copies of one text repeat its chance words, so a word counts by the words it follows
-    follows = {pair for text, label in used if label for words in [words_of(text)]
-               for pair in zip([b"", *words], words) if pair[1] not in common}
+    numbers: dict[bytes, int] = {}
+    said, bounds = array("Q", [0]), [1]
+    for text, _ in used:
+        said.extend(numbers.setdefault(word, len(numbers) + 1) for word in words_of(text))
+        said.append(0)
+        bounds.append(len(said))
+    del numbers
+    of_toxic = np.repeat([False, *(label for _, label in used)], np.diff(bounds, prepend=0))
     least = max(2, round(sum(label for _, label in used) / 250))
-    typical = {word for word, n in Counter(word for _, word in follows).items() if n >= least}
-    del common, follows
-    model = ToxicityModel(*(
-        _dictionary([b" " + b" ".join(kept) + b" " for text, label in used if label == wanted
-                     if (kept := [w for w in words_of(text) if not wanted or w in typical])], size)
-        for wanted, size in ((False, ORDINARY_BYTES), (True, TOXIC_BYTES))))
+    typical = typical_places(np.array(said, dtype=np.uint64), of_toxic, least)
+    samples: tuple[list[bytes], list[bytes]] = ([], [])
+    for (text, label), begin, end in zip(used, bounds, bounds[1:]):
+        runs = groupby(zip(typical[begin:end].tolist(), words_of(text)), key=lambda place: place[0])
+        if kept := [b" ".join(word for _, word in run) for is_typical, run in runs if is_typical == label]:
+            samples[label].append(b" " + b" . ".join(kept) + b" ")
+    model = ToxicityModel(_dictionary(samples[False], ORDINARY_BYTES), _dictionary(samples[True], TOXIC_BYTES))
 
     texts_held, labels = pa.array([text for text, _ in held]), np.array([label for _, label in held])
-    cells, words = model.histograms(texts_held)
-    of_toxic = labels[words.text_of()]
-    size = (LONGEST + 1) ** 2
+    cells, text, _ = model.windows(texts_held)
+    of_toxic = labels[text]
+    size = PHRASE * CELLS
     ordinary = np.bincount(cells[~of_toxic], minlength=size) + 0.2
     share = ordinary / ordinary.sum()
     marked = np.bincount(cells[of_toxic], minlength=size) + 0.2 * size * share
