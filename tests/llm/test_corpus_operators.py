@@ -16,7 +16,7 @@ from tidewater.llm.components import connected_components
 from tidewater.llm.count_tree import group_counts, near_pairs
 from tidewater.llm.decontaminate import drop_contaminated, find_items
 from tidewater.llm.line_dedup import drop_common_lines
-from tidewater.llm.near_duplicates import drop_near_duplicates, similar_groups
+from tidewater.llm.near_duplicates import drop_near_duplicates, read_counts, similar_groups, stored_counts
 from tidewater.llm.packing import best_boundaries, pack_documents
 from tidewater.llm.quality import judge_quality
 from tidewater.llm.queries import default_tokenizer
@@ -248,6 +248,12 @@ def test_count_tree_loses_no_pair():
     assert true <= found and len(found) < 0.2 * len(sets) ** 2
 
 
+def test_group_counts_of_very_long_texts_are_kept():
+    tokens = np.arange(70_000) * 64  # all in one group
+    counts = read_counts(stored_counts(pa.array([tokens, tokens[:5]])))
+    assert counts.sum(axis=1).tolist() == [70_000, 5] and counts[:, 0].tolist() == [70_000, 5]
+
+
 @pytest.mark.parametrize("operator", [drop_common_lines, drop_near_duplicates, drop_repeated_passages, judge_quality])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0

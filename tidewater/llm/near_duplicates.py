@@ -152,12 +152,23 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -
     return scratch.store(both.where(100 * shared >= percent * union).select("a", "b"))
 
 
+def stored_counts(sets: pa.ListArray) -> pa.Array:
+    """The group counts of each set as bytes."""
+    counts = group_counts(sets.values.to_numpy(), sets.offsets.to_numpy()).astype(np.uint32)
+    return pa.array([row.tobytes() for row in counts], pa.binary())
+
+
+def read_counts(stored: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row of group counts for each value of ``stored_counts``."""
+    return np.frombuffer(b"".join(stored.to_pylist()), dtype=np.uint32).reshape(-1, GROUPS).astype(np.int32)
+
+
 def _open_pairs(meetings: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes from different groups that meet on a token and may be similar."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(table: pa.Table) -> pa.RecordBatch:
             key, node, group = (table[c].to_numpy() for c in ("key", "node", "component"))
-            counts = np.frombuffer(b"".join(table["counts"].to_pylist()), dtype=np.uint16).reshape(-1, GROUPS).astype(np.int32)
+            counts = read_counts(table["counts"])
             sizes = counts.sum(axis=1)
             begins = np.flatnonzero(np.diff(key, prepend=key[0] - 1))
             lengths = np.diff(begins, append=len(key))
@@ -241,10 +252,7 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, id_col:
 
     def count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("shingles")
-            counts = group_counts(lists.values.to_numpy(), lists.offsets.to_numpy()).astype(np.uint16)
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([row.tobytes() for row in counts], pa.binary())],
-                                             names=["node", "counts"])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), stored_counts(batch.column("shingles"))], names=["node", "counts"])
 
     points = sets.mapInArrow(count_groups, "node bigint, counts binary")
     block, other = F.pmod("node", "cuts"), F.col("other")
