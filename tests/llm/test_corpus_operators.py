@@ -201,6 +201,12 @@ def test_batches_keep_to_their_budget(spark):
     assert pack_documents(table.limit(0)).count() == 0
 
 
+def test_buckets_are_padded_to_their_longest_text(spark):
+    table = spark.createDataFrame([(i, n) for i, n in enumerate([3, 65, 67, 1001, 5000])], "doc_id bigint, n_tokens bigint")
+    got = pack_documents(table, buckets=3).toPandas().groupby("bucket")
+    assert (got.n_tokens.max() == got.padded_length.max()).all()
+
+
 def test_toxic_texts_are_found_on_held_out_rows(spark):
     # made-up marking words stand for abuse
     rnd = random.Random(5)

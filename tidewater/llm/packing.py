@@ -62,9 +62,10 @@ def pack_documents(lengths: DataFrame, buckets: int = 16, batch_tokens: int = 65
     each get a place. An empty table gives an empty result.
     """
     rows = lengths.select(F.col(id_col), F.coalesce(F.col("n_tokens"), F.lit(0)).cast("long").alias("n_tokens"))
-    bound = rounded_length(F.greatest("n_tokens", F.lit(1)), precision_bits)
-    histogram = rows.groupBy(bound.alias("bound")).agg(
-        F.count(F.lit(1)).alias("docs"), F.sum("n_tokens").alias("tokens")).orderBy("bound").toPandas()
+    length = F.greatest("n_tokens", F.lit(1))
+    # lengths that round alike share a cell, and its longest is the possible bound
+    histogram = rows.groupBy(rounded_length(length, precision_bits).alias("cell")).agg(
+        F.max(length).alias("bound"), F.count(F.lit(1)).alias("docs"), F.sum("n_tokens").alias("tokens")).orderBy("bound").toPandas()
     schema_tail = ("bucket int", "padded_length bigint", "shard bigint", "batch bigint", "place bigint")
     if histogram.empty:
         return rows.select("*", *[F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in schema_tail])
