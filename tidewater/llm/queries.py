@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.decontaminate import find_items
 from tidewater.llm.line_dedup import drop_common_lines
+from tidewater.llm.merkle import fold, proof_digest, prove_rows, row_digest
 from tidewater.llm.near_duplicates import similar_groups
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.quality import judge_quality
+from tidewater.llm.ranked_search import best_documents
+from tidewater.llm.shards import interleave
 from tidewater.llm.substring_dedup import drop_repeated_passages
 from tidewater.llm.tokens import count_tokens, token_checksums, token_index, write_token_files
 from tidewater.llm.toxicity import THRESHOLD, score_texts
@@ -114,3 +117,37 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of every document's shingle set, and the group of near copies it belongs to."""
     found = similar_groups(read_table(spark, tables_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's digest, roots and proof, and whether the proof accepts the document.
+
+    About one document in seven is presented with a wrong length, to show that its proof
+    then leads elsewhere.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    wrong = row_digest("doc_id", "source", "lang", F.col("n_chars") + 1, "text")
+    leaves = docs.select("doc_id", "lang", row_digest("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+                         F.when(altered, wrong).alias("altered"))
+    folded = fold(F.coalesce("altered", "leaf"), F.col("proof"))
+    return prove_rows(leaves).select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mixed_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of every document, with every source in proportion in each shard.
+
+    Shards have equally many rows, which the column ``law`` says.
+    """
+    text = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return interleave(rows, shards=8).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                                             F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=10)
