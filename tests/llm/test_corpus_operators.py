@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 from tidewater.llm.components import connected_components
-from tidewater.llm.count_tree import group_counts, near_pairs
+from tidewater.llm.count_tree import fine_counts, group_counts, may_reach, near_pairs, shared_at_most
 from tidewater.llm.decontaminate import drop_contaminated, find_items
 from tidewater.llm.line_dedup import drop_common_lines
 from tidewater.llm.near_duplicates import drop_near_duplicates, read_counts, similar_groups, stored_counts
@@ -254,6 +254,20 @@ def test_count_tree_loses_no_pair():
     assert true <= found and len(found) < 0.2 * len(sets) ** 2
 
 
+@pytest.mark.parametrize("size", [90, 400, 1500, 5000])
+def test_bound_on_shared_tokens_excludes_unrelated_sets_of_any_size(size):
+    """Made-up sets: 40 unrelated ones, and a similar one for each."""
+    rnd = np.random.default_rng(size)
+    sets = [rnd.integers(0, 1 << 62, size) for _ in range(40)]
+    sets += [np.concatenate([s[:size - size // 8], rnd.integers(0, 1 << 62, size // 8)]) for s in sets]
+    a, b = np.triu_indices(len(sets), 1)
+    shared = shared_at_most([fine_counts(s) for s in sets], a, b)
+    true = np.array([len(np.intersect1d(sets[i], sets[j])) for i, j in zip(a, b)])
+    assert np.all(shared >= true) and np.sum(true > 0) == 40
+    assert np.mean(may_reach(shared[true == 0], size, size, 75)) < 0.01
+    assert np.all(may_reach(shared[true > 0], size, size, 75))
+
+
 def test_group_counts_of_very_long_texts_are_kept():
     tokens = np.arange(70_000) * 64  # all in one group
     counts = read_counts(stored_counts(pa.array([tokens, tokens[:5]])))

@@ -12,6 +12,11 @@ import numpy as np
 
 GROUPS = 64
 LEAF = 32
+#: Tokens in a group on average, at most, where two points are compared closely. Unrelated
+#: sets would share ever more of their counts if groups held more.
+PER_GROUP = 4
+#: Counts that are compared at once.
+CHUNK = 1 << 22
 
 
 def group_counts(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -44,3 +49,29 @@ def near_pairs(counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray
             left.append(leaf[a[keep]])
             right.append(other[b[keep]])
     return np.concatenate(left), np.concatenate(right)
+
+
+def fine_counts(tokens: np.ndarray) -> np.ndarray:
+    """Counts in as many groups as the set needs, a power of two times ``GROUPS``."""
+    groups = max(GROUPS, 1 << (len(tokens) // PER_GROUP).bit_length())
+    return np.bincount((tokens & (groups - 1)).astype(np.int64), minlength=groups)
+
+
+def folded(counts: np.ndarray, groups: int) -> np.ndarray:
+    """The same tokens counted in fewer groups."""
+    return counts.reshape(-1, groups).sum(axis=0)
+
+
+def shared_at_most(points: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many tokens the sets of each index pair can share, by the finest groups that
+    both are counted in."""
+    groups = np.array([len(point) for point in points])
+    common, shared = np.minimum(groups[a], groups[b]), np.zeros(len(a), dtype=np.int64)
+    for n in np.unique(common):
+        pairs = np.flatnonzero(common == n)
+        used, place = np.unique(np.concatenate([a[pairs], b[pairs]]), return_inverse=True)
+        counts = np.stack([folded(points[i], n) for i in used])
+        left, right = place[:len(pairs)], place[len(pairs):]
+        for part in np.array_split(np.arange(len(pairs)), -(-len(pairs) * n // CHUNK)):
+            shared[pairs[part]] = np.minimum(counts[left[part]], counts[right[part]]).sum(axis=1)
+    return shared

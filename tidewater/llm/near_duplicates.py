@@ -5,10 +5,10 @@ any common order, so only documents that meet on such a token can be linked. Tok
 very many documents have come last in the order, which keeps those meetings small.
 
 Where documents meet, each is first compared with the most typical one there. That ties
-up large groups of near copies with one comparison per document. Whatever may still link
-two different groups is then found exhaustively: the documents that meet on a token are
-points in a count-vector R-tree, whose bound on their overlap discards nearly all pairs,
-and the rest are compared by their full sets.
+up large groups of near copies with one comparison per document. The documents of different
+groups that still meet on a token are points in a count-vector R-tree, whose bound on
+their overlap discards nearly all pairs. Of the others, each document's best partners are
+compared by their full sets first, and once that has joined groups, all that are left.
 
 Nodes are different sets, named by a hash; documents with equal sets are one node.
 """
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.bitmap import Bitmap
 from tidewater.llm.components import connected_components
-from tidewater.llm.count_tree import GROUPS, group_counts, may_reach, near_pairs
+from tidewater.llm.count_tree import GROUPS, fine_counts, folded, may_reach, near_pairs, shared_at_most
 from tidewater.llm.rows import join_findings, packed, row_key, unpacked
 from tidewater.llm.scratch import Scratch
 from tidewater.llm.words import WHITE_SPACE, Words, blocks, mix
@@ -153,18 +153,39 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -
 
 
 def stored_counts(sets: pa.ListArray) -> pa.Array:
-    """The group counts of each set as bytes."""
-    counts = group_counts(sets.values.to_numpy(), sets.offsets.to_numpy()).astype(np.uint32)
-    return pa.array([row.tobytes() for row in counts], pa.binary())
+    """The group counts of each set as bytes: their width, then the counts."""
+    tokens, bounds = sets.values.to_numpy(), sets.offsets.to_numpy()
+    counts = [fine_counts(tokens[a:b]) for a, b in zip(bounds, bounds[1:])]
+    widths = [1 if c.max() < 256 else 4 for c in counts]
+    return pa.array([bytes([w]) + c.astype(f"u{w}").tobytes() for w, c in zip(widths, counts)], pa.binary())
 
 
-def read_counts(stored: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One row of group counts for each value of ``stored_counts``."""
-    return np.frombuffer(b"".join(stored.to_pylist()), dtype=np.uint32).reshape(-1, GROUPS).astype(np.int32)
+def read_points(stored: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The group counts of each value of ``stored_counts``."""
+    return [np.frombuffer(value, dtype=f"u{value[0]}", offset=1) for value in stored.to_pylist()]
 
 
-def _open_pairs(meetings: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes from different groups that meet on a token and may be similar."""
+def read_counts(stored: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row for each value of ``stored_counts``, in the groups of the tree."""
+    return np.stack([folded(point, GROUPS) for point in read_points(stored)]).astype(np.int32)
+
+
+def _best_partners(key: np.ndarray, group: np.ndarray, a: np.ndarray, b: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Which pairs hold someone's closest partner in a meeting, or the closest one in
+    the largest group that the partners there belong to."""
+    one, other, pair = np.concatenate([a, b]), np.concatenate([b, a]), np.tile(np.arange(len(a)), 2)
+    _, at, members = np.unique(np.stack([key, group]), axis=1, return_inverse=True, return_counts=True)
+    members = members[at.ravel()]
+    kept = []
+    for rank in ((-share[pair],), (-share[pair], group[other], -members[other])):
+        order = np.lexsort((*rank, one))
+        kept.append(pair[order[np.flatnonzero(np.diff(one[order], prepend=-1))]])
+    return np.unique(np.concatenate(kept))
+
+
+def _open_pairs(meetings: DataFrame, percent: int, best: bool) -> DataFrame:
+    """Pairs of nodes from different groups that meet on a token and may be similar; only
+    the ``best`` ones of every node, or all."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(table: pa.Table) -> pa.RecordBatch:
             key, node, group = (table[c].to_numpy() for c in ("key", "node", "component"))
@@ -186,6 +207,12 @@ def _open_pairs(meetings: DataFrame, percent: int) -> DataFrame:
                 right.append(b + begin)
             a, b = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (left, right))
             a, b = a[group[a] != group[b]], b[group[a] != group[b]]
+            shared = shared_at_most(read_points(table["counts"]), a, b)
+            close = may_reach(shared, sizes[a], sizes[b], percent)
+            a, b, shared = a[close], b[close], shared[close]
+            if best:
+                chosen = _best_partners(key, group, a, b, shared / (sizes[a] + sizes[b]))
+                a, b = a[chosen], b[chosen]
             found = np.unique(np.stack([np.minimum(node[a], node[b]), np.maximum(node[a], node[b])]), axis=1)
             return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
 
@@ -206,6 +233,30 @@ def _open_pairs(meetings: DataFrame, percent: int) -> DataFrame:
     return meetings.repartition("key").sortWithinPartitions("key").mapInArrow(search, "a bigint, b bigint").distinct()
 
 
+def _links_between(groups: DataFrame, met: DataFrame, points: DataFrame, sets: DataFrame, percent: int, best: bool, scratch: Scratch) -> DataFrame:
+    """Links between the nodes of different ``groups``, found on the tokens where these meet."""
+    nodes = met.select("node", "least", "n_first", "tokens").dropDuplicates(["node"]).join(groups, "node", "left")
+    grouped = nodes.select(F.posexplode("tokens").alias("place", "token"), "node", "least", "n_first", "component")
+    grouped = scratch.store(grouped.select("token", "node", "least", F.coalesce("component", "node").alias("component"),
+                                           F.expr("place < n_first").alias("is_first")))
+    is_open = F.min("component") != F.max("component")
+    first_open = scratch.store(grouped.groupBy("token").agg(is_open.alias("open")).where("open").select("token"))
+    # a document similar to one of another group meets other groups on ``least`` tokens or more
+    outgoing = scratch.store(grouped.join(first_open, "token").groupBy("node").agg(
+        F.count(F.lit(1)).alias("n"), F.first("least").alias("least")).where("n >= least").select("node"))
+    grouped = scratch.store(grouped.where("is_first").join(outgoing, "node").select("token", "node", "component"))
+    # tokens of the same documents tell the same
+    open_tokens = scratch.store(
+        grouped.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("node").alias("who"), is_open.alias("open"))
+        .where("open").groupBy("n", "who").agg(F.min("token").alias("token"))
+        .select("token", F.ceil(F.col("n") / MEETING).cast("int").alias("cuts")))
+    block, other = F.pmod("node", "cuts"), F.col("other")
+    meetings = (grouped.join(open_tokens, "token").join(points, "node")
+                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
+                .select(F.xxhash64("token", F.least(block, other), F.greatest(block, other)).alias("key"), "node", "component", "counts"))
+    return _linked(_open_pairs(meetings, percent, best), sets, percent, scratch)
+
+
 def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """``id, text_hash, n_shingles, component_id`` for every row of ``docs``.
@@ -234,35 +285,17 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, id_col:
     links = _linked(pairs, sets, percent, scratch)
     groups = connected_components(links)
 
-    # tokens on which different groups meet; tokens of the same documents tell the same
-    nodes = met.select("node", "least", "n_first", "tokens").dropDuplicates(["node"]).join(groups, "node", "left")
-    grouped = nodes.select(F.posexplode("tokens").alias("place", "token"), "node", "least", "n_first", "component")
-    grouped = scratch.store(grouped.select("token", "node", "least", F.coalesce("component", "node").alias("component"),
-                                           F.expr("place < n_first").alias("is_first")))
-    is_open = F.min("component") != F.max("component")
-    first_open = scratch.store(grouped.groupBy("token").agg(is_open.alias("open")).where("open").select("token"))
-    # a document similar to one of another group meets other groups on ``least`` tokens or more
-    outgoing = scratch.store(grouped.join(first_open, "token").groupBy("node").agg(
-        F.count(F.lit(1)).alias("n"), F.first("least").alias("least")).where("n >= least").select("node"))
-    grouped = scratch.store(grouped.where("is_first").join(outgoing, "node").select("token", "node", "component"))
-    open_tokens = scratch.store(
-        grouped.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("node").alias("who"), is_open.alias("open"))
-        .where("open").groupBy("n", "who").agg(F.min("token").alias("token"))
-        .select("token", F.ceil(F.col("n") / MEETING).cast("int").alias("cuts")))
-
     def count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("node"), stored_counts(batch.column("shingles"))], names=["node", "counts"])
 
     points = sets.mapInArrow(count_groups, "node bigint, counts binary")
-    block, other = F.pmod("node", "cuts"), F.col("other")
-    meetings = (grouped.join(open_tokens, "token").join(points, "node")
-                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-                .select(F.xxhash64("token", F.least(block, other), F.greatest(block, other)).alias("key"), "node", "component", "counts"))
-    more = _linked(_open_pairs(meetings, percent), sets, percent, scratch)
-    final = connected_components(links.unionAll(more))
+    # the best partners join most of what belongs together, so few pairs are left to the full search
+    for best in (True, False):
+        links = links.unionAll(_links_between(groups, met, points, sets, percent, best, scratch))
+        groups = connected_components(links)
 
-    members = found.select("id", "text_hash", "n", "node").join(final, "node", "left").select(
+    members = found.select("id", "text_hash", "n", "node").join(groups, "node", "left").select(
         "id", "text_hash", "n", F.when(F.col("n") > 0, F.coalesce("component", "node")).alias("component"))
     members = materialize(members, "members")
     smallest = materialize(members.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id")), "components")
