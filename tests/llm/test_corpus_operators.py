@@ -1,6 +1,7 @@
 """Corpus operators on small made-up texts, against brute-force statements of their rules."""
 
 import base64
+import glob
 import hashlib
 import os
 import random
@@ -10,7 +11,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
 from tidewater.llm.count_tree import fine_counts, group_counts, may_reach, near_pairs, shared_at_most
@@ -21,7 +24,7 @@ from tidewater.llm.packing import best_boundaries, pack_documents
 from tidewater.llm.quality import judge_quality
 from tidewater.llm.queries import default_tokenizer
 from tidewater.llm.substring_dedup import drop_repeated_passages
-from tidewater.llm.tokens import token_checksums, token_index, write_token_files
+from tidewater.llm.tokens import read_tokens, token_checksums, token_index, write_token_files
 from tidewater.llm.toxicity import drop_toxic, fit, score_texts
 from tidewater.llm.url_rules import judge_urls
 from tidewater.llm.warc import read_archives, write_archives
@@ -176,6 +179,33 @@ def test_token_files_round_trip(spark, docs, rows, scratch, encoding):
         ids = plain.encode(r[1] or "", add_special_tokens=False).ids + [2]
         assert index[r[0]] == (start, len(ids)) and sums[r[0]] == zlib.crc32(np.array(ids, "<u4").tobytes())
         start += len(ids)
+    chosen = read_tokens(spark, path, [3, 8])
+    assert "In(id" in chosen._jdf.queryExecution().executedPlan().toString()
+    assert {r.id: r.ids for r in chosen.collect()} == {i: plain.encode(rows[i][1], add_special_tokens=False).ids + [2] for i in (3, 8)}
+
+
+@pytest.mark.parametrize("encoding,name", [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+def test_token_files_can_be_read_in_part(spark, scratch, encoding, name):
+    path = os.path.join(scratch, "tokens")
+    texts = spark.range(12000).select(F.col("id").alias("doc_id"), F.repeat(F.concat(F.lit("some words "), F.col("id").cast("string")), 50).alias("text"))
+    write_token_files(texts, path, default_tokenizer(), end_id=2, encoding=encoding, row_group_bytes=64 << 10, page_bytes=4 << 10)
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{path}/*.parquet")]
+    assert sum(f.num_rows for f in files) == 12000 and max(f.num_row_groups for f in files) > 1
+    for file in files:
+        columns = {file.row_group(0).column(i).path_in_schema.split(".")[0]: file.row_group(0).column(i) for i in range(file.num_columns)}
+        assert name in columns["ids"].encodings
+        assert columns["id"].has_column_index and columns["id"].has_offset_index and columns["ids"].has_offset_index
+
+
+def test_tokens_of_repeated_and_null_ids(spark, scratch):
+    path = os.path.join(scratch, "tokens")
+    table = [(None, "a b"), (5, "c"), (5, "d e f"), (1, None)]
+    write_token_files(spark.createDataFrame(table, "doc_id int, text string"), path, default_tokenizer(), end_id=2)
+    found = sorted(token_checksums(spark, path).collect(), key=lambda r: r.start)
+    assert [r.id for r in found] == [None, 1, 5, 5] and sorted(r.n_tokens for r in found) == [1, 2, 3, 4]
+    assert all(a.start + a.n_tokens == b.start for a, b in zip(found, found[1:]))
+    write_token_files(spark.createDataFrame([], "doc_id int, text string"), path + "-none", default_tokenizer(), end_id=2)
+    assert token_checksums(spark, path + "-none").count() == 0
 
 
 def test_bucket_boundaries_are_optimal():
@@ -186,10 +216,23 @@ def test_bucket_boundaries_are_optimal():
         lengths, counts = np.sort(rnd.choice(100, 7, replace=False)) + 1, rnd.integers(1, 9, 7)
         cost = lambda bounds: sum(n * min(b for b in bounds if b >= x) for x, n in zip(lengths, counts))
         best = min(cost((*c, lengths[-1])) for k in range(buckets) for c in combinations(lengths[:-1], k))
-        found = best_boundaries(lengths, counts, lengths * counts, buckets)
+        found = best_boundaries(lengths, counts, buckets)
         assert len(found) <= buckets and cost(found) == best
 
 
+def test_bucket_boundaries_of_many_lengths_are_optimal():
+    """Against the same choice made without halving, on long and unevenly spread lengths."""
+    rnd = np.random.default_rng(4)
+    lengths = np.unique((10 ** rnd.uniform(0, 5, 300)).astype(np.int64))
+    counts = rnd.integers(1, 1000, len(lengths))
+    docs = np.concatenate([[0], np.cumsum(counts)])
+    best = [lengths[j] * docs[j + 1] for j in range(len(lengths))]
+    for _ in range(6):
+        best = [min([best[j], *[best[i - 1] + lengths[j] * (docs[j + 1] - docs[i]) for i in range(1, j + 1)]]) for j in range(len(lengths))]
+    bounds = best_boundaries(lengths, counts, 7)
+    assert len(bounds) == 7 and np.sum(counts * np.array(bounds)[np.searchsorted(bounds, lengths)]) == best[-1]
+
+
 def test_batches_keep_to_their_budget(spark):
     lengths = [(i, n) for i, n in enumerate([None, 0, 1, 5000, *range(1, 400)])] + [(7, 3)]
     table = spark.createDataFrame(lengths, "doc_id bigint, n_tokens bigint")

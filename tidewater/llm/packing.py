@@ -13,42 +13,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rounded_length(length: Column, precision_bits: int) -> Column:
-    """The length rounded up to ``precision_bits`` leading binary digits, which leaves
-    about ``2 ** precision_bits`` values for each doubling of the longest text."""
-    step = F.greatest(F.lit(0), F.ceil(F.log2(length + 1)) - precision_bits).cast("int")
-    unit = F.call_function("shiftleft", F.lit(1).cast("long"), step)
-    return (F.ceil(length / unit) * unit).cast("long")
+def _with_one_more(before: np.ndarray, lengths: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least padded size of the lengths up to each one when a last bucket is added to
+    ``before``, the least sizes of all shorter beginnings; and where that bucket begins.
 
+    The longer the last length, the later its best bucket begins, so a middle length
+    halves the choices of those on either side. All middles of a level are done at once.
+    """
+    size, first = np.empty(len(lengths), dtype=np.int64), np.empty(len(lengths), dtype=np.int64)
+    begin, end = np.array([0]), np.array([len(lengths) - 1])
+    low, high = begin, end
+    while len(begin):
+        middle = (begin + end) // 2
+        count = np.minimum(high, middle) - low + 1
+        at = np.cumsum(count) - count
+        start, last = np.arange(count.sum()) + np.repeat(low - at, count), np.repeat(middle, count)
+        sizes = before[start] + lengths[last] * (docs[last + 1] - docs[start])
+        least = np.minimum.reduceat(sizes, at)
+        hits = np.flatnonzero(sizes == np.repeat(least, count))
+        best = start[hits[np.searchsorted(hits, at)]]
+        size[middle], first[middle] = least, best
+        begin, end = np.concatenate([begin, middle + 1]), np.concatenate([middle - 1, end])
+        low, high = np.concatenate([low, best]), np.concatenate([best, high])
+        begin, end, low, high = (x[begin <= end] for x in (begin, end, low, high))
+    return size, first
 
-def best_boundaries(lengths: np.ndarray, counts: np.ndarray, tokens: np.ndarray, buckets: int) -> list[int]:
-    """Upper bounds of at most ``buckets`` buckets with the least total padding.
 
-    ``lengths`` ascends and holds the possible bounds; ``counts`` and ``tokens`` are
-    the documents of each and their true lengths together.
-    """
-    n = len(lengths)
-    docs, sums = np.concatenate([[0], np.cumsum(counts)]), np.concatenate([[0], np.cumsum(tokens)])
-    # padding[i, j]: of one bucket for lengths i to j, padded to lengths[j]
-    padding = (docs[None, 1:] - docs[:-1, None]) * lengths[None, :].astype(float) - (sums[None, 1:] - sums[:-1, None])
-    padding[np.tril_indices(n, -1)] = np.inf
-    best, choice = padding[0].copy(), []
-    for _ in range(min(buckets, n) - 1):
-        total = np.concatenate([[np.inf], best[:-1]])[:, None] + padding
-        first = total.argmin(axis=0)
-        better = total[first, np.arange(n)] < best
-        choice.append(np.where(better, first, -1))
-        best = np.where(better, total[first, np.arange(n)], best)
-    bounds, j = [], n - 1
-    for first in reversed(choice):
-        if j >= 0 and first[j] > 0:
-            bounds.append(int(lengths[j]))
-            j = first[j] - 1
-    return sorted({*bounds, int(lengths[j])})
+def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
+    """Upper bounds of at most ``buckets`` buckets with the least total padding, for
+    ``counts`` documents of each of the ascending ``lengths``."""
+    docs = np.concatenate([[0], np.cumsum(counts)])
+    before, begins = np.full(len(lengths), np.iinfo(np.int64).max // 2), []
+    before[0] = 0
+    for _ in range(min(buckets, len(lengths))):
+        size, first = _with_one_more(before, lengths, docs)
+        begins.append(first)
+        before = np.concatenate([[0], size[:-1]])
+    bounds, last = [], len(lengths) - 1
+    for first in reversed(begins):
+        if last >= 0:
+            bounds.append(int(lengths[last]))
+            last = first[last] - 1
+    return sorted(bounds)
 
 
 def pack_documents(lengths: DataFrame, buckets: int = 16, batch_tokens: int = 65536, batches_per_shard: int = 64,
-                   precision_bits: int = 6, id_col: str = "doc_id") -> DataFrame:
+                   id_col: str = "doc_id") -> DataFrame:
     """Assign each row of ``lengths`` (``<id_col>, n_tokens``) to a batch.
 
     Returns ``<id_col>, n_tokens, bucket, padded_length, shard, batch, place``. The rows
@@ -63,14 +73,13 @@ def pack_documents(lengths: DataFrame, buckets: int = 16, batch_tokens: int = 65
     """
     rows = lengths.select(F.col(id_col), F.coalesce(F.col("n_tokens"), F.lit(0)).cast("long").alias("n_tokens"))
     length = F.greatest("n_tokens", F.lit(1))
-    # lengths that round alike share a cell, and its longest is the possible bound
-    histogram = rows.groupBy(rounded_length(length, precision_bits).alias("cell")).agg(
-        F.max(length).alias("bound"), F.count(F.lit(1)).alias("docs"), F.sum("n_tokens").alias("tokens")).orderBy("bound").toPandas()
+    # as many rows as there are different lengths
+    histogram = rows.groupBy(length.alias("bound")).agg(F.count(F.lit(1)).alias("docs")).orderBy("bound").toPandas()
     schema_tail = ("bucket int", "padded_length bigint", "shard bigint", "batch bigint", "place bigint")
     if histogram.empty:
         return rows.select("*", *[F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in schema_tail])
     at, docs = histogram["bound"].to_numpy(), histogram["docs"].to_numpy()
-    bounds = best_boundaries(at, docs, histogram["tokens"].to_numpy(), buckets)
+    bounds = best_boundaries(at, docs, buckets)
     sizes = np.bincount(np.searchsorted(bounds, at), weights=docs, minlength=len(bounds))
     room = [max(1, batch_tokens // b) for b in bounds]
     shards = [int(-(-n // (r * batches_per_shard))) or 1 for n, r in zip(sizes, room)]

@@ -16,7 +16,7 @@ from tidewater.llm.quality import judge_quality
 from tidewater.llm.ranked_search import best_documents
 from tidewater.llm.shards import interleave
 from tidewater.llm.substring_dedup import drop_repeated_passages
-from tidewater.llm.tokens import count_tokens, token_checksums, token_index, write_token_files
+from tidewater.llm.tokens import count_tokens, token_checksums, write_token_files
 from tidewater.llm.toxicity import THRESHOLD, score_texts
 from tidewater.llm.url_rules import judge_urls
 from tidewater.llm.warc import read_archives, write_archives
@@ -63,8 +63,7 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     back where each document lies, how long it is and a checksum of its ids."""
     path = fresh_output(spark, "token-files")
     write_token_files(read_table(spark, tables_dir, "documents"), path, default_tokenizer(), end_id=2)
-    found = token_index(spark, path).join(token_checksums(spark, path), "id")
-    return found.select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
+    return token_checksums(spark, path).withColumnRenamed("id", "doc_id")
 
 
 def packed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ each different word is encoded once and its ids are copied to all its places.
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from collections.abc import Iterator
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,9 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.words import WHITE_SPACE, Words, blocks, byte_set
 
-CACHED_WORDS = 3_000_000
-#: Text for one task. A word is encoded once in each task that meets it, so large tasks
-#: save work.
-TASK_BYTES = 128 << 20
+CACHED_WORDS = 2_000_000
+#: Text for one task at most.
+TASK_BYTES = 32 << 20
 ASCII_LETTERS = byte_set((0x41, 0x5A), (0x61, 0x7A))
 
 
@@ -80,16 +81,25 @@ class WordEncoder:
         return ids, np.diff(upto[words.first])
 
 
+def worker_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this Python process, which keeps its words from task to task."""
+    # a function's own globals are new in every task, modules are not
+    kept = sys.modules.setdefault("_kept_encoders", ModuleType("_kept_encoders")).__dict__
+    if tokenizer_file not in kept:
+        kept[tokenizer_file] = WordEncoder(tokenizer_file)
+    return kept[tokenizer_file]
+
+
 def encoding_tasks(docs: DataFrame, text_col: str) -> int:
-    """How many tasks of about ``TASK_BYTES`` the texts make."""
+    """Tasks for ``TASK_BYTES`` of text each, and for all cores if there are more."""
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0]
-    return -(-(total or 1) // TASK_BYTES)
+    return max(-(-(total or 1) // TASK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``<id_col>`` and ``n_tokens`` of every row; null and empty texts have none."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = worker_encoder(tokenizer_file)
         for part in blocks(batches):
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(encoder.encode(part.column("text"))[1])],
                                              names=["id", "n_tokens"])
@@ -105,58 +115,69 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """Encode every text, append ``end_id`` and write the ids in ascending id order.
 
     The files are Parquet with the columns part (the place of the file in the order),
-    id, n_tokens and ids (a list). ``encoding`` is ``dictionary`` or ``delta`` for the
-    ids. Row groups and pages are kept small, and page indexes say which ids a page
-    holds, so a reader can fetch some documents or only the lengths.
+    id, before (the token ids that the part holds before this document), n_tokens and ids
+    (a list). ``encoding`` is ``dictionary`` or ``delta`` for the ids. Row groups and pages
+    are kept small, and page indexes say which ids a page holds, so a reader can fetch
+    some documents or only the lengths.
 
-    Null and empty texts hold the end id alone. Rows with a null id come first.
+    Null and empty texts hold the end id alone. Rows with a null id come first. Repeated
+    ids each keep their row, in any order among them. A long text is encoded whole.
     """
     if encoding not in ("dictionary", "delta"):
         raise ValueError(f"unknown encoding: {encoding}")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder, before = worker_encoder(tokenizer_file), 0
         for part in blocks(batches):
             ids, counts = encoder.encode(part.column("text"))
             ends = np.cumsum(counts)
             ids = np.insert(ids, ends, end_id)
             offsets = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [part.column("part"), part.column("id"), pa.array(counts + 1), pa.ListArray.from_arrays(offsets, pa.array(ids))],
-                names=["part", "id", "n_tokens", "ids"])
+                [part.column("part"), part.column("id"), pa.array(before + offsets[:-1].astype(np.int64)), pa.array(counts + 1),
+                 pa.ListArray.from_arrays(offsets, pa.array(ids))], names=["part", "id", "before", "n_tokens", "ids"])
+            before += len(ids)
 
     id_type = docs.schema[id_col].dataType.simpleString()
     ordered = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
                .repartitionByRange(encoding_tasks(docs, text_col), "id").sortWithinPartitions("id")
                .select(F.spark_partition_id().alias("part"), "id", "text"))
-    (ordered.mapInArrow(encode, f"part int, id {id_type}, n_tokens bigint, ids array<int>").write
+    (ordered.mapInArrow(encode, f"part int, id {id_type}, before bigint, n_tokens bigint, ids array<int>").write
      .option("parquet.block.size", row_group_bytes).option("parquet.page.size", page_bytes)
      .option("parquet.enable.dictionary", str(encoding == "dictionary").lower())
      .option("parquet.writer.version", "v2").option("compression", "zstd").parquet(path))
 
 
-def token_index(spark: SparkSession, path: str) -> DataFrame:
-    """``part, id, n_tokens, start`` of each document, read without the ids.
+def read_tokens(spark: SparkSession, path: str, ids: list | None = None) -> DataFrame:
+    """``part, id, start, n_tokens, ids`` of each document, or of those with the given ids.
 
-    ``start`` counts the ids of all documents before it: a running sum inside each
-    part, on top of the totals of the parts before it.
+    ``start`` counts the token ids of all documents before it. Columns that are not used
+    are not read, and neither are row groups and pages without one of the given ids.
     """
-    lengths = spark.read.parquet(path).select("part", "id", "n_tokens")
-    totals = lengths.groupBy("part").agg(F.sum("n_tokens").alias("total"))
-    before = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
-    running = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("id").rowsBetween(Window.unboundedPreceding, -1))
-    return (lengths.withColumn("inside", F.coalesce(running, F.lit(0))).join(before, "part")
-            .select("part", "id", "n_tokens", (F.col("before") + F.col("inside")).alias("start")))
+    rows = spark.read.parquet(path)
+    totals = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
+    earlier = totals.select(F.col("part").alias("of"), (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("earlier"))
+    if ids is not None:
+        rows = rows.where(F.col("id").isin(ids))
+    return rows.join(F.broadcast(earlier), F.col("part") == F.col("of")).select(
+        "part", "id", (F.col("earlier") + F.col("before")).alias("start"), "n_tokens", "ids")
+
+
+def token_index(spark: SparkSession, path: str) -> DataFrame:
+    """``part, id, start, n_tokens`` of each document, read without the ids."""
+    return read_tokens(spark, path).drop("ids")
 
 
 def token_checksums(spark: SparkSession, path: str) -> DataFrame:
-    """``id`` and ``ids_crc32``: the CRC-32 of a document's ids as little-endian 32-bit numbers."""
+    """``id, start, n_tokens`` and ``ids_crc32``: the CRC-32 of a document's ids as
+    little-endian 32-bit numbers."""
     def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("ids")
             offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy().astype("<u4")
             sums = [zlib.crc32(values[a:b].tobytes()) for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sums, pa.int64())], names=["id", "ids_crc32"])
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("id", "start", "n_tokens")], pa.array(sums, pa.int64())],
+                                             names=["id", "start", "n_tokens", "ids_crc32"])
 
-    rows = spark.read.parquet(path).select("id", "ids")
-    return rows.mapInArrow(checksum, f"id {rows.schema['id'].dataType.simpleString()}, ids_crc32 bigint")
+    rows = read_tokens(spark, path).drop("part")
+    return rows.mapInArrow(checksum, f"id {rows.schema['id'].dataType.simpleString()}, start bigint, n_tokens bigint, ids_crc32 bigint")
