@@ -17,6 +17,7 @@ CASES = [
     (fares.fare_filter_audit, S.FARE_FILTER_AUDIT_SQL),
     (fares.hourly_cell_totals, S.HOURLY_CELL_TOTALS_SQL),
     (fares.fare_cells, S.FARE_CELLS_SQL),
+    (fares.hourly_top_routes, S.HOURLY_TOP_ROUTES_SQL),
     (fares.scan_fares, S.SCAN_FARES_SQL),
     (fares.fare_reject_reasons, S.FARE_REJECT_REASONS_SQL),
 ]

@@ -190,3 +190,60 @@ def test_precision_recall_matches_plain_python(spark, sf001):
     got = P.evaluate_precision_recall(spark, sf001).first()
     assert got.n_users == want[2]
     assert got.precision == pytest.approx(want[0]) and got.recall == pytest.approx(want[1])
+
+
+def test_lists_of_chosen_users_equal_the_full_run(spark, sf001):
+    ratings = P.ratings_dedup(spark, sf001).cache()
+    full = {(r.user_id, r["rank"], r.item_id): r.score for r in P.recommend_user_based(spark, sf001).collect()}
+    for chosen in ([3], [1, 2, 9]):
+        users = spark.createDataFrame([(u,) for u in chosen], "user_id bigint")
+        neighbors = SIM.neighbors_by_threshold(SIM.user_pearson(ratings, users), 0.1)
+        got = {(r.user_id, r["rank"], r.item_id): r.score for r in R.recommend_user_based(ratings, neighbors).collect()}
+        want = {k: v for k, v in full.items() if k[0] in chosen}
+        assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in got)
+
+
+def test_active_users_have_the_lists_of_the_full_run(spark, data_root):
+    for d in table_dirs(data_root):
+        got = P.recommend_for_active_users(spark, d).collect()
+        users = {r.user_id for r in P.active_users(spark.read.parquet(f"{d}/user_ratings.parquet")).collect()}
+        for model, job in (("content", P.recommend_item_based), ("pearson", P.recommend_user_based)):
+            want = {(r.user_id, r["rank"], r.item_id) for r in job(spark, d).collect() if r.user_id in users}
+            assert {(r.user_id, r["rank"], r.item_id) for r in got if r.model == model} == want
+
+
+@pytest.mark.parametrize("grid", [(1, 1, 1), (2, 3, 2)])
+def test_estimates_of_given_pairs_are_those_of_all_pairs(spark, grid):
+    ratings = _ratings(spark, EXAMPLE)
+    neighbors = SIM.neighbors_by_threshold(SIM.user_pearson(ratings), 0.0)
+    every = {(r.user_id, r.item_id): r.score for r in R.user_based_estimates(ratings, neighbors, (1, 5), grid=grid).collect()}
+    for pairs in ([(1, 4)], [(1, 4), (2, 5), (9, 9), (1, 4)], [(u, i) for u in range(1, 6) for i in range(1, 7)]):
+        asked = spark.createDataFrame(pairs, "user_id bigint, item_id bigint")
+        got = {(r.user_id, r.item_id): r.score for r in R.user_based_estimates(ratings, neighbors, (1, 5), pairs=asked, grid=grid).collect()}
+        want = {k: v for k, v in every.items() if k in pairs}
+        assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in got)
+
+
+def test_given_pairs_agree_with_the_evaluation(spark, data_root):
+    for d in table_dirs(data_root):
+        rows = P.estimate_given_pairs(spark, d).collect()
+        held_out = {(r.user_id, r.item_id, r.rating) for r in P.holdout_split(spark, d).collect() if not r.is_train}
+        assert {(r.user_id, r.item_id, r.rating) for r in rows} == held_out and len(rows) == len(held_out)
+        errors = [(r.pearson_estimate - r.rating) ** 2 for r in rows if r.pearson_estimate is not None]
+        assert P.evaluate_rmse(spark, d).first().rmse == pytest.approx((sum(errors) / len(errors)) ** 0.5)
+
+
+@pytest.mark.parametrize("table,limit", [("sf0.01", 1.0), ("sf0.1", 0.65)])
+def test_factor_model_beats_the_mean_rating(spark, data_root, table, limit):
+    import os
+    d = os.path.join(data_root, table)
+    split = P.holdout_split(spark, d).collect()
+    train = [r for r in split if r.is_train]
+    users, items, ratings = ({r[i] for r in train} for i in range(3))
+    rows = P.factor_model_estimates(spark, d).collect()
+    assert len(rows) == len(split) - len(train)
+    assert all((r.estimate is None) == (r.user_id not in users or r.item_id not in items) for r in rows)
+    scored = [r for r in rows if r.estimate is not None]
+    assert all(min(ratings) <= r.estimate <= max(ratings) for r in scored)
+    mean = sum(r.rating for r in train) / len(train)
+    assert sum((r.estimate - r.rating) ** 2 for r in scored) < limit**2 * sum((mean - r.rating) ** 2 for r in scored)

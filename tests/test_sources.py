@@ -24,10 +24,9 @@ def test_trip_csv_round_trip(spark, sf001, scratch):
     odd = bad.where(~F.col("line").startswith("medallion,") & ~F.col("line").rlike("(^,|,,|,$)"))
     assert odd.count() == 0
     cols = [c for c in classified.columns if c != "trip_class"]
-    # an empty string field reads back as an empty string, not NULL
-    full = (classified.select(*cols)
-            .where(" AND ".join(f"{c} IS NOT NULL" for c in cols if c != "store_and_fwd_flag"))
-            .withColumn("store_and_fwd_flag", F.coalesce("store_and_fwd_flag", F.lit(""))))
+    # empty fields read back as NULL; the six that every trip needs reject their line
+    needed = ["passenger_count", "trip_time_in_secs"] + [c for c in cols if c.endswith("itude")]
+    full = classified.select(*cols).where(" AND ".join(f"{c} IS NOT NULL" for c in needed))
     assert full.exceptAll(back.select(*cols)).count() == 0
     assert back.select(*cols).exceptAll(full).count() == 0
 
@@ -81,3 +80,21 @@ def test_union_of_files_by_suffix(spark, scratch):
     lines = L.read_text_files(spark, folder)
     good, _ = L.scan_pollution(lines)
     assert good.count() == 2  # duplicates kept, the .bak file ignored
+
+
+def test_one_large_file_is_read_by_several_tasks_in_line_order(spark, scratch):
+    path = os.path.join(scratch, "big.txt")
+    with open(path, "w", newline="") as f:
+        f.write("".join(f"{i}\t\t{i % 7}\t{i}.5" + ("\r\n" if i % 3 else "\n") for i in range(20000)) + "3\t3\t-1.0")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "30000")
+    try:
+        lines = L.read_text_files(spark, path)
+        assert L.read_text_lines(spark, path).select("block").distinct().count() > 5
+        rows = sorted((r.line_no, r.line) for r in lines.collect())
+        assert [n for n, _ in rows] == list(range(1, 20002))
+        assert all(line.startswith(f"{n - 1}\t") for n, line in rows[:-1])
+        ratings = {(r.user_id, r.item_id): r.rating for r in L.read_rating_files(spark, path).collect()}
+        assert len(ratings) == 20000 and ratings[3, 3] == -1.0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -67,32 +67,38 @@ def test_sliding_maximum_example(spark):
     assert by_start == {-50: 9.0, -40: 9.0, -30: 9.0, -20: 9.0, -10: 9.0, 0: 9.0, 10: 4.0, 20: 4.0}
 
 
-def test_windows_survive_restart_and_flush_open_ones(spark, scratch):
-    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+def test_windows_go_on_after_a_stop(spark, scratch):
+    src, out, saved = (os.path.join(scratch, name) for name in ("src", "out", "saved"))
     base = 1704067200
     rows1 = [("s.txt", i + 1, _sensor(100, base + 7 * i, float(i % 5), i)) for i in range(40)]
     rows2 = [("s.txt", 100 + i, _sensor(100, base + 280 + 7 * i, float(i % 3), 100 + i)) for i in range(40)]
-    rows2.append(("s.txt", 999, _sensor(100, base + 3, 50.0, 999)))  # far behind the watermark
+    late = [("s.txt", 999, _sensor(100, base + 3, 50.0, 999))]  # far behind the watermark
 
-    def rows_of(folder):
-        readings, _ = L.scan_sensor(folder, keep=())
+    def rows_of(lines):
+        readings, _ = L.scan_sensor(lines, keep=())
         return readings.withColumn("event_time", F.timestamp_seconds("epoch_time"))
 
+    def run():
+        run_sliding_window(rows_of(line_stream(spark, src)), "event_time", ["station_id"], "solar_current", "max", "m", 60, 10, 60, out, saved)
+        return sorted(map(tuple, read_windows(spark, out, saved, ["station_id"], "m").collect()))
+
+    def exact():
+        rows = rows_of(spark.read.parquet(src)).where("seq_number <> 999")
+        return sorted(map(tuple, sliding_aggregate(rows, "event_time", ["station_id"], "solar_current", "max", "m", 60, 10, None).collect()))
+
     _write_lines(spark, src, rows1)
-    run_sliding_window(rows_of(line_stream(spark, src)), None, "event_time", ["station_id"],
-                       "solar_current", "max", "m", 60, 10, 60, out, os.path.join(out, "_ck"))
+    assert run() == exact()
+    assert run() == exact()  # nothing new: every window once, open ones too
     _write_lines(spark, src, rows2)
-    batch = rows_of(spark.read.parquet(src))
-    run_sliding_window(rows_of(line_stream(spark, src)), batch, "event_time", ["station_id"],
-                       "solar_current", "max", "m", 60, 10, 60, out, os.path.join(out, "_ck"))
-    got = read_windows(spark, out)
-    assert got.groupBy("window_start", "station_id").count().where("count > 1").count() == 0
-    exact = sliding_aggregate(batch, "event_time", ["station_id"], "solar_current", "max", "m", 60, 10, None)
-    late_windows = exact.where(F.col("window_start") <= F.timestamp_seconds(F.lit(base + 3)))
-    unaffected = exact.join(late_windows.select("window_start"), "window_start", "left_anti")
-    mine = {(r.window_start, r.m) for r in got.collect()}
-    assert {(r.window_start, r.m) for r in unaffected.collect()} <= mine
-    assert len(mine) == exact.count()
+    assert run() == exact()
+    _write_lines(spark, src, late)
+    assert run() == exact()
+
+
+def test_windows_of_a_table_without_valid_lines(spark, scratch):
+    _write_lines(spark, os.path.join(scratch, "sensor_lines.parquet"), [("s.txt", 1, "bad line")])
+    found = streams.stream_max_solar_current(spark, scratch)
+    assert found.columns == ["window_start", "window_end", "station_id", "max_solar_current"] and found.count() == 0
 
 
 def test_row_on_a_window_start_belongs_to_that_window(spark):

@@ -97,3 +97,12 @@ def test_approximate_counts_are_close(spark, sf001):
     exact = ops.distinct_vehicles(df).first()[0]
     approx = ops.approx_distinct_vehicles(df).first()[0]
     assert abs(approx - exact) <= 0.05 * exact
+
+
+def test_a_time_that_is_no_number_shows_in_every_statistic(spark):
+    import datetime as dt
+    start = dt.datetime(2013, 1, 1, 5)
+    table = spark.createDataFrame([("a", start, 5.0), ("a", start, float("nan")), ("b", start, 5.0)],
+                                  "medallion string, pickup_datetime timestamp_ntz, trip_time_in_secs double")
+    got = {r.medallion: str((r.min_secs, r.max_secs, r.total_secs)) for r in ops.trip_time_stats_by_hour(table).collect()}
+    assert got == {"a": "(nan, nan, nan)", "b": "(5.0, 5.0, 5.0)"}

@@ -2,7 +2,7 @@
 
 A layout lists, for each wanted field, its zero-based position and its type. A
 line is valid when the number of fields is within the layout's bounds and every
-typed field parses; this also rejects header lines, since their names do not
+field that is not optional parses; this also rejects header lines, since their names do not
 parse as numbers or times. Parsing is all built-in column expressions, so it
 runs inside whole-stage code generation.
 """
@@ -26,6 +26,7 @@ class Field:
     name: str
     pos: int
     kind: str  # string, int, bigint, double, decimal(p,s) or timestamp_ntz
+    optional: bool = False  # null when empty or unreadable, which rejects nothing
 
 
 @dataclass(frozen=True)
@@ -62,8 +63,9 @@ def parse_columns(parts: Column, layout: Layout) -> tuple[list[Column], Column]:
     count_ok = n >= F.lit(layout.min_fields)
     if layout.max_fields is not None:
         count_ok = count_ok & (n <= F.lit(layout.max_fields))
-    typed = [typed_value(F.get(parts, f.pos), f.kind) for f in layout.fields]
-    checks = [count_ok] + [c.isNotNull() for c in typed]
+    raw = [F.nullif(F.get(parts, f.pos), F.lit("")) if f.optional else F.get(parts, f.pos) for f in layout.fields]
+    typed = [typed_value(r, f.kind) for r, f in zip(raw, layout.fields)]
+    checks = [count_ok] + [c.isNotNull() for c, f in zip(typed, layout.fields) if not f.optional]
     valid = F.coalesce(reduce(lambda a, b: a & b, checks), F.lit(False))
     return [c.alias(f.name) for c, f in zip(typed, layout.fields)], valid
 

@@ -51,10 +51,9 @@ def _restrict(estimator_input: DataFrame, col: str, test: DataFrame, test_col: s
 def pearson_estimator(threshold: float = 0.1) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """User-based model on Pearson neighbours with ``similarity >= threshold``."""
     def fit(train: DataFrame, test: DataFrame) -> DataFrame:
-        neighbors = S.neighbors_by_threshold(S.user_pearson(train), threshold)
-        neighbors = _restrict(neighbors, "user_id", test, "user_id")
+        neighbors = S.neighbors_by_threshold(S.user_pearson(train, test), threshold)
         return R.user_based_estimates(_restrict(train, "item_id", test, "item_id"), neighbors,
-                                      R.rating_range(train))
+                                      R.rating_range(train), pairs=test)
     return fit
 
 
@@ -64,7 +63,7 @@ def llr_estimator(threshold: float = 0.1) -> Callable[[DataFrame, DataFrame], Da
         neighbors = S.neighbors_by_threshold(S.user_log_likelihood(train), threshold)
         neighbors = _restrict(neighbors, "user_id", test, "user_id")
         return R.user_based_estimates(_restrict(train, "item_id", test, "item_id"), neighbors,
-                                      R.rating_range(train))
+                                      R.rating_range(train), pairs=test)
     return fit
 
 
@@ -73,10 +72,20 @@ def item_estimator(edges: DataFrame | Callable[[DataFrame], DataFrame]) -> Calla
     def fit(train: DataFrame, test: DataFrame) -> DataFrame:
         e = edges(train) if callable(edges) else edges
         return R.item_based_estimates(_restrict(train, "user_id", test, "user_id"), e,
-                                      R.rating_range(train))
+                                      R.rating_range(train), pairs=test)
     return fit
 
 
+def estimate_pairs(train: DataFrame, pairs: DataFrame,
+                   models: dict[str, Callable[[DataFrame, DataFrame], DataFrame]]) -> DataFrame:
+    """``pairs`` (any list of different user_id and item_id, with other columns or none)
+    and each model's estimate under its name, null where its rule gives none."""
+    for name, model in models.items():
+        estimates = model(train, pairs).withColumnRenamed("score", name)
+        pairs = pairs.join(estimates, ["user_id", "item_id"], "left")
+    return pairs
+
+
 def evaluate_rmse(split: DataFrame, model: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Fit on ``is_train`` rows and score the others."""
     train = split.where("is_train").select("user_id", "item_id", "rating")

@@ -8,7 +8,7 @@ so no hour's rows ever meet in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.grid import cell_x, cell_y, in_grid
@@ -91,6 +91,19 @@ def hourly_cell_totals(lines: DataFrame) -> DataFrame:
                  F.sum("total_amount").cast("decimal(22,2)").alias("revenue")))
 
 
+def hourly_top_routes(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` routes with the most rides per hour of day, with their exact revenue.
+
+    A route leads from one cell to another or the same; ties go to the smallest cells.
+    """
+    cells = ["pickup_x", "pickup_y", "dropoff_x", "dropoff_y"]
+    routes = kept_fares(lines).groupBy(F.hour("pickup_datetime").alias("hour"), *cells).agg(
+        F.count(F.lit(1)).alias("n_rides"), F.sum("total_amount").cast("decimal(22,2)").alias("revenue"))
+    order = Window.partitionBy("hour").orderBy(F.desc("n_rides"), *cells)
+    return (routes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("hour", "rank", *cells, "n_rides", "revenue"))
+
+
 def hourly_hotspots(lines: DataFrame) -> DataFrame:
     """Per hour: the cell with most rides and the cell with most revenue.
 

@@ -108,3 +108,14 @@ SELECT CASE WHEN n_fields < 17 THEN 'too_few_fields'
        count(*) AS n_lines
 FROM fares GROUP BY 1
 """
+
+HOURLY_TOP_ROUTES_SQL = FARE_PARSE_SQL + """
+, routes AS (
+  SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour, px, py, dx, dy,
+         count(*) AS n_rides, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue
+  FROM fares WHERE valid AND total_amount > 0 AND in_grid GROUP BY ALL
+)
+SELECT hour, row_number() OVER (PARTITION BY hour ORDER BY n_rides DESC, px, py, dx, dy)::INT AS rank,
+       px AS pickup_x, py AS pickup_y, dx AS dropoff_x, dy AS dropoff_y, n_rides, revenue
+FROM routes QUALIFY rank <= 10
+"""

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidewater.operators.similarity import of_users
 from tidewater.operators.tiles import Product, pair_products
 from tidewater.session import materialize_if_costly
 from tidewater.sources.edges import both_directions
@@ -42,9 +43,16 @@ def _finish(sums: DataFrame, lo: float, hi: float) -> DataFrame:
                                  est.alias("score"))
 
 
+def _as_rows(pairs: DataFrame | None) -> DataFrame | None:
+    if pairs is None:
+        return None
+    return pairs.select(F.col("user_id").alias("row_l"), F.col("item_id").alias("row_r")).distinct()
+
+
 def user_based_estimates(ratings: DataFrame, neighbors: DataFrame, clamp: tuple[float, float],
-                         **grid) -> DataFrame:
-    """``(user_id, item_id, score)`` for every pair with an estimate.
+                         pairs: DataFrame | None = None, **grid) -> DataFrame:
+    """``(user_id, item_id, score)`` for every pair with an estimate, or for those of the
+    given ``pairs`` of user_id and item_id that have one.
 
     ``neighbors`` holds ``(user_id, neighbor_id, similarity)``; ``ratings`` are
     the neighbours' ratings. Items the user rated are not removed here. The
@@ -56,22 +64,24 @@ def user_based_estimates(ratings: DataFrame, neighbors: DataFrame, clamp: tuple[
                             F.col("similarity").alias("w"), F.abs("similarity").alias("a"))
     right = ratings.select(F.col("item_id").alias("row"), F.col("user_id").alias("key"),
                            F.col("rating").alias("r"))
-    sums = pair_products(left, right, [Product("num", "w", "r"), Product("den", "w", None), Product("weight", "a", None)], **grid)
+    sums = pair_products(left, right, [Product("num", "w", "r"), Product("den", "w", None), Product("weight", "a", None)],
+                         pairs=_as_rows(pairs), **grid)
     return _finish(sums, *clamp)
 
 
 def item_based_estimates(ratings: DataFrame, edges: DataFrame, clamp: tuple[float, float],
-                         **grid) -> DataFrame:
+                         pairs: DataFrame | None = None, **grid) -> DataFrame:
     """``(user_id, item_id, score)`` from a user's own ratings and item edges
-    ``(id_a, id_b, similarity)``, valid in both directions; the edges are
-    materialized first, as they are sized and then read."""
+    ``(id_a, id_b, similarity)``, valid in both directions; with ``pairs``, only for
+    these. The edges are materialized first, as they are sized and then read."""
     edges = materialize_if_costly(edges, "edges")
     left = ratings.select(F.col("user_id").alias("row"), F.col("item_id").alias("key"),
                           F.col("rating").alias("r"))
     directed = both_directions(edges)
     right = directed.select(F.col("dst").alias("row"), F.col("src").alias("key"),
                             F.col("similarity").alias("w"), F.abs("similarity").alias("a"))
-    sums = pair_products(left, right, [Product("num", "r", "w"), Product("den", None, "w"), Product("weight", None, "a")], **grid)
+    sums = pair_products(left, right, [Product("num", "r", "w"), Product("den", None, "w"), Product("weight", None, "a")],
+                         pairs=_as_rows(pairs), **grid)
     return _finish(sums, *clamp)
 
 
@@ -88,9 +98,10 @@ def recommend_user_based(ratings: DataFrame, neighbors: DataFrame, k: int = 10,
     return top_k(est, ratings, k)
 
 
-def recommend_item_based(ratings: DataFrame, edges: DataFrame, k: int = 10, **grid) -> DataFrame:
-    """Candidates are items that occur in the ratings and that the user has not rated."""
-    est = item_based_estimates(ratings, edges, rating_range(ratings), **grid)
+def recommend_item_based(ratings: DataFrame, edges: DataFrame, k: int = 10, users: DataFrame | None = None, **grid) -> DataFrame:
+    """Candidates are items that occur in the ratings and that the user has not rated.
+    ``users`` limits the lists, and the work, to the users in its column ``user_id``."""
+    est = item_based_estimates(of_users(ratings, users), edges, rating_range(ratings), **grid)
     rated_items = ratings.select("item_id").distinct()
     return top_k(est.join(rated_items, "item_id", "left_semi"), ratings, k)
 

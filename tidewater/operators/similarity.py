@@ -74,9 +74,18 @@ def self_pearson(e: DataFrame, **grid) -> DataFrame:
     return pearson_from_sums(sums.where(F.col("row_l") != F.col("row_r")))
 
 
-def user_pearson(ratings: DataFrame, **grid) -> DataFrame:
-    """Pearson correlation of every two users over co-rated items, both directions."""
-    return self_pearson(entries(ratings, "user_id", "item_id"), **grid).select(
+def of_users(table: DataFrame, users: DataFrame | None) -> DataFrame:
+    """The rows of the given users (column ``user_id``), or all rows."""
+    return table if users is None else table.join(users.select("user_id").distinct(), "user_id", "left_semi")
+
+
+def user_pearson(ratings: DataFrame, users: DataFrame | None = None, **grid) -> DataFrame:
+    """Pearson correlation of every two users over co-rated items, both directions; with
+    ``users``, of these with everyone, and nothing is computed for the others."""
+    e = entries(ratings, "user_id", "item_id")
+    pairs = self_pearson(e, **grid) if users is None else pearson_pairs(
+        entries(of_users(ratings, users), "user_id", "item_id"), e, **grid)
+    return pairs.select(
         F.col("row_l").alias("user_id"), F.col("row_r").alias("neighbor_id"), "similarity")
 
 

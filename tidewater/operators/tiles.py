@@ -37,6 +37,9 @@ from pyspark.sql import types as T
 ROWS_PER_BLOCK = 1024
 ENTRIES_PER_TILE = 2_000_000
 KEY_CHUNK = 2048
+#: A matrix product does this many times as much per second as sums over chosen pairs.
+PRODUCT_SPEED = 20
+PAIR_CHUNK = 2048
 
 
 @dataclass(frozen=True)
@@ -91,8 +94,13 @@ def _kernel(products: list[Product], left_attrs: list[str], right_attrs: list[st
         m[rows, keys] = values
         return m
 
+    speed, pair_chunk = PRODUCT_SPEED, PAIR_CHUNK
+
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({c: [] for c in out_cols})
+        wanted = None
+        if "_asked" in left:
+            wanted, left = left[left["_asked"]], left[~left["_asked"]]
         if left.empty or right.empty:
             return empty
         common = pd.Index(pd.unique(left["key"])).intersection(pd.Index(pd.unique(right["key"])))
@@ -103,8 +111,22 @@ def _kernel(products: list[Product], left_attrs: list[str], right_attrs: list[st
         lk = common.get_indexer(left["key"])
         rk = common.get_indexer(right["key"])
         nl, nr = len(lrows), len(rrows)
-        acc = {name: np.zeros((nl, nr)) for name, _, _ in specs}
-        co = np.zeros((nl, nr))
+        few = False
+        if wanted is not None:
+            i, j = pd.Index(lrows).get_indexer(wanted["row"]), pd.Index(rrows).get_indexer(wanted["_want"])
+            i, j = i[(i >= 0) & (j >= 0)], j[(i >= 0) & (j >= 0)]
+            few = speed * len(i) < nl * nr
+
+        def times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            """Sums over the columns of both for all pairs of rows, or for few wanted ones."""
+            if not few:
+                return a @ b.T
+            parts = [slice(p, p + pair_chunk) for p in range(0, len(i), pair_chunk)]
+            return np.concatenate([np.empty(0), *[np.einsum("pk,pk->p", a[i[p]], b[j[p]]) for p in parts]])
+
+        shape = len(i) if few else (nl, nr)
+        acc = {name: np.zeros(shape) for name, _, _ in specs}
+        co = np.zeros(shape)
         for start in range(0, len(common), chunk):
             stop = min(len(common), start + chunk)
             width = stop - start
@@ -116,15 +138,20 @@ def _kernel(products: list[Product], left_attrs: list[str], right_attrs: list[st
             r_ind = dense(nr, width, ri[rm], rk[rm] - start, 1.0)
             lv = {c: dense(nl, width, li[lm], lk[lm] - start, left[c].to_numpy(dtype=float)[lm]) for c in lcols}
             rv = {c: dense(nr, width, ri[rm], rk[rm] - start, right[c].to_numpy(dtype=float)[rm]) for c in rcols}
-            co += l_ind @ r_ind.T
+            co += times(l_ind, r_ind)
             for name, lc, rc in specs:
                 a = l_ind if lc is None else lv[lc]
                 b = r_ind if rc is None else rv[rc]
-                acc[name] += a @ b.T
-        i, j = np.nonzero(co > 0)
-        out = {"row_l": lrows[i], "row_r": rrows[j], "n_shared": co[i, j]}
+                acc[name] += times(a, b)
+        if wanted is None:
+            i, j = np.nonzero(co > 0)
+        if not few:
+            co, acc = co[i, j], {name: sums[i, j] for name, sums in acc.items()}
+        found = co > 0
+        i, j = i[found], j[found]
+        out = {"row_l": lrows[i], "row_r": rrows[j], "n_shared": co[found]}
         for name, _, _ in specs:
-            out[name] = acc[name][i, j]
+            out[name] = acc[name][found]
         for a in left_attrs:
             out[f"l_{a}"] = left.groupby("row")[a].first().reindex(lrows).to_numpy()[i]
         for a in right_attrs:
@@ -138,9 +165,10 @@ def pair_products(left: DataFrame, right: DataFrame, products: list[Product],
                   left_attrs: tuple[str, ...] = (), right_attrs: tuple[str, ...] = (),
                   grid: tuple[int, int, int] | None = None,
                   rows_per_block: int = ROWS_PER_BLOCK, entries_per_tile: int = ENTRIES_PER_TILE,
-                  key_chunk: int = KEY_CHUNK) -> DataFrame:
+                  key_chunk: int = KEY_CHUNK, pairs: DataFrame | None = None) -> DataFrame:
     """``(row_l, row_r, n_shared, <products>, l_<attr>…, r_<attr>…)`` for every pair
-    of rows sharing at least one key.
+    of rows sharing at least one key, or for those of them that are among ``pairs``,
+    a table of different ``(row_l, row_r)``.
 
     ``n_shared`` counts shared keys; each product sums over them. Row
     attributes are per-row constants carried to the output.
@@ -165,6 +193,13 @@ def pair_products(left: DataFrame, right: DataFrame, products: list[Product],
     rt = right.select(*[F.col(c).alias(c) for c in rcols],
                       _fanout(bi).alias("_i"), _block(F.col("row"), bj, "r").alias("_j"),
                       _block(F.col("key"), bk, "k").alias("_k"))
+    if pairs is not None:
+        # each wanted pair goes to the tiles of its two blocks, among the left entries
+        empty = [F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols if c not in ("row", "key")]
+        asked = pairs.select(F.col("row_l").cast(row_type).alias("row"), F.lit(0).cast(left.schema["key"].dataType).alias("key"), *empty,
+                             _block(F.col("row_l").cast(row_type), bi, "l").alias("_i"), _block(F.col("row_r").cast(rrow_type), bj, "r").alias("_j"),
+                             _fanout(bk).alias("_k"), F.col("row_r").cast(rrow_type).alias("_want"), F.lit(True).alias("_asked"))
+        lt = lt.withColumn("_want", F.lit(0).cast(rrow_type)).withColumn("_asked", F.lit(False)).unionByName(asked)
     kernel = _kernel(products, list(left_attrs), list(right_attrs), schema.names, key_chunk)
     out = (lt.groupBy("_i", "_j", "_k").cogroup(rt.groupBy("_i", "_j", "_k"))
            .applyInPandas(kernel, schema))

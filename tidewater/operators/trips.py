@@ -77,9 +77,11 @@ def vehicle_trip_time_stats(trips: DataFrame) -> DataFrame:
 
 
 def trip_time_stats_by_hour(trips: DataFrame) -> DataFrame:
-    """Trip-time statistics per hour of day of the pickup and vehicle, all dates pooled."""
-    by_hour = trips.withColumn("hour", F.hour("pickup_datetime"))
-    return _time_stats(by_hour, ["hour", "medallion"])
+    """Trip-time statistics per hour of day of the pickup and vehicle, all dates pooled.
+    All three are NaN where one of the times is."""
+    stats = _time_stats(trips.withColumn("hour", F.hour("pickup_datetime")), ["hour", "medallion"])
+    # NaN is the largest value, so the smallest one doesn't show it
+    return stats.withColumn("min_secs", F.when(F.isnan("max_secs"), F.col("max_secs")).otherwise(F.col("min_secs")))
 
 
 def trip_time_stats_by_class(trips: DataFrame) -> DataFrame:

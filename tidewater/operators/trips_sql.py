@@ -37,7 +37,8 @@ FROM taxi_trips WHERE trip_time_in_secs IS NOT NULL GROUP BY medallion
 """
 
 TRIP_TIME_STATS_BY_HOUR_SQL = """
-SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour, medallion, min(trip_time_in_secs) AS min_secs,
+SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour, medallion,
+       if(bool_or(isnan(trip_time_in_secs)), 'NaN'::DOUBLE, min(trip_time_in_secs)) AS min_secs,
        max(trip_time_in_secs) AS max_secs, sum(trip_time_in_secs) AS total_secs
 FROM taxi_trips WHERE trip_time_in_secs IS NOT NULL GROUP BY ALL
 """

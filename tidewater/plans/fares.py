@@ -50,6 +50,11 @@ def hourly_cell_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.hourly_cell_totals(fare_lines(spark, tables_dir))
 
 
+def hourly_top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most travelled routes between grid cells per pickup hour of day."""
+    return ops.hourly_top_routes(fare_lines(spark, tables_dir))
+
+
 def hourly_hotspots(spark: SparkSession, tables_dir: str, log_path: str | None = None,
                     mode: str = WRITE_MODE) -> DataFrame:
     """Busiest and top-earning pickup cell per hour of day.

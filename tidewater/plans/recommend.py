@@ -8,11 +8,13 @@ from it and read it several times.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import evaluate as E
 from tidewater.operators import recommend as R
 from tidewater.operators import similarity as S
 from tidewater.operators import text_similarity as X
+from tidewater.operators.factors import factor_estimates
 from tidewater.plans.text import write_content_similarity
 from tidewater.session import fresh_output, materialize, read_table
 from tidewater.sources.edges import write_edges, read_edges
@@ -124,3 +126,35 @@ def evaluate_hybrid_rmse_fit_on_all(spark: SparkSession, tables_dir: str) -> Dat
     ratings = _ratings(spark, tables_dir)
     edges = materialize(_blend(spark, tables_dir, ratings))
     return E.evaluate_rmse(_split(ratings), E.item_estimator(edges))
+
+
+def estimate_given_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content-based and Pearson estimates for every held-out rating."""
+    split = _split(_ratings(spark, tables_dir))
+    train, test = (split.where(F.col("is_train") == kept).drop("is_train") for kept in (True, False))
+    return E.estimate_pairs(train, test, {"content_estimate": E.item_estimator(_content_edges(spark, tables_dir)),
+                                          "pearson_estimate": E.pearson_estimator(0.1)})
+
+
+def active_users(events: DataFrame, hours: int = 168) -> DataFrame:
+    """Users with a rating less than ``hours`` before the latest one."""
+    latest = events.agg(F.max("rated_at")).first()[0]
+    return events.where(F.col("rated_at") > F.lit(latest) - F.make_dt_interval(hours=F.lit(hours))).select("user_id").distinct()
+
+
+def recommend_for_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both recommenders' top ten for users who rated something in the last seven days."""
+    users = materialize(active_users(read_table(spark, tables_dir, "user_ratings")), "active-users")
+    ratings = _ratings(spark, tables_dir)
+    neighbors = S.neighbors_by_threshold(S.user_pearson(ratings, users), 0.1)
+    lists = {"content": R.recommend_item_based(ratings, _content_edges(spark, tables_dir), k=10, users=users),
+             "pearson": R.recommend_user_based(ratings, neighbors, k=10)}
+    content, pearson = (df.select(F.lit(name).alias("model"), "user_id", "rank", "item_id", "score") for name, df in lists.items())
+    return content.unionByName(pearson)
+
+
+def factor_model_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latent-factor estimates for every held-out rating."""
+    split = _split(_ratings(spark, tables_dir))
+    train, test = (split.where(F.col("is_train") == kept).drop("is_train") for kept in (True, False))
+    return factor_estimates(train, test)

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import fresh_output, read_table
+from tidewater.session import fresh_output
 from tidewater.sources import lines as L
 from tidewater.streaming.ingest import start_ingest
 from tidewater.streaming.sources import line_stream
@@ -62,11 +62,10 @@ def stream_min_ozone(spark: SparkSession, tables_dir: str, out_path: str | None
     """Sliding 45-second minimum ozone per station (longitude, latitude), event time."""
     target = out_path or fresh_output(spark, "min-ozone")
     size, slide = OZONE_WINDOW
-    run_sliding_window(_ozone_rows(_table_stream(spark, tables_dir, "pollution_lines")),
-                       _ozone_rows(read_table(spark, tables_dir, "pollution_lines")),
-                       "event_time", ["longitude", "latitude"], "ozone", "min", "min_ozone",
-                       size, slide, size, target, os.path.join(target, "_checkpoints"))
-    return read_windows(spark, target).select(
+    keys, closed, saved = ["longitude", "latitude"], os.path.join(target, "closed"), os.path.join(target, "_checkpoints")
+    run_sliding_window(_ozone_rows(_table_stream(spark, tables_dir, "pollution_lines")), "event_time", keys,
+                       "ozone", "min", "min_ozone", size, slide, size, closed, saved)
+    return read_windows(spark, closed, saved, keys, "min_ozone").select(
         utc_wall_time(F.col("window_start")).alias("window_start"),
         utc_wall_time(F.col("window_end")).alias("window_end"), "longitude", "latitude", "min_ozone")
 
@@ -75,12 +74,10 @@ def stream_max_solar_current(spark: SparkSession, tables_dir: str, out_path: str
     """Sliding 60-second maximum solar current per station, event time (epoch seconds)."""
     target = out_path or fresh_output(spark, "max-solar")
     size, slide = SOLAR_WINDOW
-    run_sliding_window(_solar_rows(_table_stream(spark, tables_dir, "sensor_lines")),
-                       _solar_rows(read_table(spark, tables_dir, "sensor_lines")),
-                       "event_time", ["station_id"], "solar_current", "max", "max_solar_current",
-                       size, slide, size, target, os.path.join(target, "_checkpoints"))
-    return read_windows(spark, target).select("window_start", "window_end", "station_id",
-                                              "max_solar_current")
+    keys, closed, saved = ["station_id"], os.path.join(target, "closed"), os.path.join(target, "_checkpoints")
+    run_sliding_window(_solar_rows(_table_stream(spark, tables_dir, "sensor_lines")), "event_time", keys,
+                       "solar_current", "max", "max_solar_current", size, slide, size, closed, saved)
+    return read_windows(spark, closed, saved, keys, "max_solar_current")
 
 
 def stream_min_ozone_arrival_time(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ way; their layouts below are positional and are never inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,16 +55,16 @@ SENSOR_LAYOUT = Layout(sep=" ", min_fields=19, max_fields=19, fields=tuple(
 
 # Trip CSV: 14 comma fields; its header line fails validation.
 TRIP_LAYOUT = Layout(sep=",", min_fields=14, max_fields=14, fields=(
-    Field("medallion", 0, "string"),
-    Field("hack_license", 1, "string"),
-    Field("vendor_id", 2, "string"),
-    Field("rate_code", 3, "string"),
-    Field("store_and_fwd_flag", 4, "string"),
-    Field("pickup_datetime", 5, "timestamp_ntz"),
-    Field("dropoff_datetime", 6, "timestamp_ntz"),
+    Field("medallion", 0, "string", optional=True),
+    Field("hack_license", 1, "string", optional=True),
+    Field("vendor_id", 2, "string", optional=True),
+    Field("rate_code", 3, "string", optional=True),
+    Field("store_and_fwd_flag", 4, "string", optional=True),
+    Field("pickup_datetime", 5, "timestamp_ntz", optional=True),
+    Field("dropoff_datetime", 6, "timestamp_ntz", optional=True),
     Field("passenger_count", 7, "int"),
     Field("trip_time_in_secs", 8, "double"),
-    Field("trip_distance", 9, "double"),
+    Field("trip_distance", 9, "double", optional=True),
     Field("pickup_longitude", 10, "double"),
     Field("pickup_latitude", 11, "double"),
     Field("dropoff_longitude", 12, "double"),
@@ -74,16 +74,16 @@ TRIP_LAYOUT = Layout(sep=",", min_fields=14, max_fields=14, fields=(
 # Death certificates: 22 or more comma fields; these seven are read.
 DEATH_LAYOUT = Layout(sep=",", min_fields=22, fields=(
     Field("month_of_death", 5, "int"),
-    Field("sex", 6, "string"),
+    Field("sex", 6, "string", optional=True),
     Field("age", 8, "int"),
-    Field("marital_status", 15, "string"),
+    Field("marital_status", 15, "string", optional=True),
     Field("day_of_week", 16, "int"),
     Field("manner_of_death", 19, "int"),
-    Field("autopsy", 21, "string"),
+    Field("autopsy", 21, "string", optional=True),
 ))
 
 # Baby names: id, name, year, gender, state, count.
-BABY_NAME_LAYOUT = Layout(sep=",", min_fields=6, max_fields=6, fields=(
+BABY_NAME_LAYOUT = Layout(sep=",", min_fields=6, fields=(
     Field("id", 0, "bigint"),
     Field("name", 1, "string"),
     Field("year", 2, "int"),
@@ -103,20 +103,31 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
+def read_text_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """``(file_name, block, row, line)`` for every line of raw text files of any size.
+
+    A large file is read by several tasks, each taking a ``block`` of it. Inside a file,
+    lines are in the order of ``block`` (where it begins) and ``row``.
+    ``glob`` keeps only matching file names (for example ``*.csv``).
+    """
+    reader = spark.read.option("pathGlobFilter", glob) if glob else spark.read
+    return reader.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
+
+
 def read_text_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Read raw text files into a line table; one task per file keeps line order.
+    """Read raw text files into a line table, whose line numbers count from 1 in each file.
 
-    ``glob`` keeps only matching file names (for example ``*.csv``). Line
-    numbers count from 1 within each file.
+    Large files are read by several tasks. The lines of every block are counted first,
+    so that each task knows the number of its first line.
     """
-    reader = spark.read.option("wholetext", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    whole = reader.text(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
-    lines = F.split(F.regexp_replace("value", r"(\r\n|\r|\n)\z", ""), r"\r\n|\r|\n", -1)
-    return (whole.where(F.length("value") > 0)
-            .select("file_name", F.posexplode(lines).alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+    rows = read_text_lines(spark, path, glob)
+    blocks = rows.groupBy("file_name", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("file_name").orderBy("block")) - F.col("n")
+    shifts = blocks.select("file_name", "block", (earlier - F.col("first") + 1).alias("shift"))
+    return rows.join(shifts, ["file_name", "block"]).select(
+        "file_name", (F.col("row") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 
 def in_scope(file_name: Column, suffix: str) -> Column:
@@ -166,14 +177,36 @@ def scan_baby_names(lines: DataFrame, keep: tuple[str, ...] = LINE_KEYS) -> tupl
     return scan_layout(lines, BABY_NAME_LAYOUT, keep)
 
 
-def scan_ratings(lines: DataFrame, sep: str = ",") -> DataFrame:
+def scan_ratings(lines: DataFrame, sep: str = ",", order: tuple[str, ...] = LINE_KEYS) -> DataFrame:
     """Rating triples ``user,item,rating`` (``sep`` may be a regex such as ``\\t+``).
 
-    When a (user, item) pair repeats, the last line wins: the latest file in
-    name order, then the highest line number.
+    When a (user, item) pair repeats, the last line wins. ``order`` names the columns that
+    order the lines: by default the file name, then the line number.
     """
     layout = Layout(sep=sep, min_fields=3, max_fields=3, fields=(
         Field("user_id", 0, "bigint"), Field("item_id", 1, "bigint"), Field("rating", 2, "double")))
-    good, _ = scan_layout(lines, layout, keep=LINE_KEYS)
-    last = F.max_by(F.col("rating"), F.struct("file_name", "line_no")).alias("rating")
+    good, _ = scan_layout(lines, layout, keep=order)
+    last = F.max_by(F.col("rating"), F.struct(*order)).alias("rating")
     return good.groupBy("user_id", "item_id").agg(last)
+
+
+def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
+    """Trips from comma-separated files of any size; header lines and lines without a
+    readable passenger count, trip time or coordinate give no row."""
+    return scan_trips(read_text_lines(spark, path), keep=())[0]
+
+
+def read_death_files(spark: SparkSession, path: str) -> DataFrame:
+    """The seven fields that the mortality jobs read, from certificate files of any size."""
+    return scan_deaths(read_text_lines(spark, path), keep=())[0]
+
+
+def read_baby_name_files(spark: SparkSession, path: str) -> DataFrame:
+    """Birth counts from comma-separated files of any size. Names keep case and spaces."""
+    return scan_baby_names(read_text_lines(spark, path), keep=())[0]
+
+
+def read_rating_files(spark: SparkSession, path: str, sep: str = r"\t+") -> DataFrame:
+    """One rating per user and item from text files of any size: that of the last line,
+    by file name and then by position in the file."""
+    return scan_ratings(read_text_lines(spark, path), sep, order=("file_name", "block", "row"))

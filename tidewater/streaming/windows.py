@@ -5,21 +5,18 @@ whole multiples of ``slide`` since the epoch. The watermark delay bounds the
 state a stream keeps: a window is appended once the watermark passes its end,
 and rows older than the watermark may be dropped.
 
-A bounded input leaves the last windows open when it ends, because no later
-row moves the watermark past them. ``run_sliding_window`` therefore finishes a
-bounded run by computing exactly those windows in batch from the same rows and
-writing them beside the stream's output; the two parts never overlap.
+A bounded input leaves the last windows open when it ends, because no later row moves the
+watermark past them. Their values so far are in the state that the stream has saved, and
+``read_windows`` takes them from there. Nothing is written for a window before it closes, so
+a run that goes on later neither loses nor repeats one.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 AGGREGATES: dict[str, Callable[[Column], Column]] = {"min": F.min, "max": F.max}
 
@@ -46,53 +43,36 @@ def sliding_aggregate(rows: DataFrame, time_col: str, keys: list[str], value: st
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, out))
 
 
-def _with_partition(windows: DataFrame) -> DataFrame:
-    """Add the folder key and gather each window end's rows into one task, so
-    every window-end folder gets one file rather than one per task."""
-    return windows.withColumn("end_s", F.unix_seconds("window_end")).repartition("end_s")
+def run_sliding_window(stream_rows: DataFrame, time_col: str, keys: list[str], value: str, how: str, out: str,
+                       size_s: int, slide_s: int, watermark_s: int, out_path: str, checkpoint: str) -> None:
+    """Run the windowed aggregate over the input that is there, and stop.
 
-
-def run_sliding_window(stream_rows: DataFrame, batch_rows: DataFrame | None, time_col: str,
-                       keys: list[str], value: str, how: str, out: str, size_s: int, slide_s: int,
-                       watermark_s: int, out_path: str, checkpoint: str) -> None:
-    """Run the windowed aggregate over a bounded stream to completion.
-
-    Closed windows are appended to ``out_path/closed`` (one folder per window
-    end) with a checkpoint, so a restart neither loses nor repeats windows.
-    When ``batch_rows`` (the same rows read as a batch) is given, the windows
-    still open at the end are computed from it into ``out_path/open``.
+    Closed windows are appended to ``out_path``, one folder per window end, with a
+    checkpoint. Started again with the same paths, it goes on where it stopped.
     """
     windows = sliding_aggregate(stream_rows, time_col, keys, value, how, out, size_s, slide_s, watermark_s)
-    query = (_with_partition(windows).writeStream.format("parquet").outputMode("append")
-             .option("path", os.path.join(out_path, "closed"))
-             .option("checkpointLocation", os.path.join(checkpoint, "closed"))
-             .partitionBy("end_s").trigger(availableNow=True).start())
-    query.awaitTermination()
-    if batch_rows is None:
-        return
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    watermark = (dt.datetime.fromisoformat(mark.replace("Z", "+00:00")) if mark
-                 else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
-    cut = F.timestamp_seconds(F.lit(int(watermark.timestamp())))
-    recent = batch_rows.where(F.col(time_col) >= cut - F.expr(f"INTERVAL {size_s} SECONDS"))
-    still_open = sliding_aggregate(recent, time_col, keys, value, how, out, size_s, slide_s, None)
-    (_with_partition(still_open.where(F.col("window_end") > cut))
-     .write.mode("append").partitionBy("end_s").parquet(os.path.join(out_path, "open")))
-
-
-def read_windows(spark: SparkSession, out_path: str) -> DataFrame:
-    """All windows written by ``run_sliding_window``: closed and flushed ones."""
-    parts = []
-    for sub in ("closed", "open"):
-        try:
-            parts.append(spark.read.parquet(os.path.join(out_path, sub)).drop("end_s"))
-        except AnalysisException:
-            continue  # nothing was written there
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # each window end has one writer, so its folder gets one file
+    tasks = int(stream_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_end = windows.withColumn("end_s", F.unix_seconds("window_end")).repartition(tasks, "end_s")
+    (by_end.writeStream.format("parquet").outputMode("append").option("path", out_path)
+     .option("checkpointLocation", checkpoint).partitionBy("end_s").trigger(availableNow=True).start().awaitTermination())
+
+
+def open_windows(spark: SparkSession, checkpoint: str, keys: list[str], out: str) -> DataFrame:
+    """The windows that a stopped stream has not closed yet, with their values so far."""
+    spark.streams  # sets up what the reader of saved states needs
+    state = spark.read.format("statestore").load(checkpoint)
+    window, value = state.schema["key"].dataType.names[0], state.schema["value"].dataType.names[0]
+    names = state.schema["key"].dataType.names[1:]
+    return state.select(F.col("key")[window]["start"].alias("window_start"), F.col("key")[window]["end"].alias("window_end"),
+                        *[F.col("key")[n].alias(k) for n, k in zip(names, keys)], F.col("value")[value].alias(out))
+
+
+def read_windows(spark: SparkSession, out_path: str, checkpoint: str, keys: list[str], out: str) -> DataFrame:
+    """All windows of ``run_sliding_window``: the closed ones, and those still open."""
+    still_open = open_windows(spark, checkpoint, keys, out)
+    closed = spark.read.schema(still_open.schema).parquet(out_path).select(still_open.columns)
+    return closed.unionByName(still_open)
 
 
 def run_arrival_window(stream_rows: DataFrame, keys: list[str], value: str, how: str, out: str,
