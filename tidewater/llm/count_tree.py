@@ -12,9 +12,9 @@ import numpy as np
 
 GROUPS = 64
 LEAF = 32
-#: Tokens in a group on average, at most, where two points are compared closely. Unrelated
-#: sets would share ever more of their counts if groups held more.
-PER_GROUP = 4
+#: Groups for each token, at least, where two points are compared closely. With few groups,
+#: tokens that two sets don't share would often count as shared.
+PER_TOKEN = 2
 #: Counts that are compared at once.
 CHUNK = 1 << 22
 
@@ -53,13 +53,13 @@ def near_pairs(counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray
 
 def fine_counts(tokens: np.ndarray) -> np.ndarray:
     """Counts in as many groups as the set needs, a power of two times ``GROUPS``."""
-    groups = max(GROUPS, 1 << (len(tokens) // PER_GROUP).bit_length())
+    groups = max(GROUPS, 1 << (len(tokens) * PER_TOKEN).bit_length())
     return np.bincount((tokens & (groups - 1)).astype(np.int64), minlength=groups)
 
 
 def folded(counts: np.ndarray, groups: int) -> np.ndarray:
     """The same tokens counted in fewer groups."""
-    return counts.reshape(-1, groups).sum(axis=0)
+    return counts if len(counts) == groups else counts.reshape(-1, groups).sum(axis=0, dtype=np.uint32)
 
 
 def shared_at_most(points: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
