@@ -6,6 +6,7 @@ each different word is encoded once and its ids are copied to all its places.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import sys
 import zlib
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.words import WHITE_SPACE, Words, blocks, byte_set
 
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 1_000_000
 #: Text for one task at most.
 TASK_BYTES = 32 << 20
 ASCII_LETTERS = byte_set((0x41, 0x5A), (0x61, 0x7A))
@@ -90,6 +91,15 @@ def worker_encoder(tokenizer_file: str) -> WordEncoder:
     return kept[tokenizer_file]
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, which a waiting Python process would keep
+    from whatever its executor runs next."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def encoding_tasks(docs: DataFrame, text_col: str) -> int:
     """Tasks for ``TASK_BYTES`` of text each, and for all cores if there are more."""
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0]
@@ -103,6 +113,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         for part in blocks(batches):
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(encoder.encode(part.column("text"))[1])],
                                              names=["id", "n_tokens"])
+        return_memory()
 
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).coalesce(encoding_tasks(docs, text_col))
@@ -137,6 +148,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 [part.column("part"), part.column("id"), pa.array(before + offsets[:-1].astype(np.int64)), pa.array(counts + 1),
                  pa.ListArray.from_arrays(offsets, pa.array(ids))], names=["part", "id", "before", "n_tokens", "ids"])
             before += len(ids)
+        return_memory()
 
     id_type = docs.schema[id_col].dataType.simpleString()
     ordered = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
