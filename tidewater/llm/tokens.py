@@ -7,6 +7,7 @@ each different word is encoded once and its ids are copied to all its places.
 from __future__ import annotations
 
 import ctypes
+import gc
 import os
 import sys
 import zlib
@@ -93,7 +94,8 @@ def worker_encoder(tokenizer_file: str) -> WordEncoder:
 
 def return_memory() -> None:
     """Give freed memory back to the system, which a waiting Python process would keep
-    from whatever its executor runs next."""
+    from whatever its executor runs next. What earlier tasks left behind goes too."""
+    gc.collect()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
@@ -109,10 +111,11 @@ def encoding_tasks(docs: DataFrame, text_col: str) -> int:
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``<id_col>`` and ``n_tokens`` of every row; null and empty texts have none."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer_file)
+        encoder = WordEncoder(tokenizer_file)
         for part in blocks(batches):
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(encoder.encode(part.column("text"))[1])],
                                              names=["id", "n_tokens"])
+        del encoder
         return_memory()
 
     id_type = docs.schema[id_col].dataType.simpleString()
