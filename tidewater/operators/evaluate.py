@@ -51,7 +51,7 @@ def _restrict(estimator_input: DataFrame, col: str, test: DataFrame, test_col: s
 def pearson_estimator(threshold: float = 0.1) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """User-based model on Pearson neighbours with ``similarity >= threshold``."""
     def fit(train: DataFrame, test: DataFrame) -> DataFrame:
-        neighbors = S.neighbors_by_threshold(S.user_pearson(train, test), threshold)
+        neighbors = S.user_pearson(train, test, at_least=threshold)
         return R.user_based_estimates(_restrict(train, "item_id", test, "item_id"), neighbors,
                                       R.rating_range(train), pairs=test)
     return fit
@@ -138,9 +138,8 @@ def precision_recall(ratings: DataFrame, at: int = 2, threshold: float = 0.5) ->
     users = relevant.select("user_id").distinct()
     reduced = (ratings.join(users, "user_id", "left_semi")
                .join(relevant, ["user_id", "item_id"], "left_anti"))
-    sims = S.pearson_pairs(S.entries(reduced, "user_id", "item_id"), S.entries(ratings, "user_id", "item_id"))
-    neighbors = (sims.where(F.col("similarity") >= threshold)
-                 .select(F.col("row_l").alias("user_id"), F.col("row_r").alias("neighbor_id"), "similarity"))
+    sims = S.pearson_pairs(S.entries(reduced, "user_id", "item_id"), S.entries(ratings, "user_id", "item_id"), at_least=threshold)
+    neighbors = (sims.select(F.col("row_l").alias("user_id"), F.col("row_r").alias("neighbor_id"), "similarity"))
     est = R.user_based_estimates(ratings, neighbors, R.rating_range(ratings))
     recs = R.top_k(est, reduced, at)
     hits = recs.join(relevant.withColumn("hit", F.lit(1)), ["user_id", "item_id"], "left")

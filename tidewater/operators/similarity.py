@@ -19,11 +19,13 @@ exact; a pair whose variance factor is zero has no row. Log-likelihood
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidewater.operators.tiles import Product, pair_products, self_pair_products
+from tidewater.operators.tiles import Keep, Product, pair_products, self_pair_products
 
 HUNDREDTHS = 100.0
 
@@ -36,6 +38,50 @@ PEARSON_PRODUCTS = [
 PEARSON_MIRROR = {"sx": "sy", "sy": "sx", "sxx": "syy", "syy": "sxx", "sxy": "sxy"}
 
 
+# Tasks drop unwanted pairs by the same formulas; what lies this close to a limit stays for
+# the exact test that follows.
+SLACK = 1e-9
+
+
+def _reaching(at_least: float) -> Keep:
+    """Pairs whose correlation may reach ``at_least``."""
+    lowest = at_least - SLACK
+
+    def keep(p: pd.DataFrame) -> np.ndarray:
+        n, sx, sy = (p[c].to_numpy(dtype=float) for c in ("n_shared", "sx", "sy"))
+        vx, vy = n * p["sxx"].to_numpy(dtype=float) - sx * sx, n * p["syy"].to_numpy(dtype=float) - sy * sy
+        varied = (vx > 0) & (vy > 0)
+        r = (n * p["sxy"].to_numpy(dtype=float) - sx * sy) / np.sqrt(np.where(varied, vx * vy, 1.0))
+        return varied & (np.clip(r, -1.0, 1.0) >= lowest)
+
+    return keep
+
+
+def _nearest_in_task(n: int, n_keys: int) -> Keep:
+    """Pairs that may be among the ``n`` most alike of their left row, by log-likelihood."""
+    slack = SLACK
+
+    def entropy(*ks: np.ndarray) -> np.ndarray:
+        def xlogx(k):
+            return np.where(k > 0, k * np.log(np.where(k > 0, k, 1.0)), 0.0)
+        return xlogx(sum(ks)) - sum(xlogx(k) for k in ks)
+
+    def keep(p: pd.DataFrame) -> np.ndarray:
+        row, k11 = p["row_l"].to_numpy(), p["n_shared"].to_numpy(dtype=float)
+        k12, k21 = p["l_cnt"].to_numpy(dtype=float) - k11, p["r_cnt"].to_numpy(dtype=float) - k11
+        k22 = n_keys - k11 - k12 - k21
+        llr = 2.0 * (entropy(k11 + k12, k21 + k22) + entropy(k11 + k21, k12 + k22) - entropy(k11, k12, k21, k22))
+        alike = np.where(row == p["row_r"].to_numpy(), -1.0, 1.0 - 1.0 / (1.0 + np.maximum(llr, 0.0)))
+        order = np.lexsort((-alike, row))
+        _, first, size = np.unique(row[order], return_index=True, return_counts=True)
+        last = alike[order][first + np.minimum(size, n) - 1]
+        wanted = np.empty(len(row), dtype=bool)
+        wanted[order] = alike[order] >= np.repeat(last, size) - slack
+        return wanted
+
+    return keep
+
+
 def dedup_ratings(events: DataFrame) -> DataFrame:
     """One current rating per (user, item): the latest ``rated_at`` wins, and at
     equal times the larger rating. Partial-then-final, so a heavy rater is
@@ -62,16 +108,22 @@ def pearson_from_sums(sums: DataFrame) -> DataFrame:
     return sums.where((vx > 0) & (vy > 0)).select("row_l", "row_r", r.alias("similarity"))
 
 
-def pearson_pairs(left: DataFrame, right: DataFrame, **grid) -> DataFrame:
-    """``(row_l, row_r, similarity)`` between tile entries of two sides."""
-    sums = pair_products(left, right, PEARSON_PRODUCTS, **grid)
-    return pearson_from_sums(sums.where(F.col("row_l") != F.col("row_r")))
+def _limited(pairs: DataFrame, at_least: float | None) -> DataFrame:
+    return pairs if at_least is None else pairs.where(F.col("similarity") >= at_least)
+
 
+def pearson_pairs(left: DataFrame, right: DataFrame, at_least: float | None = None, **grid) -> DataFrame:
+    """``(row_l, row_r, similarity)`` between tile entries of two sides, ``at_least`` so alike."""
+    keep = None if at_least is None else _reaching(at_least)
+    sums = pair_products(left, right, PEARSON_PRODUCTS, keep=keep, **grid)
+    return _limited(pearson_from_sums(sums.where(F.col("row_l") != F.col("row_r"))), at_least)
 
-def self_pearson(e: DataFrame, **grid) -> DataFrame:
+
+def self_pearson(e: DataFrame, at_least: float | None = None, **grid) -> DataFrame:
     """Pearson between every two rows of one entry table (symmetric grid)."""
-    sums = self_pair_products(e, PEARSON_PRODUCTS, mirror=PEARSON_MIRROR, **grid)
-    return pearson_from_sums(sums.where(F.col("row_l") != F.col("row_r")))
+    keep = None if at_least is None else _reaching(at_least)
+    sums = self_pair_products(e, PEARSON_PRODUCTS, mirror=PEARSON_MIRROR, keep=keep, **grid)
+    return _limited(pearson_from_sums(sums.where(F.col("row_l") != F.col("row_r"))), at_least)
 
 
 def of_users(table: DataFrame, users: DataFrame | None) -> DataFrame:
@@ -79,12 +131,13 @@ def of_users(table: DataFrame, users: DataFrame | None) -> DataFrame:
     return table if users is None else table.join(users.select("user_id").distinct(), "user_id", "left_semi")
 
 
-def user_pearson(ratings: DataFrame, users: DataFrame | None = None, **grid) -> DataFrame:
+def user_pearson(ratings: DataFrame, users: DataFrame | None = None, at_least: float | None = None, **grid) -> DataFrame:
     """Pearson correlation of every two users over co-rated items, both directions; with
-    ``users``, of these with everyone, and nothing is computed for the others."""
+    ``users``, of these with everyone, and nothing is computed for the others. With
+    ``at_least``, only correlations that reach it, and the rest don't leave their tasks."""
     e = entries(ratings, "user_id", "item_id")
-    pairs = self_pearson(e, **grid) if users is None else pearson_pairs(
-        entries(of_users(ratings, users), "user_id", "item_id"), e, **grid)
+    pairs = self_pearson(e, at_least, **grid) if users is None else pearson_pairs(
+        entries(of_users(ratings, users), "user_id", "item_id"), e, at_least, **grid)
     return pairs.select(
         F.col("row_l").alias("user_id"), F.col("row_r").alias("neighbor_id"), "similarity")
 
@@ -117,11 +170,13 @@ def log_likelihood_similarity(k11: Column, k12: Column, k21: Column, k22: Column
     return F.lit(1.0) - F.lit(1.0) / (F.lit(1.0) + llr)
 
 
-def llr_pairs(e: DataFrame, n_keys: int, **grid) -> DataFrame:
+def llr_pairs(e: DataFrame, n_keys: int, nearest: int | None = None, **grid) -> DataFrame:
     """Log-likelihood similarity between every two rows of one entry table;
-    ``n_keys`` is the number of distinct keys of the whole table (for k22)."""
+    ``n_keys`` is the number of distinct keys of the whole table (for k22). With ``nearest``,
+    pairs beyond that many of a row may be missing."""
     counted = e.withColumn("cnt", F.count(F.lit(1)).over(Window.partitionBy("row")).cast("double"))
-    sums = self_pair_products(counted, [], attrs=("cnt",), mirror={}, **grid)
+    keep = None if nearest is None else _nearest_in_task(nearest, n_keys)
+    sums = self_pair_products(counted, [], attrs=("cnt",), mirror={}, keep=keep, **grid)
     k11 = F.col("n_shared")
     k12 = F.col("l_cnt") - k11
     k21 = F.col("r_cnt") - k11
@@ -130,11 +185,12 @@ def llr_pairs(e: DataFrame, n_keys: int, **grid) -> DataFrame:
             .select("row_l", "row_r", log_likelihood_similarity(k11, k12, k21, k22).alias("similarity")))
 
 
-def user_log_likelihood(ratings: DataFrame, **grid) -> DataFrame:
-    """Log-likelihood similarity of every two users with a shared item, both directions."""
+def user_log_likelihood(ratings: DataFrame, nearest: int | None = None, **grid) -> DataFrame:
+    """Log-likelihood similarity of every two users with a shared item, both directions.
+    ``nearest`` is for callers that rank: pairs beyond that many of a user may be missing."""
     n_items = ratings.agg(F.count_distinct("item_id")).first()[0]
     e = entries(ratings, "user_id", "item_id").select("row", "key")
-    return llr_pairs(e, n_items, **grid).select(
+    return llr_pairs(e, n_items, nearest, **grid).select(
         F.col("row_l").alias("user_id"), F.col("row_r").alias("neighbor_id"), "similarity")
 
 
@@ -147,3 +203,9 @@ def neighbors_nearest(sims: DataFrame, n: int = 5) -> DataFrame:
     w = Window.partitionBy("user_id").orderBy(F.desc("similarity"), F.asc("neighbor_id"))
     return (sims.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
             .select("user_id", "rank", "neighbor_id", "similarity"))
+
+
+def nearest_users(ratings: DataFrame, n: int = 5, **grid) -> DataFrame:
+    """``neighbors_nearest`` by log-likelihood. Each task passes on only its own best pairs
+    where it holds all ratings of its users."""
+    return neighbors_nearest(user_log_likelihood(ratings, nearest=n, **grid), n)

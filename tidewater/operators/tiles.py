@@ -12,7 +12,11 @@ across all right row blocks, and each right entry likewise, so a tile holds
 whole rows of both sides for a slice of the keys. Inside a tile the sums are
 dense matrix products in numpy; tiles of different key blocks are summed by a
 final partial-then-final aggregate. Tile sizes follow measured row and entry
-counts, so no tile grows with the data and no key is special.
+counts, so no tile grows with the data and no key is special. On large sparse
+tables, keys that few rows hold are joined instead (``sparse_pairs``).
+
+Where a tile holds all keys of its rows, its sums are final, and a caller's ``keep``
+drops pairs there that it would drop later anyway, before they leave the task.
 
 Every left and right table has columns ``row``, ``key`` and the value columns
 the products name; ``(row, key)`` must be unique on each side.
@@ -26,6 +30,7 @@ of 2B.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +39,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.operators.sparse_pairs import WORTHWHILE_STEPS, joined_sums, split_keys
+from tidewater.session import materialize
+
 ROWS_PER_BLOCK = 1024
 ENTRIES_PER_TILE = 2_000_000
 KEY_CHUNK = 2048
@@ -41,6 +49,9 @@ KEY_CHUNK = 2048
 PRODUCT_SPEED = 20
 PAIR_CHUNK = 2048
 
+#: Tells which pairs of a frame with the output columns may still be wanted.
+Keep = Callable[[pd.DataFrame], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Product:
@@ -65,22 +76,35 @@ def _sizes(df: DataFrame) -> tuple[int, int]:
     return int(row["e"] or 0), int(row["r"] or 0)
 
 
-def plan_grid(left: DataFrame, right: DataFrame, rows_per_block: int = ROWS_PER_BLOCK,
-              entries_per_tile: int = ENTRIES_PER_TILE) -> tuple[int, int, int]:
-    """(left row blocks, right row blocks, key blocks) from the measured sizes,
-    taken for both sides in one job."""
+def _both_sizes(left: DataFrame, right: DataFrame) -> tuple[int, int, int, int]:
+    """Entries and rows of the left side, then of the right one, counted in one job."""
     both = (left.select(F.lit(0).alias("side"), F.col("row").cast("string").alias("row"))
             .unionByName(right.select(F.lit(1).alias("side"), F.col("row").cast("string").alias("row"))))
     sizes = {r["side"]: (int(r["e"]), int(r["r"])) for r in both.groupBy("side").agg(
         F.count(F.lit(1)).alias("e"), F.count_distinct("row").alias("r")).collect()}
-    le, lr = sizes.get(0, (0, 0))
-    re_, rr = sizes.get(1, (0, 0))
-    bi = max(1, math.ceil(lr / rows_per_block))
-    bj = max(1, math.ceil(rr / rows_per_block))
-    bk = max(1, math.ceil(max(le / bi, re_ / bj) / entries_per_tile))
+    return sizes.get(0, (0, 0)) + sizes.get(1, (0, 0))
+
+
+def plan_grid(left_entries: int, left_rows: int, right_entries: int, right_rows: int,
+              rows_per_block: int = ROWS_PER_BLOCK, entries_per_tile: int = ENTRIES_PER_TILE) -> tuple[int, int, int]:
+    """(left row blocks, right row blocks, key blocks) for tables of these sizes."""
+    bi = max(1, math.ceil(left_rows / rows_per_block))
+    bj = max(1, math.ceil(right_rows / rows_per_block))
+    bk = max(1, math.ceil(max(left_entries / bi, right_entries / bj) / entries_per_tile))
     return bi, bj, bk
 
 
+def _add_up(sums: DataFrame, products: list[Product], left_attrs, right_attrs) -> DataFrame:
+    """One row per pair from partial sums over different keys."""
+    totals = [F.sum(c).alias(c) for c in ["n_shared"] + [p.name for p in products]]
+    attrs = [F.first(c).alias(c) for c in [f"l_{a}" for a in left_attrs] + [f"r_{a}" for a in right_attrs]]
+    return sums.groupBy("row_l", "row_r").agg(*totals, *attrs)
+
+
+def _keys_in(entries: DataFrame, keys: DataFrame, present: bool) -> DataFrame:
+    return entries.join(keys, "key", "left_semi" if present else "left_anti")
+
+
 def _kernel(products: list[Product], left_attrs: list[str], right_attrs: list[str],
             out_cols: list[str], chunk: int):
     """The per-tile function. It closes over plain tuples, numpy and pandas only,
@@ -161,19 +185,49 @@ def _kernel(products: list[Product], left_attrs: list[str], right_attrs: list[st
     return run
 
 
+def _keeping(sums_of: Callable[..., pd.DataFrame], keep: Keep) -> Callable[..., pd.DataFrame]:
+    """``sums_of`` without the pairs that ``keep`` rejects. One and two tables need their own
+    signatures: Spark takes a further argument for the group's key."""
+    def of_one(only: pd.DataFrame) -> pd.DataFrame:
+        sums = sums_of(only)
+        return sums[keep(sums)]
+
+    def of_two(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        sums = sums_of(left, right)
+        return sums[keep(sums)]
+
+    return of_two if sums_of.__code__.co_argcount == 2 else of_one
+
+
 def pair_products(left: DataFrame, right: DataFrame, products: list[Product],
                   left_attrs: tuple[str, ...] = (), right_attrs: tuple[str, ...] = (),
                   grid: tuple[int, int, int] | None = None,
                   rows_per_block: int = ROWS_PER_BLOCK, entries_per_tile: int = ENTRIES_PER_TILE,
-                  key_chunk: int = KEY_CHUNK, pairs: DataFrame | None = None) -> DataFrame:
+                  key_chunk: int = KEY_CHUNK, pairs: DataFrame | None = None, keep: Keep | None = None) -> DataFrame:
     """``(row_l, row_r, n_shared, <products>, l_<attr>…, r_<attr>…)`` for every pair
     of rows sharing at least one key, or for those of them that are among ``pairs``,
     a table of different ``(row_l, row_r)``.
 
     ``n_shared`` counts shared keys; each product sums over them. Row
-    attributes are per-row constants carried to the output.
+    attributes are per-row constants carried to the output. Pairs that ``keep`` rejects
+    may be missing or not. A given ``grid`` sends every key to the tiles.
     """
-    bi, bj, bk = grid or plan_grid(left, right, rows_per_block, entries_per_tile)
+    if grid is None:
+        le, lr, re_, rr = _both_sizes(left, right)
+        split = split_keys(left, right, lr, rr) if max(le, re_) * lr * rr >= WORTHWHILE_STEPS else None
+        grid = plan_grid(le, lr, re_, rr, rows_per_block, entries_per_tile)
+        if split is not None:
+            common = materialize(split.common, "common-keys")
+            sums = joined_sums(_keys_in(left, common, False), _keys_in(right, common, False), products, left_attrs, right_attrs)
+            if pairs is not None:
+                sums = sums.join(pairs, ["row_l", "row_r"], "left_semi")
+            if split.left_entries == 0:
+                return sums
+            grid = plan_grid(split.left_entries, lr, split.right_entries, rr, rows_per_block, entries_per_tile)
+            tiled = pair_products(_keys_in(left, common, True), _keys_in(right, common, True), products,
+                                  left_attrs, right_attrs, grid, key_chunk=key_chunk, pairs=pairs)
+            return _add_up(sums.unionByName(tiled), products, left_attrs, right_attrs)
+    bi, bj, bk = grid
     row_type = left.schema["row"].dataType
     rrow_type = right.schema["row"].dataType
     fields = [T.StructField("row_l", row_type), T.StructField("row_r", rrow_type),
@@ -201,20 +255,19 @@ def pair_products(left: DataFrame, right: DataFrame, products: list[Product],
                              _fanout(bk).alias("_k"), F.col("row_r").cast(rrow_type).alias("_want"), F.lit(True).alias("_asked"))
         lt = lt.withColumn("_want", F.lit(0).cast(rrow_type)).withColumn("_asked", F.lit(False)).unionByName(asked)
     kernel = _kernel(products, list(left_attrs), list(right_attrs), schema.names, key_chunk)
+    if keep is not None and bk == 1:
+        kernel = _keeping(kernel, keep)
     out = (lt.groupBy("_i", "_j", "_k").cogroup(rt.groupBy("_i", "_j", "_k"))
            .applyInPandas(kernel, schema))
     if bk == 1:
         return out
-    sums = [F.sum(c).alias(c) for c in ["n_shared"] + [p.name for p in products]]
-    attrs = [F.first(f"l_{a}").alias(f"l_{a}") for a in left_attrs]
-    attrs += [F.first(f"r_{a}").alias(f"r_{a}") for a in right_attrs]
-    return out.groupBy("row_l", "row_r").agg(*sums, *attrs)
+    return _add_up(out, products, left_attrs, right_attrs)
 
 
 def self_pair_products(entries: DataFrame, products: list[Product], attrs: tuple[str, ...] = (),
                        grid: tuple[int, int] | None = None, rows_per_block: int = ROWS_PER_BLOCK,
                        entries_per_tile: int = ENTRIES_PER_TILE, key_chunk: int = KEY_CHUNK,
-                       mirror: dict[str, str] | None = None) -> DataFrame:
+                       mirror: dict[str, str] | None = None, keep: Keep | None = None) -> DataFrame:
     """``pair_products(entries, entries, …)`` on the symmetric grid.
 
     Output columns are those of ``pair_products``; each ordered pair of
@@ -228,8 +281,17 @@ def self_pair_products(entries: DataFrame, products: list[Product], attrs: tuple
     """
     if grid is None:
         n_entries, n_rows = _sizes(entries)
-        b = max(1, math.ceil(n_rows / rows_per_block))
-        k = max(1, math.ceil(n_entries / b / entries_per_tile))
+        split = split_keys(entries, None, n_rows, n_rows) if n_entries * n_rows * n_rows >= WORTHWHILE_STEPS else None
+        if split is not None:
+            common = materialize(split.common, "common-keys")
+            rare = _keys_in(entries, common, False)
+            sums = joined_sums(rare, rare, products, attrs, attrs)
+            if split.left_entries == 0:
+                return sums
+            b, _, k = plan_grid(split.left_entries, n_rows, 0, n_rows, rows_per_block, entries_per_tile)
+            tiled = self_pair_products(_keys_in(entries, common, True), products, attrs, (b, k), key_chunk=key_chunk, mirror=mirror)
+            return _add_up(sums.unionByName(tiled), products, attrs, attrs)
+        b, _, k = plan_grid(n_entries, n_rows, 0, n_rows, rows_per_block, entries_per_tile)
     else:
         b, k = grid
     row_type = entries.schema["row"].dataType
@@ -267,9 +329,7 @@ def self_pair_products(entries: DataFrame, products: list[Product], attrs: tuple
     spread = (entries.select(*[F.col(c).alias(c) for c in cols], block.alias("_b"), _fanout(b).alias("_o"),
                              _block(F.col("key"), k, "k").alias("_k"))
               .withColumn("_i", F.least("_b", "_o")).withColumn("_j", F.greatest("_b", "_o")))
-    out = spread.groupBy("_i", "_j", "_k").applyInPandas(tile, schema)
+    out = spread.groupBy("_i", "_j", "_k").applyInPandas(_keeping(tile, keep) if keep is not None and k == 1 else tile, schema)
     if k == 1:
         return out
-    sums = [F.sum(c).alias(c) for c in ["n_shared"] + [p.name for p in products]]
-    firsts = [F.first(f"{s}_{a}").alias(f"{s}_{a}") for a in attrs for s in ("l", "r")]
-    return out.groupBy("row_l", "row_r").agg(*sums, *firsts)
+    return _add_up(out, products, attrs, attrs)

@@ -54,22 +54,22 @@ def user_log_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_neighbors_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.neighbors_by_threshold(S.user_pearson(_ratings(spark, tables_dir)), 0.5)
+    return S.user_pearson(_ratings(spark, tables_dir), at_least=0.5)
 
 
 def user_nearest_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.neighbors_nearest(S.user_log_likelihood(_ratings(spark, tables_dir)), 5)
+    return S.nearest_users(_ratings(spark, tables_dir), 5)
 
 
 def recommend_user_based(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings = _ratings(spark, tables_dir)
-    neighbors = S.neighbors_by_threshold(S.user_pearson(ratings), 0.1)
+    neighbors = S.user_pearson(ratings, at_least=0.1)
     return R.recommend_user_based(ratings, neighbors, k=10)
 
 
 def recommend_user_based_llr(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings = _ratings(spark, tables_dir)
-    nearest = S.neighbors_nearest(S.user_log_likelihood(ratings), 5).drop("rank")
+    nearest = S.nearest_users(ratings, 5).drop("rank")
     return R.recommend_user_based(ratings, nearest, k=10)
 
 
@@ -146,7 +146,7 @@ def recommend_for_active_users(spark: SparkSession, tables_dir: str) -> DataFram
     """Both recommenders' top ten for users who rated something in the last seven days."""
     users = materialize(active_users(read_table(spark, tables_dir, "user_ratings")), "active-users")
     ratings = _ratings(spark, tables_dir)
-    neighbors = S.neighbors_by_threshold(S.user_pearson(ratings, users), 0.1)
+    neighbors = S.user_pearson(ratings, users, at_least=0.1)
     lists = {"content": R.recommend_item_based(ratings, _content_edges(spark, tables_dir), k=10, users=users),
              "pearson": R.recommend_user_based(ratings, neighbors, k=10)}
     content, pearson = (df.select(F.lit(name).alias("model"), "user_id", "rank", "item_id", "score") for name, df in lists.items())
