@@ -101,8 +101,8 @@ def _add_up(sums: DataFrame, products: list[Product], left_attrs, right_attrs) -
     return sums.groupBy("row_l", "row_r").agg(*totals, *attrs)
 
 
-def _keys_in(entries: DataFrame, keys: DataFrame, present: bool) -> DataFrame:
-    return entries.join(keys, "key", "left_semi" if present else "left_anti")
+def _keys_in(entries: DataFrame, keys: DataFrame | None, present: bool) -> DataFrame:
+    return entries if keys is None else entries.join(keys, "key", "left_semi" if present else "left_anti")
 
 
 def _kernel(products: list[Product], left_attrs: list[str], right_attrs: list[str],
@@ -217,11 +217,12 @@ def pair_products(left: DataFrame, right: DataFrame, products: list[Product],
         split = split_keys(left, right, lr, rr) if max(le, re_) * lr * rr >= WORTHWHILE_STEPS else None
         grid = plan_grid(le, lr, re_, rr, rows_per_block, entries_per_tile)
         if split is not None:
-            common = materialize(split.common, "common-keys")
+            # one copy of the common keys serves four joins; without any, all entries are joined
+            common = materialize(split.common, "common-keys") if split.left_entries else None
             sums = joined_sums(_keys_in(left, common, False), _keys_in(right, common, False), products, left_attrs, right_attrs)
             if pairs is not None:
                 sums = sums.join(pairs, ["row_l", "row_r"], "left_semi")
-            if split.left_entries == 0:
+            if common is None:
                 return sums
             grid = plan_grid(split.left_entries, lr, split.right_entries, rr, rows_per_block, entries_per_tile)
             tiled = pair_products(_keys_in(left, common, True), _keys_in(right, common, True), products,
@@ -283,10 +284,10 @@ def self_pair_products(entries: DataFrame, products: list[Product], attrs: tuple
         n_entries, n_rows = _sizes(entries)
         split = split_keys(entries, None, n_rows, n_rows) if n_entries * n_rows * n_rows >= WORTHWHILE_STEPS else None
         if split is not None:
-            common = materialize(split.common, "common-keys")
+            common = materialize(split.common, "common-keys") if split.left_entries else None
             rare = _keys_in(entries, common, False)
             sums = joined_sums(rare, rare, products, attrs, attrs)
-            if split.left_entries == 0:
+            if common is None:
                 return sums
             b, _, k = plan_grid(split.left_entries, n_rows, 0, n_rows, rows_per_block, entries_per_tile)
             tiled = self_pair_products(_keys_in(entries, common, True), products, attrs, (b, k), key_chunk=key_chunk, mirror=mirror)
