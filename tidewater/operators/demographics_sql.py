@@ -83,3 +83,19 @@ TOP_STATE_IN_YEAR_SQL = """
 SELECT state, CAST(sum(count) AS BIGINT) AS births FROM baby_names WHERE year = 1946
 GROUP BY state ORDER BY births DESC, state LIMIT 1
 """
+
+AGE_BY_NAME_SQL = """
+WITH born AS (
+  SELECT name, gender, (SELECT max(data_year) FROM death_records) - year AS age, sum(count)::HUGEINT AS births
+  FROM baby_names GROUP BY ALL
+), died AS (SELECT sex, age, count(*) AS n FROM death_records WHERE age IS NOT NULL GROUP BY ALL),
+reached AS (
+  SELECT sex AS gender, b.age, sum(CASE WHEN d.age >= b.age THEN n ELSE 0 END) AS survivors, sum(n) AS deaths
+  FROM died d, (SELECT DISTINCT age FROM born WHERE age >= 0) b GROUP BY ALL
+), alive AS (SELECT *, births * survivors AS weight FROM born JOIN reached USING (gender, age)),
+steps AS (SELECT *, sum(weight) OVER (PARTITION BY name, gender ORDER BY age) AS so_far,
+                 sum(weight) OVER (PARTITION BY name, gender) AS total FROM alive)
+SELECT name, gender, sum(births)::BIGINT AS births, sum(weight)::DOUBLE / max(deaths) AS living,
+       min(age) FILTER (total > 0 AND 2 * so_far >= total) AS median_age
+FROM steps GROUP BY ALL
+"""

@@ -119,3 +119,17 @@ SELECT hour, row_number() OVER (PARTITION BY hour ORDER BY n_rides DESC, px, py,
        px AS pickup_x, py AS pickup_y, dx AS dropoff_x, dy AS dropoff_y, n_rides, revenue
 FROM routes QUALIFY rank <= 10
 """
+
+WAITING_TIME_BY_CELL_SQL = FARE_PARSE_SQL + """
+, timed AS (
+  SELECT string_split(line, ',')[1] AS vehicle, pickup_datetime AS p, dx, dy,
+         CASE WHEN regexp_full_match(string_split(line, ',')[4], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN TRY_CAST(string_split(line, ',')[4] AS TIMESTAMP) END AS d
+  FROM fares WHERE valid AND total_amount > 0 AND in_grid
+), later AS (SELECT * FROM timed WHERE d > p),
+waits AS (SELECT a.*, epoch(b.p) - epoch(a.d) AS wait
+          FROM later a ASOF LEFT JOIN (SELECT DISTINCT vehicle, p FROM later) b ON a.vehicle = b.vehicle AND a.d <= b.p)
+SELECT CAST(hour(d) AS INTEGER) AS hour, dx AS cell_x, dy AS cell_y, count(*) AS n_dropoffs,
+       count(wait) AS n_waits, median(wait) AS median_wait_secs
+FROM waits GROUP BY 1, 2, 3
+"""

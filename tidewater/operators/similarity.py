@@ -162,11 +162,15 @@ def _entropy(*ks: Column) -> Column:
     return out
 
 
-def log_likelihood_similarity(k11: Column, k12: Column, k21: Column, k22: Column) -> Column:
+def log_likelihood_ratio(k11: Column, k12: Column, k21: Column, k22: Column) -> Column:
     row = _entropy(k11 + k12, k21 + k22)
     col = _entropy(k11 + k21, k12 + k22)
     mat = _entropy(k11, k12, k21, k22)
-    llr = F.greatest(F.lit(0.0), F.lit(2.0) * (row + col - mat))
+    return F.greatest(F.lit(0.0), F.lit(2.0) * (row + col - mat))
+
+
+def log_likelihood_similarity(k11: Column, k12: Column, k21: Column, k22: Column) -> Column:
+    llr = log_likelihood_ratio(k11, k12, k21, k22)
     return F.lit(1.0) - F.lit(1.0) / (F.lit(1.0) + llr)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import deaths, names
+from tidewater.operators import ages, deaths, names
 from tidewater.session import read_table
 
 
@@ -60,3 +60,8 @@ def births_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_state_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The state with most births in 1946."""
     return names.top_state_in_year(_names(spark, tables_dir), year=1946)
+
+
+def age_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Births, living bearers and their median age per name and gender."""
+    return ages.age_by_name(_names(spark, tables_dir), _deaths(spark, tables_dir))

@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import fares as ops
+from tidewater.operators import waiting
 from tidewater.session import fresh_output, materialize, read_table
 from tidewater.sources.sinks import WRITE_MODE, write_text
 
@@ -86,3 +87,8 @@ def hourly_hotspot_report(spark: SparkSession, tables_dir: str, out_path: str |
 def fare_reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fare lines per outcome: the first rule each fails, or kept."""
     return ops.fare_reject_reasons(fare_lines(spark, tables_dir))
+
+
+def waiting_time_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long taxis wait for their next fare, per hour of day and drop-off cell."""
+    return waiting.waiting_time_by_cell(fare_lines(spark, tables_dir))

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators import phrases
 from tidewater.session import fresh_output, materialize, read_table
 from tidewater.sources.blocks import read_text_blocks, write_text_blocks
 from tidewater.sources.corpus import (CHARSET, corpus_lines as explode_lines, corpus_stats_by_shelf as stats_by_shelf,
@@ -62,3 +63,8 @@ def text_blocks_roundtrip(spark: SparkSession, tables_dir: str, out_path: str |
     target = out_path or fresh_output(spark, "text-blocks")
     write_text_blocks(read_table(spark, tables_dir, "item_texts"), target)
     return read_text_blocks(spark, target)
+
+
+def corpus_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbouring words of the books that belong together."""
+    return phrases.corpus_phrases(corpus_lines(spark, tables_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.parse import parse_lines
+from tidewater.operators import ozone
 from tidewater.session import fresh_output, read_table
 from tidewater.sources import lines as L
 from tidewater.sources.seqfile import read_sequence_file, sensor_mean, write_sequence_file
@@ -82,3 +83,9 @@ def sensor_value_roundtrip(spark: SparkSession, tables_dir: str, out_path: str |
     target = out_path or fresh_output(spark, "sensor-values")
     write_sequence_file(read_table(spark, tables_dir, "sensor_values"), target)
     return sensor_mean(read_sequence_file(spark, target))
+
+
+def ozone_daily_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's highest 8-hour mean ozone level per day."""
+    readings, _ = L.scan_pollution(read_table(spark, tables_dir, "pollution_lines"), keep=())
+    return ozone.ozone_daily_max(readings)

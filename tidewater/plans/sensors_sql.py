@@ -62,3 +62,15 @@ SENSOR_VALUE_ROUNDTRIP_SQL = """
 SELECT sensor_id, count(*) AS n_readings, avg(CAST(reading AS DOUBLE)) AS mean_reading
 FROM sensor_values GROUP BY sensor_id
 """
+
+OZONE_DAILY_MAX_SQL = POLLUTION_TYPED_SQL + """
+, h AS (SELECT longitude, latitude, date_trunc('hour', timestamp) AS hour_at, avg(ozone) AS ozone
+        FROM v WHERE valid AND file_name LIKE '%.csv' GROUP BY ALL),
+m AS (SELECT a.longitude, a.latitude, a.hour_at, avg(b.ozone) AS mean
+      FROM h a JOIN h b ON a.longitude = b.longitude AND a.latitude = b.latitude
+       AND b.hour_at BETWEEN a.hour_at - INTERVAL 7 HOUR AND a.hour_at
+      GROUP BY ALL HAVING count(*) >= 6)
+SELECT longitude, latitude, CAST(hour_at AS DATE) AS day, max(mean) AS max_mean_ozone,
+       CAST(first(hour(hour_at) ORDER BY round(mean, 6) DESC, hour_at) AS INTEGER) AS last_hour
+FROM m GROUP BY ALL
+"""

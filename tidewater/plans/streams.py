@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from tidewater.session import fresh_output
 from tidewater.sources import lines as L
 from tidewater.streaming.ingest import start_ingest
+from tidewater.streaming.periods import read_periods, run_periods
 from tidewater.streaming.sources import line_stream
 from tidewater.streaming.windows import (read_arrival_windows, read_windows, run_arrival_window,
                                          run_sliding_window, utc_instant, utc_wall_time)
 
 OZONE_WINDOW = (45, 15)       # size and slide, seconds
 SOLAR_WINDOW = (60, 10)
+SILENCE_SECS = 120            # a station that is quiet for longer begins a new period
 
 
 def _table_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -88,3 +90,12 @@ def stream_min_ozone_arrival_time(spark: SparkSession, tables_dir: str, out_path
     run_arrival_window(readings, ["longitude", "latitude"], "ozone", "min", "min_ozone", size, slide,
                        os.path.join(target, "windows"), os.path.join(target, "_checkpoints"))
     return read_arrival_windows(spark, os.path.join(target, "windows"), ["longitude", "latitude"], "min_ozone")
+
+
+def stream_station_uptime(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Reporting periods of every telemetry station, and the silence after each."""
+    target = out_path or fresh_output(spark, "station-uptime")
+    periods = os.path.join(target, "periods")
+    readings, _ = L.scan_sensor(_table_stream(spark, tables_dir, "sensor_lines"), keep=())
+    run_periods(readings, "station_id", "epoch_time", SILENCE_SECS, periods, os.path.join(target, "_checkpoints"))
+    return read_periods(spark, periods, "station_id", SILENCE_SECS)

@@ -28,3 +28,11 @@ SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 60) *
        station_id, max(solar_current) AS max_solar_current
 FROM w GROUP BY ws, station_id
 """
+
+STREAM_STATION_UPTIME_SQL = SENSOR_TYPED_SQL + """
+, r AS (SELECT station_id, epoch_time AS t FROM v WHERE valid AND file_name LIKE '%.txt'),
+g AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY station_id ORDER BY t) > 120, false)::INT AS begins FROM r),
+n AS (SELECT *, sum(begins) OVER (PARTITION BY station_id ORDER BY t) AS no FROM g),
+p AS (SELECT station_id, min(t) AS period_start, max(t) AS period_end, count(*) AS n_readings FROM n GROUP BY station_id, no)
+SELECT *, lead(period_start) OVER (PARTITION BY station_id ORDER BY period_start) - period_end AS silence_secs FROM p
+"""
