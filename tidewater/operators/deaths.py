@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidewater.functions.filters import cohort
 from tidewater.session import materialize_if_costly
 
 def _months(spark: SparkSession) -> DataFrame:
@@ -88,20 +89,16 @@ def mortality_report(deaths: DataFrame) -> DataFrame:
 def deaths_by_month(deaths: DataFrame, sex: str | None = "M", ages: tuple[int, int] = (45, 65)
                     ) -> DataFrame:
     """Deaths per month for ``ages[0] <= age < ages[1]``; twelve rows, NULL when none."""
-    cohort = deaths.where(_in_ages(*ages) & F.col("month_of_death").isNotNull())
-    if sex is not None:
-        cohort = cohort.where(F.col("sex") == sex)
-    counts = cohort.groupBy(F.col("month_of_death").alias("month")).agg(
+    chosen = deaths.where(cohort({} if sex is None else {"sex": sex}, {"age": ages}) & F.col("month_of_death").isNotNull())
+    counts = chosen.groupBy(F.col("month_of_death").alias("month")).agg(
         F.count(F.lit(1)).alias("n_deaths"))
     return _by_month(deaths.sparkSession, counts, "n_deaths")
 
 
 def peak_weekday(deaths: DataFrame, sex: str | None = "M", older_than: int = 50) -> DataFrame:
     """The weekday code with most deaths above an age; ties to the smallest code."""
-    cohort = deaths.where(F.col("age") > older_than)
-    if sex is not None:
-        cohort = cohort.where(F.col("sex") == sex)
-    per_day = cohort.groupBy("day_of_week").agg(F.count(F.lit(1)).alias("n"))
+    chosen = deaths.where(cohort({} if sex is None else {"sex": sex}) & (F.col("age") > older_than))
+    per_day = chosen.groupBy("day_of_week").agg(F.count(F.lit(1)).alias("n"))
     return (per_day.agg(F.max(F.struct("n", (-F.col("day_of_week")).alias("neg"))).alias("b"))
             .where(F.col("b").isNotNull())
             .select((-F.col("b.neg")).cast("int").alias("day_of_week"), F.col("b.n").alias("n_deaths")))
@@ -131,9 +128,8 @@ def deaths_distinct_ages(deaths: DataFrame) -> DataFrame:
 
 def married_male_month_share(deaths: DataFrame, ages: tuple[int, int] = (45, 65)) -> DataFrame:
     """Each month's share of all married men who died aged ``ages[0]..ages[1]-1``; NULL for an empty month."""
-    cohort = deaths.where((F.col("sex") == "M") & (F.col("marital_status") == "M") & _in_ages(*ages)
-                          & F.col("month_of_death").isNotNull())
-    counts = cohort.groupBy(F.col("month_of_death").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    chosen = deaths.where(cohort({"sex": "M", "marital_status": "M"}, {"age": ages}) & F.col("month_of_death").isNotNull())
+    counts = chosen.groupBy(F.col("month_of_death").alias("month")).agg(F.count(F.lit(1)).alias("n"))
     share = counts.where(F.col("month").between(1, 12)).select(
         "month", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
     return _by_month(deaths.sparkSession, share, "share")
