@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidewater.operators.tiles import Keep, Product, pair_products, self_pair_products
+from tidewater.operators.tiles import SLACK, Keep, Product, best_of_rows, pair_products, self_pair_products
 
 HUNDREDTHS = 100.0
 
@@ -38,11 +38,6 @@ PEARSON_PRODUCTS = [
 PEARSON_MIRROR = {"sx": "sy", "sy": "sx", "sxx": "syy", "syy": "sxx", "sxy": "sxy"}
 
 
-# Tasks drop unwanted pairs by the same formulas; what lies this close to a limit stays for
-# the exact test that follows.
-SLACK = 1e-9
-
-
 def _reaching(at_least: float) -> Keep:
     """Pairs whose correlation may reach ``at_least``."""
     lowest = at_least - SLACK
@@ -59,27 +54,19 @@ def _reaching(at_least: float) -> Keep:
 
 def _nearest_in_task(n: int, n_keys: int) -> Keep:
     """Pairs that may be among the ``n`` most alike of their left row, by log-likelihood."""
-    slack = SLACK
-
     def entropy(*ks: np.ndarray) -> np.ndarray:
         def xlogx(k):
             return np.where(k > 0, k * np.log(np.where(k > 0, k, 1.0)), 0.0)
         return xlogx(sum(ks)) - sum(xlogx(k) for k in ks)
 
-    def keep(p: pd.DataFrame) -> np.ndarray:
-        row, k11 = p["row_l"].to_numpy(), p["n_shared"].to_numpy(dtype=float)
+    def similarity(p: pd.DataFrame) -> np.ndarray:
+        k11 = p["n_shared"].to_numpy(dtype=float)
         k12, k21 = p["l_cnt"].to_numpy(dtype=float) - k11, p["r_cnt"].to_numpy(dtype=float) - k11
         k22 = n_keys - k11 - k12 - k21
         llr = 2.0 * (entropy(k11 + k12, k21 + k22) + entropy(k11 + k21, k12 + k22) - entropy(k11, k12, k21, k22))
-        alike = np.where(row == p["row_r"].to_numpy(), -1.0, 1.0 - 1.0 / (1.0 + np.maximum(llr, 0.0)))
-        order = np.lexsort((-alike, row))
-        _, first, size = np.unique(row[order], return_index=True, return_counts=True)
-        last = alike[order][first + np.minimum(size, n) - 1]
-        wanted = np.empty(len(row), dtype=bool)
-        wanted[order] = alike[order] >= np.repeat(last, size) - slack
-        return wanted
+        return 1.0 - 1.0 / (1.0 + np.maximum(llr, 0.0))
 
-    return keep
+    return best_of_rows(n, similarity)
 
 
 def dedup_ratings(events: DataFrame) -> DataFrame:

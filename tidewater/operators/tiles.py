@@ -51,6 +51,26 @@ PAIR_CHUNK = 2048
 
 #: Tells which pairs of a frame with the output columns may still be wanted.
 Keep = Callable[[pd.DataFrame], np.ndarray]
+#: Tasks drop unwanted pairs by the formulas that decide in the end; what lies this close to
+#: a limit stays for the exact test that follows.
+SLACK = 1e-9
+
+
+def best_of_rows(n: int, similarity: Callable[[pd.DataFrame], np.ndarray]) -> Keep:
+    """Pairs that may be among the ``n`` most similar of their left row, which never includes itself."""
+    slack = SLACK
+
+    def keep(p: pd.DataFrame) -> np.ndarray:
+        row = p["row_l"].to_numpy()
+        alike = np.where(row == p["row_r"].to_numpy(), -1.0, similarity(p))
+        order = np.lexsort((-alike, row))
+        _, first, size = np.unique(row[order], return_index=True, return_counts=True)
+        last = alike[order][first + np.minimum(size, n) - 1]
+        wanted = np.empty(len(row), dtype=bool)
+        wanted[order] = alike[order] >= np.repeat(last, size) - slack
+        return wanted
+
+    return keep
 
 
 @dataclass(frozen=True)
