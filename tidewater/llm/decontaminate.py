@@ -5,7 +5,7 @@ equally long run of a document. An item's run is contained in a document when a
 the document holds all its shingles in the same places. Such a join needs one shingle of
 each item run: the rarest in the documents, since whole containment leaves a prefix of
 length one. Matches of that shingle must then agree in its place within the run and in
-the run's length before the whole runs are compared.
+the run's length before the lists of all shingles are compared.
 
 Documents are read once. Only runs whose shingles all pass a bitmap of the benchmark's
 shingles leave the scan, so the joins see little more than true occurrences.
@@ -25,30 +25,30 @@ from tidewater.llm.rows import join_findings, packed, row_key, unpacked
 from tidewater.llm.words import NOT_ALPHANUMERIC, Words, blocks
 from tidewater.session import materialize
 
-RUN = "start int, length int, run_hash bigint, shingles array<bigint>"
+RUN = "start int, length int, shingles array<bigint>"
 
 
-def _runs(words: Words, length: int, shingle: int, passes: Bitmap | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First words, hashes and shingle hashes (one row each) of the runs whose shingles all pass."""
+def _runs(words: Words, length: int, shingle: int, passes: Bitmap | None) -> tuple[np.ndarray, np.ndarray]:
+    """First words and shingle hashes (one row each) of the runs whose shingles all pass."""
     shingle = min(shingle, length)
     hashes, at = words.sequences(shingle)
     place = np.zeros(len(words) + 1, dtype=np.uint64)
     place[at] = hashes
-    run_hashes, starts = words.sequences(length)
+    starts = words.starts(length)
     if passes is not None and len(starts):
         good = np.zeros(len(words) + 1, dtype=np.int64)
         good[at + 1] = passes.has(hashes)
         upto = np.cumsum(good)
         whole = upto[starts + length - shingle + 1] - upto[starts] == length - shingle + 1
-        run_hashes, starts = run_hashes[whole], starts[whole]
-    return starts, run_hashes, place[starts[:, None] + np.arange(length - shingle + 1)]
+        starts = starts[whole]
+    return starts, place[starts[:, None] + np.arange(length - shingle + 1)]
 
 
-def _as_batch(words: Words, columns: dict[str, pa.Array], found: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+def _as_batch(words: Words, columns: dict[str, pa.Array], found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     """One row per run, with the columns of the text that it is from."""
     text_of = words.text_of()
     parts = []
-    for length, starts, run_hashes, shingles in found:
+    for length, starts, shingles in found:
         text = text_of[starts]
         lists = pa.ListArray.from_arrays(np.arange(len(starts) + 1, dtype=np.int32) * shingles.shape[1],
                                          pa.array(shingles.ravel().view(np.int64)))
@@ -56,7 +56,7 @@ def _as_batch(words: Words, columns: dict[str, pa.Array], found: list[tuple[int,
             **{name: values.take(pa.array(text)) for name, values in columns.items()},
             "start": pa.array((starts - words.first[text]).astype(np.int32)),
             "length": pa.array(np.full(len(starts), length, np.int32)),
-            "run_hash": pa.array(run_hashes.view(np.int64)), "shingles": lists}))
+            "shingles": lists}))
     return pa.concat_tables(parts)
 
 
@@ -68,9 +68,9 @@ def item_runs(items: DataFrame, window: int, shingle: int, id_col: str, text_col
             counts = words.counts[words.text_of()]
             found = []
             for length in sorted({min(int(n), window) for n in words.counts} - {0}):
-                starts, hashes, shingles = _runs(words, length, shingle, None)
+                starts, shingles = _runs(words, length, shingle, None)
                 own = np.minimum(counts[starts], window) == length
-                found.append((length, starts[own], hashes[own], shingles[own]))
+                found.append((length, starts[own], shingles[own]))
             if found:
                 yield from _as_batch(words, {"item_id": part.column("id")}, found).to_batches()
 
@@ -90,7 +90,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 13, shingle: int
     Words are letters, digits and all that is not ASCII, A-Z in lower case. Null texts
     have no words and are clean, as are all documents when there are no items. Items with
     a null id count for hits and are not listed. Rows that repeat an id and text get
-    equal findings.
+    equal findings. Very long texts are read whole, a text at a time.
     """
     runs = materialize(item_runs(items, window, shingle, item_id_col, item_text_col), "item-runs")
     lengths = sorted(row.length for row in runs.select("length").distinct().collect())  # window values at most
@@ -100,7 +100,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 13, shingle: int
         for part in blocks(batches):
             words = Words(part.column("text"), NOT_ALPHANUMERIC, lower=True)
             columns = {"id": part.column("id"), "text_hash": part.column("text_hash"), "n_words": pa.array(words.counts)}
-            nothing = {"start": pa.int32(), "length": pa.int32(), "run_hash": pa.int64(), "shingles": pa.list_(pa.int64())}
+            nothing = {"start": pa.int32(), "length": pa.int32(), "shingles": pa.list_(pa.int64())}
             yield pa.RecordBatch.from_pydict(columns | {n: pa.nulls(part.num_rows, t) for n, t in nothing.items()})
             found = [(n, *_runs(words, n, shingle, known)) for n in lengths]
             if found:
@@ -111,14 +111,15 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 13, shingle: int
     scanned = materialize(docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text")).mapInArrow(
         scan, f"id {id_type}, text_hash bigint, n_words bigint, {RUN}"), "document-runs")
     doc_runs = (scanned.where("start is not null")
-                .select("id", "text_hash", "start", "length", "run_hash", F.posexplode("shingles").alias("place", "shingle")))
+                .select("id", "text_hash", "start", "length", "shingles", F.posexplode("shingles").alias("place", "shingle")))
 
     frequency = doc_runs.groupBy("shingle").agg(F.count_distinct("text_hash").alias("documents"))
-    item_shingles = runs.select("item_id", "length", "run_hash", F.posexplode("shingles").alias("place", "shingle"))
-    rarest = (item_shingles.join(frequency, "shingle", "left").groupBy("item_id", "length", "run_hash")
+    item_shingles = runs.select("item_id", "length", "shingles", F.posexplode("shingles").alias("place", "shingle"))
+    rarest = (item_shingles.join(frequency, "shingle", "left").groupBy("item_id", "length", "shingles")
               .agg(F.min(F.struct(F.coalesce("documents", F.lit(0)).alias("documents"), "shingle", "place")).alias("prefix"))
-              .select("item_id", "length", "run_hash", "prefix.shingle", "prefix.place"))
-    hits = doc_runs.join(materialize(rarest, "item-prefixes"), ["shingle", "place", "length", "run_hash"])
+              .select("item_id", "length", F.col("shingles").alias("item_shingles"), "prefix.shingle", "prefix.place"))
+    hits = (doc_runs.join(materialize(rarest, "item-prefixes"), ["shingle", "place", "length"])
+            .where(F.col("shingles") == F.col("item_shingles")))
 
     # spans in order of their start; each adds the words beyond the furthest end so far
     spans = F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end"))))

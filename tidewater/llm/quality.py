@@ -4,12 +4,15 @@ A sample tells how long each rule takes and how many texts it rejects. Rules the
 by rejections per second, each only on the texts that the ones before it let through.
 A text is kept when no rule rejects it, so the order changes the time and not the
 verdict.
+
+Statistics that the caller wants reported are worked out for all texts. Rules that need
+nothing else cost next to nothing then, and the order takes that into account.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -30,7 +33,16 @@ class TextBlock:
         self.texts = texts
 
     def only(self, rows: np.ndarray) -> TextBlock:
-        return self if rows.all() else TextBlock(self.texts.filter(pa.array(rows)))
+        """The chosen texts, with the numbers that are already known of them."""
+        if rows.all():
+            return self
+        block = TextBlock(self.texts.filter(pa.array(rows)))
+        block.__dict__.update({name: self.__dict__[name][rows] for name in PER_TEXT if name in self.__dict__})
+        return block
+
+    def known(self, names: Iterable[str]) -> dict[str, np.ndarray]:
+        """The named statistics of every text."""
+        return {name: getattr(self, name) for name in names}
 
     @cached_property
     def words(self) -> Words:
@@ -65,6 +77,11 @@ class TextBlock:
         filled = np.searchsorted(self.words.start, lines.end) > np.searchsorted(self.words.start, lines.start)
         return lines.text_of()[filled], lines.hash[filled]
 
+    @cached_property
+    def n_lines(self) -> np.ndarray:
+        """Lines that have a word."""
+        return np.bincount(self.lines[0], minlength=len(self.texts))
+
     @cached_property
     def n_dup_lines(self) -> np.ndarray:
         """Lines with a word that equal an earlier line of their text."""
@@ -94,6 +111,11 @@ class TextBlock:
         same[first[first < len(same)]] = False
         return self._words_per_text(same)
 
+    @cached_property
+    def base_failed(self) -> np.ndarray:
+        """Too few words, or too many in repeated sequences."""
+        return (self.n_words < 20) | (100 * self.n_repeat_words > 30 * self.n_words)
+
 
 Rule = Callable[[TextBlock], np.ndarray]
 
@@ -103,19 +125,26 @@ RULES: dict[str, Rule] = {
     "repeated_sequences": lambda t: 100 * t.n_repeat_words > 30 * t.n_words,
     "symbols": lambda t: 10 * t.n_symbols > t.n_words,
     "echoed_words": lambda t: 5 * t.n_echoes > t.n_words,
-    "repeated_lines": lambda t: 2 * t.n_dup_lines > np.bincount(t.lines[0], minlength=len(t.texts)),
+    "repeated_lines": lambda t: 2 * t.n_dup_lines > t.n_lines,
     "word_length": lambda t: (t.word_chars < 2 * t.n_words) | (t.word_chars > 15 * t.n_words),
 }
-BASE_RULES = ("few_words", "repeated_sequences")
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+#: What can be reported of a text, with the type of the column.
+STATISTICS = {"n_words": "bigint", "word_chars": "bigint", "n_symbols": "bigint", "n_dup_lines": "bigint",
+              "n_repeat_words": "bigint", "base_failed": "boolean"}
+PER_TEXT = (*STATISTICS, "n_lines", "n_echoes")
 
 
-def rule_order(docs: DataFrame, rules: dict[str, Rule], sample_rows: int = 2000, text_col: str = "text") -> list[str]:
-    """Rule names by rejections per second on about ``sample_rows`` rows."""
+def rule_order(docs: DataFrame, rules: dict[str, Rule], sample_rows: int = 2000, text_col: str = "text",
+               statistics: Sequence[str] = ()) -> list[str]:
+    """Rule names by rejections per second on about ``sample_rows`` rows, where ``statistics``
+    are known beforehand."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches):
+            known = TextBlock(part.column("text")).known(statistics)
             for name, rule in rules.items():
-                block, begin = TextBlock(part.column("text")), time.perf_counter()
+                block = TextBlock(part.column("text"))
+                block.__dict__.update(known)
+                begin = time.perf_counter()
                 rejected = int(rule(block).sum())
                 yield pa.RecordBatch.from_pylist([{"rule": name, "seconds": time.perf_counter() - begin, "rejected": rejected}])
 
@@ -133,39 +162,39 @@ def first_rejection(block: TextBlock, rules: dict[str, Rule], order: Sequence[st
     for number, name in enumerate(order):
         if len(left):
             rejected = rules[name](block)
-            verdict[left[rejected & (verdict[left] < 0)]] = number
-            # a narrower block drops what is already worked out, so small gains don't pay
-            if 4 * rejected.sum() > len(left):
-                block, left = block.only(~rejected), left[~rejected]
+            verdict[left[rejected]] = number
+            block, left = block.only(~rejected), left[~rejected]
     return verdict
 
 
 def judge_quality(docs: DataFrame, rules: dict[str, Rule] | None = None, sample_rows: int = 2000,
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  id_col: str = "doc_id", text_col: str = "text", statistics: Sequence[str] = tuple(STATISTICS)) -> DataFrame:
     """Statistics and verdict of each row.
 
-    Returns ``<id_col>, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed`` (too few words, or too many in repeated sequences), ``kept`` and
-    ``rejected_by``, the rule that rejected the text first. Null and empty texts have no
-    words and fail. Repeated rows are judged alike; an empty table gives an empty result.
+    Returns ``<id_col>``, the chosen ``statistics`` (``n_words, word_chars, n_symbols,
+    n_dup_lines, n_repeat_words`` and ``base_failed``: too few words, or too many in
+    repeated sequences), ``kept`` and ``rejected_by``, the rule that rejected the text
+    first. Without statistics, a rejected text costs no more than the rules up to its own.
+
+    Null and empty texts have no words and fail. Very long texts are judged whole. Repeated
+    rows are judged alike; an empty table gives an empty result.
     """
     rules = rules or RULES
-    order = rule_order(docs, rules, sample_rows, text_col)
+    order = rule_order(docs, rules, sample_rows, text_col, statistics)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array(order, pa.string())
         for part in blocks(batches):
             block = TextBlock(part.column("text"))
-            statistics = {name: pa.array(getattr(block, name).astype(np.int64)) for name in STATISTICS}
-            base = np.logical_or.reduce([RULES[name](block) for name in BASE_RULES])
+            reported = {name: pa.array(values).cast("bool" if values.dtype == bool else "int64")
+                        for name, values in block.known(statistics).items()}
             verdict = first_rejection(block, rules, order)
             yield pa.RecordBatch.from_pydict({
-                "id": part.column("id"), **statistics, "base_failed": pa.array(base),
-                "kept": pa.array((verdict < 0) & ~base),
+                "id": part.column("id"), **reported, "kept": pa.array(verdict < 0),
                 "rejected_by": names.take(pa.array(verdict, mask=verdict < 0))})
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    counts = ", ".join(f"{name} bigint" for name in STATISTICS)
+    columns = "".join(f"{name} {STATISTICS[name]}, " for name in statistics)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(judge, f"id {id_type}, {counts}, base_failed boolean, kept boolean, rejected_by string"
+    return rows.mapInArrow(judge, f"id {id_type}, {columns}kept boolean, rejected_by string"
                            ).withColumnRenamed("id", id_col)

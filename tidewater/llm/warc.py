@@ -4,16 +4,19 @@ Records are text: headers, a blank line, the HTTP message, two line ends. Payloa
 are UTF-8, so Spark's text writer puts them out byte for byte, with the two line
 ends as its line separator. The digest headers of all pages are shuffled without
 their payloads; of equal payloads one page becomes the response and the others
-revisit records that refer to it and carry headers only.
+revisit records that refer to it and carry headers only. The list of revisits is then
+brought to the pages: broadcast while it is small, else joined by a shuffle.
+
+Archives are read the same way, cut at blank lines, so that no task holds a whole file.
 """
 
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,8 +56,9 @@ def write_archives(pages: DataFrame, path: str, date: str, min_revisit_bytes: in
     Of rows with equal payloads of at least ``min_revisit_bytes`` bytes, the one with
     the largest id is the response and the others are revisits of it. A null payload is
     empty. Rows that repeat an id and payload get equal records. A null id never is the
-    response that others refer to, and its record has no page header. ``date`` is the
-    time of capture, such as ``2024-01-31T00:00:00Z``.
+    response that others refer to, and its record has no page header. Very long payloads
+    are stored whole, and an empty table gives no records. ``date`` is the time of
+    capture, such as ``2024-01-31T00:00:00Z``.
     """
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     digests = materialize(pages.select(*row_key(id_col, payload_col), base32_sha1(payload).alias("digest"),
@@ -63,8 +67,9 @@ def write_archives(pages: DataFrame, path: str, date: str, min_revisit_bytes: in
         digests.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest")
         .agg(F.max("id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1 and original is not null")
         .select("digest", "original"), "original-responses")
-    revisits = (digests.join(originals, "digest").where(~F.col("id").eqNullSafe(F.col("original")))
-                .select("id", "text_hash", "original").distinct())
+    # a stored table has a known size, from which Spark tells whether to broadcast it
+    revisits = materialize(digests.join(originals, "digest").where(~F.col("id").eqNullSafe(F.col("original")))
+                           .select("id", "text_hash", "original").distinct(), "revisits")
 
     rows = join_findings(packed(pages, id_col, payload_col), revisits)
     body = F.coalesce(F.col("row")[payload_col], F.lit(""))
@@ -90,8 +95,11 @@ def write_archives(pages: DataFrame, path: str, date: str, min_revisit_bytes: in
 
 
 def parse_archive(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and content of each record, one record in memory at a time."""
+    """Headers and content of each record, one record in memory at a time. Blank lines
+    between records are skipped."""
     while version := stream.readline():
+        if version == b"\r\n":
+            continue
         if not version.startswith(b"WARC/"):
             raise ValueError(f"not the start of a record: {version[:40]!r}")
         headers = {}
@@ -108,20 +116,42 @@ FIELDS = pa.schema([("record_id", pa.string()), ("page_id", pa.string()), ("reco
                     ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to_id", pa.string())])
 
 
-def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for content in batch.column("content"):
-            rows = []
-            for headers, block in parse_archive(gzip.open(io.BytesIO(content.as_buffer()))):
-                revisit = headers["warc-type"] == "revisit"
-                payload = block.partition(END.encode())[2]
-                rows.append({
-                    "record_id": headers["warc-record-id"], "page_id": headers.get("page-id"),
-                    "record_type": headers["warc-type"], "payload_bytes": None if revisit else len(payload),
-                    "payload_digest": headers["warc-payload-digest"].removeprefix("sha1:") if revisit
-                    else base64.b32encode(hashlib.sha1(payload).digest()).decode(),
-                    "refers_to_id": headers.get("warc-refers-to")})
-            yield pa.RecordBatch.from_pylist(rows, schema=FIELDS)
+class _Joined(io.RawIOBase):
+    """The bytes of archives that were cut at every ``END``.
+
+    A file whose last payload ends in a line end has a last piece that no ``END`` followed,
+    and so gets two blank lines more than it had.
+    """
+
+    def __init__(self, pieces: Iterator[bytes]) -> None:
+        self.pieces, self.rest = pieces, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if not self.rest and (piece := next(self.pieces, None)) is not None:
+            self.rest = memoryview(piece + END.encode())
+        size = min(len(buffer), len(self.rest))
+        buffer[:size], self.rest = self.rest[:size], self.rest[size:]
+        return size
+
+
+def _parse_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def row(headers: dict[str, str], block: bytes) -> dict[str, object]:
+        revisit = headers["warc-type"] == "revisit"
+        payload = block.partition(END.encode())[2]
+        return {
+            "record_id": headers["warc-record-id"], "page_id": headers.get("page-id"),
+            "record_type": headers["warc-type"], "payload_bytes": None if revisit else len(payload),
+            "payload_digest": headers["warc-payload-digest"].removeprefix("sha1:") if revisit
+            else base64.b32encode(hashlib.sha1(payload).digest()).decode(),
+            "refers_to_id": headers.get("warc-refers-to")}
+
+    pieces = (piece.as_py() for batch in batches for piece in batch.column("value"))
+    records = (row(*record) for record in parse_archive(io.BufferedReader(_Joined(pieces))))
+    while rows := list(islice(records, 5000)):
+        yield pa.RecordBatch.from_pylist(rows, schema=FIELDS)
 
 
 def read_archives(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
@@ -131,9 +161,10 @@ def read_archives(spark: SparkSession, path: str, id_type: str = "bigint") -> Da
     Sizes and digests of responses are taken from the payloads that are stored, those
     of revisits from the response that they refer to.
     """
-    files = spark.read.format("binaryFile").load(path).select("content")
-    records = materialize(files.mapInArrow(
-        _parse_files, "record_id string, page_id string, record_type string, payload_bytes bigint, "
+    # gzipped files are never split, so a task sees the pieces of a file in their order
+    pieces = spark.read.option("lineSep", END).text(path).select(F.col("value").cast("binary"))
+    records = materialize(pieces.mapInArrow(
+        _parse_records, "record_id string, page_id string, record_type string, payload_bytes bigint, "
         "payload_digest string, refers_to_id string"), "archive-records").withColumn("page_id", F.col("page_id").cast(id_type))
     originals = records.where("record_type = 'response'").dropDuplicates(["record_id"]).select(
         F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"))

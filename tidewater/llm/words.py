@@ -126,10 +126,14 @@ class Words:
         down = _TABLE.upto(len(self) + 1)[1]
         return mix((self._sums[starts + lengths] - self._sums[starts]) * down[starts] + np.asarray(lengths, dtype=np.uint64))
 
+    def starts(self, length: int) -> np.ndarray:
+        """Words from which on a text has ``length`` words."""
+        starts = np.arange(max(len(self) - length + 1, 0))
+        return starts[starts + length <= np.repeat(self.first[1:], self.counts)[:len(starts)]]
+
     def sequences(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of ``length`` consecutive words of one text, and their first words."""
-        starts = np.arange(max(len(self) - length + 1, 0))
-        starts = starts[starts + length <= np.repeat(self.first[1:], self.counts)[:len(starts)]]
+        starts = self.starts(length)
         return self.span_hash(starts, length), starts
 
 
