@@ -97,7 +97,7 @@ def deaths_by_month(deaths: DataFrame, sex: str | None = "M", ages: tuple[int, i
 
 def peak_weekday(deaths: DataFrame, sex: str | None = "M", older_than: int = 50) -> DataFrame:
     """The weekday code with most deaths above an age; ties to the smallest code."""
-    chosen = deaths.where(cohort({} if sex is None else {"sex": sex}) & (F.col("age") > older_than))
+    chosen = deaths.where((F.col("age") > older_than) & cohort({} if sex is None else {"sex": sex}))
     per_day = chosen.groupBy("day_of_week").agg(F.count(F.lit(1)).alias("n"))
     return (per_day.agg(F.max(F.struct("n", (-F.col("day_of_week")).alias("neg"))).alias("b"))
             .where(F.col("b").isNotNull())
