@@ -86,6 +86,7 @@ class TextBlock:
     def n_dup_lines(self) -> np.ndarray:
         """Lines with a word that equal an earlier line of their text."""
         text, line = self.lines
+        self.n_lines  # counted while the lines are at hand, since narrower blocks keep only numbers
         order = np.lexsort((line, text))
         again = (text[order][1:] == text[order][:-1]) & (line[order][1:] == line[order][:-1])
         return np.bincount(text[order][1:][again], minlength=len(self.texts))
