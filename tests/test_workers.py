@@ -19,6 +19,8 @@ rows = [(u, k, float(u + k)) for u in range(6) for k in range(4) if (u + k) % 3]
 e = spark.createDataFrame(rows, "row bigint, key bigint, v double")
 a = self_pair_products(e, [Product("s", "v", "v")], mirror={{"s": "s"}}, grid=(2, 2)).count()
 b = pair_products(e, e, [Product("s", "v", None)], grid=(2, 2, 1)).count()
+from tidewater.operators.similarity import user_pearson
+user_pearson(e.toDF("user_id", "item_id", "rating"), at_least=0.1, votes=True).count()
 print("pairs", a, b)
 spark.stop()
 """

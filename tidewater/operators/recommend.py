@@ -10,8 +10,8 @@ denominator:
 
 An estimate needs at least two contributions and a non-zero denominator, and
 is clamped to the ratings' range. The sums for all (user, item) pairs come from
-one tiled product (``tiles``): no neighbour's ratings or item's edges are
-expanded inside a single task. Top-k lists rank by the estimate rounded to six
+one tiled product (``tiles``), or from the tasks that compared the users: no neighbour's
+ratings or item's edges are expanded inside a single task. Top-k lists rank by the estimate rounded to six
 decimals, then by item id.
 """
 
@@ -58,7 +58,13 @@ def user_based_estimates(ratings: DataFrame, neighbors: DataFrame, clamp: tuple[
     the neighbours' ratings. Items the user rated are not removed here. The
     neighbour table is materialized first: it is usually the output of another
     pair product, and the tile grid is sized from it before it is read.
+
+    Where nearly all users are neighbours, that table is far larger than the ratings. Then
+    pass their votes instead (``similarity.user_pearson`` with ``votes``), already summed by
+    user and item for the wanted ``pairs``.
     """
+    if "num" in neighbors.columns:
+        return _finish(neighbors, *clamp)
     neighbors = materialize_if_costly(neighbors, "neighbors")
     left = neighbors.select(F.col("user_id").alias("row"), F.col("neighbor_id").alias("key"),
                             F.col("similarity").alias("w"), F.abs("similarity").alias("a"))
