@@ -51,19 +51,16 @@ def _restrict(estimator_input: DataFrame, col: str, test: DataFrame, test_col: s
 def pearson_estimator(threshold: float = 0.1) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """User-based model on Pearson neighbours with ``similarity >= threshold``."""
     def fit(train: DataFrame, test: DataFrame) -> DataFrame:
-        neighbors = S.user_pearson(train, test, at_least=threshold)
-        return R.user_based_estimates(_restrict(train, "item_id", test, "item_id"), neighbors,
-                                      R.rating_range(train), pairs=test)
+        votes = S.user_pearson(train, test, at_least=threshold, votes=True, wanted=test)
+        return R.user_based_estimates(train, votes, R.rating_range(train), pairs=test)
     return fit
 
 
 def llr_estimator(threshold: float = 0.1) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """User-based model on log-likelihood neighbours with ``similarity >= threshold``."""
     def fit(train: DataFrame, test: DataFrame) -> DataFrame:
-        neighbors = S.neighbors_by_threshold(S.user_log_likelihood(train), threshold)
-        neighbors = _restrict(neighbors, "user_id", test, "user_id")
-        return R.user_based_estimates(_restrict(train, "item_id", test, "item_id"), neighbors,
-                                      R.rating_range(train), pairs=test)
+        votes = S.user_log_likelihood(train, users=test, at_least=threshold, votes=True, wanted=test)
+        return R.user_based_estimates(train, votes, R.rating_range(train), pairs=test)
     return fit
 
 
