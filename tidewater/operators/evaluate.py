@@ -135,9 +135,8 @@ def precision_recall(ratings: DataFrame, at: int = 2, threshold: float = 0.5) ->
     users = relevant.select("user_id").distinct()
     reduced = (ratings.join(users, "user_id", "left_semi")
                .join(relevant, ["user_id", "item_id"], "left_anti"))
-    sims = S.pearson_pairs(S.entries(reduced, "user_id", "item_id"), S.entries(ratings, "user_id", "item_id"), at_least=threshold)
-    neighbors = (sims.select(F.col("row_l").alias("user_id"), F.col("row_r").alias("neighbor_id"), "similarity"))
-    est = R.user_based_estimates(ratings, neighbors, R.rating_range(ratings))
+    votes = S.user_pearson(reduced, at_least=threshold, others=ratings, votes=True)
+    est = R.user_based_estimates(ratings, votes, R.rating_range(ratings))
     recs = R.top_k(est, reduced, at)
     hits = recs.join(relevant.withColumn("hit", F.lit(1)), ["user_id", "item_id"], "left")
     per_rec = hits.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rec"), F.count("hit").alias("hits"))
