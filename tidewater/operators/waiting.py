@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.parse import typed_value
 from tidewater.operators.fares import kept_fares
+from tidewater.session import materialize
 
 DROPOFF_TIME = 3  # position in a fare line
 
@@ -34,16 +35,17 @@ def waiting_time_by_cell(lines: DataFrame) -> DataFrame:
     day, so one that has a large share of all lines doesn't end up in one task. A drop-off
     after the day's last pickup waits for the first one of the vehicle's next days.
     """
-    fares = timed_fares(lines)
+    fares = materialize(timed_fares(lines), "timed-fares")  # read four times, parsed once
     none = F.lit(None).cast("bigint")
     pickups = fares.select("medallion", F.col("pickup").alias("at"), "pickup").distinct()
     dropoffs = fares.groupBy("medallion", F.col("dropoff").alias("at"), "hour", "cell_x", "cell_y").agg(F.count(F.lit(1)).alias("n"))
     events = (dropoffs.withColumn("pickup", none).unionByName(pickups, allowMissingColumns=True)
               .withColumn("day", F.floor(F.col("at") / 86400)))
     days = events.groupBy("medallion", "day").agg(F.min("pickup").alias("first"))
-    following = Window.partitionBy("medallion").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    # latest first: a frame that grows row by row is summed up once, one that shrinks anew for every row
+    following = Window.partitionBy("medallion").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     days = days.select("medallion", "day", F.min("first").over(following).alias("later"))
-    same_day = Window.partitionBy("medallion", "day").orderBy("at").rangeBetween(0, Window.unboundedFollowing)
+    same_day = Window.partitionBy("medallion", "day").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, 0)
     waits = (events.withColumn("next", F.min("pickup").over(same_day)).where(F.col("n").isNotNull())
              .join(days, ["medallion", "day"]).withColumn("wait", F.coalesce("next", "later") - F.col("at")))
     return waits.groupBy("hour", "cell_x", "cell_y").agg(
