@@ -1,5 +1,9 @@
 """Users compared in blocks give the neighbours and estimates of the plain pair tables."""
 
+import sys
+
+import numpy as np
+import pandas as pd
 import pytest
 
 from tidewater.operators import neighborhoods as N
@@ -49,3 +53,33 @@ def test_votes_give_the_estimates_of_stored_neighbours(ratings, small_steps, at_
         asked = {(r.user_id, r.item_id) for r in wanted.collect()}
         some = votes_of(ratings, users=wanted, at_least=at_least, votes=True, wanted=wanted)
         assert _rounded(R.user_based_estimates(ratings, some, (-3, 6))) == [r for r in every if r[:2] in asked]
+
+
+def test_nearest_users_among_many_of_few_sizes(spark, monkeypatch):
+    for name, step in (("LEFT_STEP", 50), ("RIGHT_STEP", 20)):
+        monkeypatch.setattr(N, name, step)
+    rows = [(u, i * i * (1 + u % 7) % 31 + (u * i) % 5, 1.0) for u in range(150) for i in range(4 + u % 3 * 5)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double").dropDuplicates(["user_id", "item_id"])
+    pairs = S.user_log_likelihood(ratings, grid=(1, 1))
+    assert _rounded(S.nearest_users(ratings, 3)) == _rounded(S.neighbors_nearest(pairs, 3))
+
+
+def test_a_task_looks_closely_at_few_pairs_only():
+    """Others who share too few or too many items to be near are told by that number alone."""
+    rng = np.random.default_rng(3)
+    users = [np.sort(rng.choice(60, 12 + u % 4, replace=False)) for u in range(6000)]
+    rows = pd.DataFrame({"row": range(6000), "items": users, "ratings": [np.ones(len(x)) for x in users]})
+    tile = pd.concat([rows.head(200).assign(side=0), rows.assign(side=1)], ignore_index=True)
+    looked_at = []
+
+    def count(frame, event, _):
+        if event == "call" and frame.f_code.co_name == "likelihood":
+            looked_at.append(frame.f_locals["n"].size)
+
+    sys.setprofile(count)
+    try:
+        found = pd.concat(N._tile("log_likelihood", "nearest", None, 5, 60, False)(iter([tile])))
+    finally:
+        sys.setprofile(None)
+    assert found["row_l"].nunique() == 200
+    assert 0 < sum(looked_at) < 0.3 * 200 * 6000
