@@ -35,3 +35,19 @@ def test_search_ignores_case_word_order_and_other_queries(spark):
     assert {(r, d) for _, r, d, _ in alone} == {(1, 1), (2, 5)}
     assert alone == find("fish Red") == {x for x in find("red fish", "blue") if x[0] == 0}
     assert find("the", "green") == set()
+
+
+def test_documents_move_once_to_their_block(spark, monkeypatch):
+    """Joins with tables of terms or blocks would send every weight through the network again."""
+    plans, store = {}, S.materialize
+
+    def record(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, name)
+
+    monkeypatch.setattr(S, "materialize", record)
+    docs = spark.createDataFrame([(1, "red fish"), (1, "fish"), (2, "blue fish")], "doc_id int, text string")
+    index = S.build_index(docs)
+    assert "Join" not in plans["search-index"]
+    assert plans["search-index"].count("Exchange") == 1
+    assert {(r.term, r.holders, r.n_docs) for r in index.collect()} == {("red", 1, 2), ("fish", 2, 2), ("blue", 1, 2)}

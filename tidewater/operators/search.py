@@ -7,61 +7,103 @@ can't reach the k-th best score found there. The results are those of scoring ev
 
 Documents that have their commonest term in common and are about equally long share a
 block. That keeps other languages and short texts apart, and the bounds close.
+
+Documents travel once, as one row with their terms, to the task that makes their block. How
+rare a term is counts only when a query asks for it, so the index needs no join of its
+weights with a table of all terms.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import text as T
-from tidewater.operators.text_similarity import B, K1, bm25_weights, term_postings
+from tidewater.operators.text_similarity import B, K1
 from tidewater.session import materialize
 
 #: Documents in a block, as a power of two, and blocks that a query scores first.
 BLOCK_BITS, FIRST_BLOCKS = 4, 32
+#: So many of the commonest terms tell documents apart; those without any stand together.
+COMMON_TERMS = 1000
+#: Documents with the same commonest term are dealt to several tasks, one for so many of all documents.
+DOCS_PER_SHARE = 4096
 #: Scores are compared after rounding to six decimals.
 DIGITS, MARGIN = 6, 1e-6
 
 
-def _terms(texts: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    found = F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(T.TERM_PATTERN), 0))
-    return texts.select(F.col(id_col).alias("item_id"), found.alias("term")).where(~F.col("term").isin(T.STOP_WORDS))
+def _terms(text_col: str) -> Column:
+    found = F.regexp_extract_all(F.lower(text_col), F.lit(T.TERM_PATTERN), 0)
+    return F.filter(found, lambda term: ~term.isin(T.STOP_WORDS))
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k1: float = K1, b: float = B,
                 block_bits: int = BLOCK_BITS) -> DataFrame:
-    """``block, term, top, postings``: per block of documents and term the highest weight,
-    and the weight of each document that holds the term. Stored, so it can be searched
-    again and again."""
-    weighted = materialize(bm25_weights(term_postings(_terms(docs, id_col, text_col)), k1, b), "weighted-postings")
-    about = weighted.groupBy("item_id").agg(F.max_by("term", F.struct("doc_freq", "term")).alias("common"),
-                                            F.first("doc_len").alias("doc_len"))
-    order = ["common", "doc_len", "item_id"]
-    blocks = materialize(about.repartitionByRange(*order).sortWithinPartitions(*order).select(
-        "item_id", F.shiftright(F.monotonically_increasing_id(), block_bits).alias("block")), "document-blocks")
-    postings = weighted.join(blocks, "item_id").groupBy("block", "term").agg(
-        F.max("weight").alias("top"), F.collect_list(F.struct("item_id", "weight")).alias("postings"))
+    """``block, term, top, holders, n_docs, postings``: per block of documents and term the
+    highest weight, the number of documents that hold the term, and the weight of each. The
+    weights leave out how rare the term is. ``n_docs`` counts all documents with a term.
+    Stored, so it can be searched again and again."""
+    texts = docs.select(F.col(id_col).alias("item_id"), F.col(text_col).alias("text")).where(F.col("item_id").isNotNull())
+    # only texts that share an id have to meet, to count as one document
+    repeated = materialize(texts.groupBy("item_id").count().where(F.col("count") > 1).select("item_id"), "repeated-ids")
+    joined = texts.join(repeated, "item_id", "left_semi").groupBy("item_id").agg(F.concat_ws("\n", F.collect_list("text")).alias("text"))
+    whole = materialize(texts.join(repeated, "item_id", "left_anti").unionByName(joined).select(
+        "item_id", _terms("text").alias("terms")).where(F.size("terms") > 0), "document-terms")
+    n_docs, avg_len = whole.agg(F.count(F.lit(1)), F.avg(F.size("terms"))).first()
+    doc_freq = whole.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
+    common = [F.lit(r["term"]) for r in doc_freq.orderBy(F.desc("count"), F.desc("term")).limit(COMMON_TERMS).collect()]
+
+    shares = n_docs // DOCS_PER_SHARE + 1
+    about = whole.select("item_id", "terms", F.size("terms").alias("doc_len"), F.pmod(F.xxhash64("item_id"), F.lit(shares)).alias("share"),
+                         F.get(F.array_intersect(F.array(*common).cast("array<string>"), "terms"), F.lit(0)).alias("common"))
+    alike = ["common", "share"]
+    blocks = about.repartition(*alike).sortWithinPartitions(*alike, "doc_len", "item_id").select(
+        *alike, "item_id", "doc_len", "terms", F.shiftright(F.monotonically_increasing_id(), block_bits).alias("block"))
+    # alike documents are in one task already, so neither grouping moves them. A block with
+    # documents of two kinds has a row for each, and its bound is the sum of both.
+    tf = blocks.select(*alike, "block", "item_id", "doc_len", F.explode("terms").alias("term")).groupBy(
+        *alike, "block", "term", "item_id", "doc_len").agg(F.count(F.lit(1)).cast("double").alias("tf"))
+    norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("doc_len") / F.lit(avg_len or 1.0))
+    weight = F.col("tf") * F.lit(k1 + 1.0) / (F.col("tf") + norm)
+    postings = tf.select(*alike, "block", "term", "item_id", weight.alias("weight")).groupBy(*alike, "block", "term").agg(
+        F.max("weight").alias("top"), F.count(F.lit(1)).alias("holders"), F.lit(n_docs).alias("n_docs"),
+        F.collect_list(F.struct("item_id", "weight")).alias("postings")).drop(*alike)
     return materialize(postings, "search-index")
 
 
 def query_terms(queries: DataFrame, query_col: str = "query_id", text_col: str = "text") -> DataFrame:
     """``query_id, term, qtf`` of every query text."""
-    return _terms(queries, query_col, text_col).groupBy(F.col("item_id").alias("query_id"), "term").agg(
-        F.count(F.lit(1)).alias("qtf"))
+    return queries.select(F.col(query_col).alias("query_id"), F.explode(_terms(text_col)).alias("term")).groupBy(
+        "query_id", "term").agg(F.count(F.lit(1)).alias("qtf"))
+
+
+def weigh_terms(index: DataFrame, terms: DataFrame) -> DataFrame:
+    """``query_id, term, asked``: the terms that the index holds. ``asked`` is the term's
+    number in the query times its weight, which is higher for rare terms."""
+    if "asked" in terms.columns:
+        return terms
+    held = index.select("term", "holders", "n_docs").join(terms.select("term").distinct(), "term", "left_semi")
+    counts = held.groupBy("term").agg(F.sum("holders").alias("df"), F.first("n_docs").alias("n"))
+    idf = F.log(F.lit(1.0) + (F.col("n") - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    return terms.join(counts, "term").select("query_id", "term", (F.col("qtf") * idf).alias("asked"))
 
 
 def block_bounds(index: DataFrame, terms: DataFrame) -> DataFrame:
     """``query_id, block, bound`` for each block that shares a term with a query."""
-    return terms.join(index.select("block", "term", "top"), "term").groupBy("query_id", "block").agg(
-        F.sum(F.col("qtf") * F.col("top")).alias("bound"))
+    return weigh_terms(index, terms).join(index.select("block", "term", "top"), "term").groupBy("query_id", "block").agg(
+        F.sum(F.col("asked") * F.col("top")).alias("bound"))
 
 
 def score_blocks(index: DataFrame, terms: DataFrame, wanted: DataFrame) -> DataFrame:
     """``query_id, doc_id, score`` of all documents in the wanted blocks ``(query_id, block)``."""
-    asked = wanted.select("query_id", "block").join(terms, "query_id")
-    hits = asked.join(index, ["block", "term"]).select("query_id", "qtf", F.explode("postings").alias("hit"))
-    return hits.groupBy("query_id", F.col("hit.item_id").alias("doc_id")).agg(F.sum(F.col("qtf") * F.col("hit.weight")).alias("score"))
+    terms = weigh_terms(index, terms)
+    askers = wanted.groupBy("block").agg(F.collect_set("query_id").alias("askers"))
+    # a block's postings move once, however many queries want it
+    held = index.select("block", "term", "postings").join(terms.select("term").distinct(), "term", "left_semi").join(askers, "block")
+    hits = held.join(terms, "term").where(F.array_contains("askers", F.col("query_id"))).select(
+        "block", "query_id", "asked", F.explode("postings").alias("hit"))
+    return hits.groupBy("block", "query_id", F.col("hit.item_id").alias("doc_id")).agg(
+        F.sum(F.col("asked") * F.col("hit.weight")).alias("score")).drop("block")
 
 
 def _best(scores: DataFrame, k: int) -> DataFrame:
@@ -81,7 +123,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, first_blocks: int
            query_col: str = "query_id", text_col: str = "text") -> DataFrame:
     """``query_id, rank, doc_id, score``: each query's ``k`` best documents among those that
     share a term with it. Ranks follow the score rounded to six decimals, then the id."""
-    terms = materialize(query_terms(queries, query_col, text_col), "query-terms")
+    terms = materialize(weigh_terms(index, query_terms(queries, query_col, text_col)), "query-terms")
     bounds = materialize(block_bounds(index, terms), "block-bounds")
     order = Window.partitionBy("query_id").orderBy(F.desc("bound"), F.asc("block"))
     first = materialize(bounds.withColumn("place", F.row_number().over(order)).where(F.col("place") <= first_blocks), "first-blocks")
