@@ -1,6 +1,7 @@
 """Users compared in blocks give the neighbours and estimates of the plain pair tables."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -55,6 +56,17 @@ def test_votes_give_the_estimates_of_stored_neighbours(ratings, small_steps, at_
         assert _rounded(R.user_based_estimates(ratings, some, (-3, 6))) == [r for r in every if r[:2] in asked]
 
 
+def test_every_pair_of_users_meets_in_one_task(ratings, monkeypatch):
+    def meetings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        left, right, alone = (sum(x) for x in zip(*[((b["side"] == 0).sum(), (b["side"] == 1).sum(), (b["side"] == 2).sum())
+                                                    for b in batches]))
+        yield pd.DataFrame({"row_l": [left * right + alone * (alone - 1) // 2], "row_r": [0], "similarity": [0.0]})
+
+    monkeypatch.setattr(N, "LEFT_STEP", 5)
+    monkeypatch.setattr(N, "_tile", lambda *_: meetings)
+    assert S.user_pearson(ratings).agg({"user_id": "sum"}).first()[0] == USERS * (USERS - 1) // 2
+
+
 def test_nearest_users_among_many_of_few_sizes(spark, monkeypatch):
     for name, step in (("LEFT_STEP", 50), ("RIGHT_STEP", 20)):
         monkeypatch.setattr(N, name, step)
