@@ -1,5 +1,6 @@
 from conftest import table_dirs
 from oracle import assert_same
+from pyspark.sql import functions as F
 from tidewater.operators import search as S
 from tidewater.operators.search_sql import SEARCH_DOCUMENTS_SQL
 from tidewater.plans.text import search_documents
@@ -51,3 +52,23 @@ def test_documents_move_once_to_their_block(spark, monkeypatch):
     assert "Join" not in plans["search-index"]
     assert plans["search-index"].count("Exchange") == 1
     assert {(r.term, r.holders, r.n_docs) for r in index.collect()} == {("red", 1, 2), ("fish", 2, 2), ("blue", 1, 2)}
+
+
+def test_tasks_hold_even_shares_of_the_terms(spark, monkeypatch):
+    """All documents here have their commonest term in common, and still none of the tasks gets most of them."""
+    monkeypatch.setattr(S, "TERMS_PER_TASK", 500)
+    docs = spark.range(1000).selectExpr("id AS doc_id", "concat('fish ', id, ' ', id % 7) AS text")
+    index = S.build_index(docs)
+    tasks = index.groupBy(F.input_file_name()).agg(F.sum("holders").alias("n")).collect()
+    assert sum(t.n for t in tasks) == 3000 - 7
+    assert len(tasks) == 7 and max(t.n for t in tasks) < 2 * 500
+
+
+def test_search_of_odd_rows(spark):
+    """Texts and queries without an id are left out, texts that share one are one document, and empty ones match nothing."""
+    docs = spark.createDataFrame([(None, "red fish"), (1, "red"), (1, "Fish"), (1, None), (2, ""), (3, None), (4, "it's fish.net")],
+                                 "doc_id int, text string")
+    queries = spark.createDataFrame([(0, "fish"), (1, "it's"), (2, "fish.net"), (3, None), (None, "red")], "query_id int, text string")
+    assert {(r.query_id, r["rank"], r.doc_id) for r in S.search(S.build_index(docs), queries).collect()} == {
+        (0, 1, 1), (1, 1, 4), (2, 1, 4)}
+    assert S.search(S.build_index(docs.limit(0)), queries).count() == 0

search_documents: build the index in tasks of even size

Symptom: building the search index spilled to disk, and on 0.51 GB of documents the job was stopped because it filled its disk.
Evidence: partitions followed the commonest term and the compressed size of the shuffle, so one task counted and sorted over a million terms and held up to 1,008 MB; 129 MB were spilled on 0.10 GB, and 240 MB on 0.51 GB before the job was stopped.
Fix: documents are dealt evenly to tasks of about a million terms each, whatever terms they have in common, and their terms travel as one string in place of an array. This uses repartitionById of PySpark 4.1. Results are the same.
Effect: at 1 GB of input CPU 2214 -> 2158 s, shuffle 3.03 -> 1.67 GB, spill 4.34 -> 0.00 GB, read 7.94 -> 7.47 GB, longest task 54 -> 32 s, peak JVM execution memory of a task 1611 -> 269 MB; at 6 GB of input CPU 10550 -> 10095 s, shuffle 18.17 -> 10.71 GB, spill 51.12 -> 0.00 GB, read 48.06 -> 46.50 GB, longest task 65 -> 44 s, peak JVM execution memory of a task 2283 -> 336 MB; with hot keys, at 1 GB of input CPU 608 -> 711 s, shuffle 0.69 -> 0.37 GB, spill 0.03 -> 0.00 GB, read 1.55 -> 1.40 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 941 -> 269 MB.

@@ -26,8 +26,8 @@ from tidewater.session import materialize
 BLOCK_BITS, FIRST_BLOCKS = 4, 32
 #: So many of the commonest terms tell documents apart; those without any stand together.
 COMMON_TERMS = 1000
-#: Documents with the same commonest term are dealt to several tasks, one for so many of all documents.
-DOCS_PER_SHARE = 4096
+#: A task makes the blocks of documents with about so many terms, so what it holds doesn't grow with the collection.
+TERMS_PER_TASK = 1_000_000
 #: Scores are compared after rounding to six decimals.
 DIGITS, MARGIN = 6, 1e-6
 
@@ -53,21 +53,21 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     doc_freq = whole.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
     common = [F.lit(r["term"]) for r in doc_freq.orderBy(F.desc("count"), F.desc("term")).limit(COMMON_TERMS).collect()]
 
-    shares = n_docs // DOCS_PER_SHARE + 1
-    about = whole.select("item_id", "terms", F.size("terms").alias("doc_len"), F.pmod(F.xxhash64("item_id"), F.lit(shares)).alias("share"),
+    shares = int(n_docs * (avg_len or 0.0)) // TERMS_PER_TASK + 1
+    # the terms travel as one string, which takes less room than an array; none of them holds a space
+    about = whole.select("item_id", F.size("terms").alias("doc_len"), F.array_join("terms", " ").alias("words"),
+                         F.pmod(F.xxhash64("item_id"), F.lit(shares)).cast("int").alias("share"),
                          F.get(F.array_intersect(F.array(*common).cast("array<string>"), "terms"), F.lit(0)).alias("common"))
-    alike = ["common", "share"]
-    blocks = about.repartition(*alike).sortWithinPartitions(*alike, "doc_len", "item_id").select(
-        *alike, "item_id", "doc_len", "terms", F.shiftright(F.monotonically_increasing_id(), block_bits).alias("block"))
-    # alike documents are in one task already, so neither grouping moves them. A block with
-    # documents of two kinds has a row for each, and its bound is the sum of both.
-    tf = blocks.select(*alike, "block", "item_id", "doc_len", F.explode("terms").alias("term")).groupBy(
-        *alike, "block", "term", "item_id", "doc_len").agg(F.count(F.lit(1)).cast("double").alias("tf"))
+    blocks = about.repartitionById(shares, "share").sortWithinPartitions("common", "doc_len", "item_id").select(
+        "share", "item_id", "doc_len", "words", F.shiftright(F.monotonically_increasing_id(), block_bits).alias("block"))
+    # a share is in one task already, so neither grouping moves it
+    tf = blocks.select("share", "block", "item_id", "doc_len", F.explode(F.split("words", " ")).alias("term")).groupBy(
+        "share", "block", "term", "item_id", "doc_len").agg(F.count(F.lit(1)).cast("double").alias("tf"))
     norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("doc_len") / F.lit(avg_len or 1.0))
     weight = F.col("tf") * F.lit(k1 + 1.0) / (F.col("tf") + norm)
-    postings = tf.select(*alike, "block", "term", "item_id", weight.alias("weight")).groupBy(*alike, "block", "term").agg(
+    postings = tf.select("share", "block", "term", "item_id", weight.alias("weight")).groupBy("share", "block", "term").agg(
         F.max("weight").alias("top"), F.count(F.lit(1)).alias("holders"), F.lit(n_docs).alias("n_docs"),
-        F.collect_list(F.struct("item_id", "weight")).alias("postings")).drop(*alike)
+        F.collect_list(F.struct("item_id", "weight")).alias("postings")).drop("share")
     return materialize(postings, "search-index")
 
 
