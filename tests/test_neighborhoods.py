@@ -95,3 +95,21 @@ def test_a_task_looks_closely_at_few_pairs_only():
         sys.setprofile(None)
     assert found["row_l"].nunique() == 200
     assert 0 < sum(looked_at) < 0.3 * 200 * 6000
+
+
+def test_votes_on_unseen_items_need_no_join(spark, ratings, small_steps):
+    votes = S.user_pearson(ratings, at_least=0.1, votes=True)
+    unseen = S.user_pearson(ratings, at_least=0.1, votes=True, unseen=True)
+    lists = R.recommend_user_based(ratings, unseen, 4, unseen=True)
+    assert _rounded(lists) == _rounded(R.recommend_user_based(ratings, votes, 4))
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "WindowGroupLimit" in plan
+
+
+def test_ratings_without_an_id_count_as_unseen(spark):
+    rows = [(u, i, float((u * i) % 5 + i % 3)) for u in range(1, 5) for i in range(1, 7) if u != i]
+    rows += [(None, 1, 1.0), (None, 2, 4.0), (None, 3, 5.0), (1, None, 2.0), (2, None, 4.0), (3, None, 3.0)]
+    odd = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
+    found = [R.recommend_user_based(odd, S.user_pearson(odd, at_least=-1.0, votes=True, unseen=u), unseen=u) for u in (False, True)]
+    old, new = (sorted((str(r.user_id), r["rank"], str(r.item_id), round(r.score, 6)) for r in df.collect()) for df in found)
+    assert new == old and any(r[0] == "None" for r in new) and any(r[2] == "None" for r in new)

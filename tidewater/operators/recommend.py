@@ -91,17 +91,20 @@ def item_based_estimates(ratings: DataFrame, edges: DataFrame, clamp: tuple[floa
     return _finish(sums, *clamp)
 
 
-def top_k(estimates: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
-    """``(user_id, rank, item_id, score)``: the k best unseen items per user."""
-    unseen = estimates.join(ratings.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+def top_k(estimates: DataFrame, ratings: DataFrame | None, k: int = 10) -> DataFrame:
+    """``(user_id, rank, item_id, score)``: the k best unseen items per user. Without
+    ``ratings``, the estimates are of unseen items only; then no more than k of a user leave a task."""
+    unseen = estimates if ratings is None else estimates.join(
+        ratings.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.desc(F.round("score", 6)), F.asc("item_id"))
     return (unseen.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select("user_id", "rank", "item_id", "score"))
 
 
-def recommend_user_based(ratings: DataFrame, neighbors: DataFrame, k: int = 10, **grid) -> DataFrame:
+def recommend_user_based(ratings: DataFrame, neighbors: DataFrame, k: int = 10, unseen: bool = False, **grid) -> DataFrame:
+    """``unseen`` says that ``neighbors`` are votes on items their users haven't rated."""
     est = user_based_estimates(ratings, neighbors, rating_range(ratings), **grid)
-    return top_k(est, ratings, k)
+    return top_k(est, None if unseen else ratings, k)
 
 
 def recommend_item_based(ratings: DataFrame, edges: DataFrame, k: int = 10, users: DataFrame | None = None, **grid) -> DataFrame:
