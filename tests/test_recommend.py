@@ -181,6 +181,16 @@ def _brute_precision_recall(ratings, at=2, threshold=0.5):
             sum(recalls) / len(recalls) if recalls else None, len(recalls))
 
 
+def test_precision_recall_of_odd_rows_finds_the_hidden_ratings_once(spark):
+    """Ratings without an item, a user or a value, and a user with a single one. What is hidden
+    is stored, so the result's own plan no longer works it out."""
+    rows = [(u, i, float((u * i + i) % 5 + u % 3)) for u in range(1, 9) for i in range(1, 10) if (u + i) % 4]
+    rows += [(u, None, 9.0) for u in (1, 2, 3)] + [(None, i, float(i % 4)) for i in range(1, 7)] + [(4, 12, None), (20, 1, 3.0)]
+    found = E.precision_recall(spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double"), threshold=0.0)
+    assert tuple(found.first()) == pytest.approx((1 / 14, 1 / 16, 8))
+    assert "stddev" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_precision_recall_matches_plain_python(spark, sf001):
     ratings = P.ratings_dedup(spark, sf001).collect()
     table = {}

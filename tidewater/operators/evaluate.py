@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from tidewater.operators import recommend as R
 from tidewater.operators import similarity as S
+from tidewater.session import materialize
 
 Estimator = Callable[[DataFrame, tuple[float, float]], DataFrame]
 
@@ -122,7 +123,8 @@ def precision_recall(ratings: DataFrame, at: int = 2, threshold: float = 0.5) ->
     ``2 * at`` ratings, are skipped. Only the user's own relevant ratings are
     hidden: the similarity pairs the user's reduced ratings (left side) with
     everyone's full ratings (right side), so all users are evaluated in one
-    product rather than one model per user.
+    product rather than one model per user. The hidden and the reduced ratings are
+    stored, as several steps read them.
     """
     stats = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean"),
                                            F.stddev_samp("rating").alias("sd"))
@@ -132,12 +134,14 @@ def precision_recall(ratings: DataFrame, at: int = 2, threshold: float = 0.5) ->
                 .where((F.col("rk") <= at) & (F.col("n") >= 2 * at)
                        & (F.col("rating") >= F.col("mean") + F.col("sd")))
                 .select("user_id", "item_id"))
+    relevant = materialize(relevant, "relevant-ratings")
     users = relevant.select("user_id").distinct()
     reduced = (ratings.join(users, "user_id", "left_semi")
                .join(relevant, ["user_id", "item_id"], "left_anti"))
-    votes = S.user_pearson(reduced, at_least=threshold, others=ratings, votes=True)
+    reduced = materialize(reduced, "reduced-ratings")
+    votes = S.user_pearson(reduced, at_least=threshold, others=ratings, votes=True, unseen=True)
     est = R.user_based_estimates(ratings, votes, R.rating_range(ratings))
-    recs = R.top_k(est, reduced, at)
+    recs = R.top_k(est, None, at)
     hits = recs.join(relevant.withColumn("hit", F.lit(1)), ["user_id", "item_id"], "left")
     per_rec = hits.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rec"), F.count("hit").alias("hits"))
     n_rel = relevant.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rel"))
