@@ -104,6 +104,8 @@ def test_votes_on_unseen_items_need_no_join(spark, ratings, small_steps):
     assert _rounded(lists) == _rounded(R.recommend_user_based(ratings, votes, 4))
     plan = lists._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "WindowGroupLimit" in plan
+    after_comparing = plan.split("FlatMapGroupsInPandas")[0]
+    assert after_comparing.count("Exchange") == 1
 
 
 def test_ratings_without_an_id_count_as_unseen(spark):
